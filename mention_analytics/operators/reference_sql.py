@@ -1,0 +1,395 @@
+"""DuckDB statements that state what each job returns, used by the tests.
+
+Each constant is self-contained SQL over the input tables registered as
+views under their own names (``social_posts``, ``brand_master``, ...).
+Dates are the jobs' default arguments.
+"""
+
+# Staged rows: NULL filter, cleaning, first copy per id, contract checks.
+_CLEANED = """
+cleaned AS (
+  SELECT id AS post_id, trim(text, ' ') AS post_text,
+         upper(trim(brand_mentioned, ' ')) AS brand_mentioned,
+         "timestamp" AS post_timestamp, user_id,
+         coalesce(user_followers, 0) AS user_followers, lower(platform) AS platform,
+         trim(location, ' ') AS location_clean, coalesce(language, 'en') AS language_code,
+         coalesce(verified_user, false) AS is_verified_user,
+         coalesce(retweets, 0) + coalesce(likes, 0) + coalesce(replies, 0)
+           + coalesce(upvotes, 0) + coalesce(comments, 0) AS total_engagement,
+         CASE WHEN user_followers > 0
+              THEN (coalesce(retweets, 0) + coalesce(likes, 0) + coalesce(replies, 0))::DOUBLE
+                   / user_followers
+              ELSE 0.0 END AS engagement_rate,
+         original_sentiment_score AS sentiment_score,
+         CASE WHEN original_sentiment_score > 0.2 THEN 'positive'
+              WHEN original_sentiment_score < -0.2 THEN 'negative'
+              ELSE 'neutral' END AS sentiment_category,
+         ingestion_date AS processing_date,
+         processing_timestamp
+  FROM social_posts
+  WHERE text IS NOT NULL AND brand_mentioned IS NOT NULL
+),
+ranked AS (
+  SELECT *, CASE WHEN trim(post_text, ' ') = '' THEN 0.5
+                 WHEN brand_mentioned = '' THEN 0.6
+                 WHEN post_timestamp IS NULL THEN 0.7 ELSE 1.0 END AS data_quality_score,
+         row_number() OVER (PARTITION BY post_id ORDER BY processing_timestamp ASC NULLS LAST,
+           total_engagement ASC, processing_date ASC NULLS LAST, post_timestamp ASC NULLS LAST,
+           post_text ASC, brand_mentioned ASC, platform ASC NULLS LAST, user_id ASC NULLS LAST,
+           location_clean ASC NULLS LAST, sentiment_score ASC NULLS LAST) AS copy_no
+  FROM cleaned
+),
+validated AS (
+  SELECT *, list_filter([
+      CASE WHEN copy_no > 1 THEN 'duplicate_id' END,
+      CASE WHEN post_timestamp IS NULL THEN 'null_timestamp' END,
+      CASE WHEN platform IS NULL THEN 'null_platform' END,
+      CASE WHEN processing_date IS NULL THEN 'null_processing_date' END,
+      CASE WHEN length(post_text) > 5000 THEN 'long_text' END,
+      CASE WHEN length(brand_mentioned) > 100 THEN 'long_brand' END,
+      CASE WHEN length(post_id) > 100 THEN 'long_id' END,
+      CASE WHEN length(user_id) > 100 THEN 'long_user_id' END,
+      CASE WHEN length(location_clean) > 200 THEN 'long_location' END,
+      CASE WHEN length(platform) > 50 THEN 'long_platform' END,
+      CASE WHEN length(language_code) > 10 THEN 'long_language' END], lambda r: r IS NOT NULL) AS reasons
+  FROM ranked
+),
+staged AS (
+  SELECT post_id, post_text, brand_mentioned, post_timestamp, user_id, user_followers, platform,
+         location_clean, language_code, is_verified_user, total_engagement, engagement_rate,
+         sentiment_score, sentiment_category, processing_date, data_quality_score
+  FROM validated WHERE len(reasons) = 0
+)"""
+
+STAGED_POSTS = "WITH " + _CLEANED.strip() + "\nSELECT * FROM staged"
+
+STAGING_REJECTS = ("WITH " + _CLEANED.strip()
+                   + "\nSELECT post_id AS id, processing_timestamp, reasons FROM validated"
+                     " WHERE len(reasons) > 0")
+
+STAGED_LOCATIONS = "WITH " + _CLEANED.strip() + """,
+parts AS (SELECT post_id, location_clean,
+                 list_transform(string_split(location_clean, ','), lambda p: trim(p, ' ')) AS p
+          FROM staged)
+SELECT post_id, location_clean,
+       CASE WHEN len(p) BETWEEN 1 AND 3 THEN p[1] END AS city,
+       CASE WHEN len(p) = 3 THEN p[2] END AS region,
+       CASE WHEN len(p) = 3 THEN p[3] WHEN len(p) = 2 THEN p[2] END AS country
+FROM parts"""
+
+
+def _lexicon(text: str) -> tuple[str, str]:
+    low = f"lower({text})"
+    pos = " + ".join(f"contains({low}, '{w}')::INT" for w in
+                     ["good", "great", "love", "excellent", "amazing", "fantastic"])
+    neg = " + ".join(f"contains({low}, '{w}')::INT" for w in
+                     ["bad", "hate", "terrible", "awful", "poor", "worst"])
+    return f"({pos})", f"({neg})"
+
+
+_P, _N = _lexicon("text")
+_SP, _SN = _lexicon("post_text")
+
+
+def _score(p: str, n: str) -> str:
+    return f"CASE WHEN {p} + {n} = 0 THEN 0.0 ELSE ({p} - {n})::DOUBLE / ({p} + {n}) END"
+
+
+def _category(x: str) -> str:
+    return (f"CASE WHEN {x} > 0.2 THEN 'positive' WHEN {x} < -0.2 THEN 'negative' "
+            f"ELSE 'neutral' END")
+
+
+PROCESSED_SENTIMENT = f"""
+WITH s AS (SELECT *, {_score(_P, _N)} AS calculated_sentiment FROM social_posts)
+SELECT id, text, brand_mentioned, "timestamp", platform, calculated_sentiment,
+       {_category('calculated_sentiment')} AS sentiment_category,
+       coalesce(retweets, 0) + coalesce(likes, 0) + coalesce(replies, 0)
+         + coalesce(upvotes, 0) + coalesce(comments, 0) AS total_engagement,
+       CASE WHEN user_followers > 0
+            THEN (coalesce(retweets, 0) + coalesce(likes, 0) + coalesce(replies, 0))::DOUBLE
+                 / user_followers ELSE 0.0 END AS engagement_rate,
+       location, processing_timestamp, ingestion_date
+FROM s"""
+
+_DAILY = """,
+agg AS (
+  SELECT processing_date AS date_key, brand_mentioned AS brand_name,
+         count(*) AS total_mentions, count(DISTINCT post_id) AS unique_posts,
+         avg(sentiment_score) AS avg_sentiment_score,
+         stddev_samp(sentiment_score) AS sentiment_volatility,
+         count(*) FILTER (WHERE sentiment_category = 'positive') AS positive_count,
+         count(*) FILTER (WHERE sentiment_category = 'negative') AS negative_count,
+         count(*) FILTER (WHERE sentiment_category = 'neutral') AS neutral_count,
+         sum(total_engagement)::BIGINT AS total_engagement,
+         avg(total_engagement) AS avg_engagement_per_post,
+         max(total_engagement) AS max_engagement,
+         count(*) FILTER (WHERE platform = 'twitter') AS twitter_mentions,
+         count(*) FILTER (WHERE platform = 'reddit') AS reddit_mentions,
+         count(*) FILTER (WHERE platform = 'instagram') AS instagram_mentions,
+         count(DISTINCT location_clean) AS unique_locations,
+         avg(engagement_rate) AS engagement_rate
+  FROM staged GROUP BY 1, 2
+),
+daily AS (
+  SELECT date_key, brand_name, total_mentions, unique_posts, avg_sentiment_score,
+         sentiment_volatility, positive_count, negative_count, neutral_count,
+         positive_count::DOUBLE / total_mentions AS positive_ratio,
+         negative_count::DOUBLE / total_mentions AS negative_ratio,
+         neutral_count::DOUBLE / total_mentions AS neutral_ratio,
+         total_engagement, avg_engagement_per_post, max_engagement, twitter_mentions,
+         reddit_mentions, instagram_mentions, unique_locations, engagement_rate,
+         CASE WHEN avg_sentiment_score > lag(avg_sentiment_score) OVER w THEN 'improving'
+              WHEN avg_sentiment_score < lag(avg_sentiment_score) OVER w THEN 'declining'
+              ELSE 'stable' END AS sentiment_trend
+  FROM agg WINDOW w AS (PARTITION BY brand_name ORDER BY date_key)
+)"""
+
+_WITH_DAILY = "WITH " + _CLEANED.strip() + _DAILY
+
+DAILY_BRAND_SENTIMENT = _WITH_DAILY + "\nSELECT * FROM daily"
+
+HOURLY_SENTIMENT_TRENDS = "WITH " + _CLEANED.strip() + """
+SELECT CAST(post_timestamp AS DATE) AS date_key, hour(post_timestamp)::BIGINT AS hour_of_day,
+       brand_mentioned AS brand_name, count(*) AS mentions_count,
+       avg(sentiment_score) AS avg_sentiment, sum(total_engagement)::BIGINT AS hourly_engagement
+FROM staged GROUP BY 1, 2, 3"""
+
+_VIRAL = """,
+recent AS (SELECT * FROM staged WHERE processing_date >= DATE '2025-08-31' - 7),
+viral AS (
+  SELECT post_id AS content_id, brand_mentioned AS brand_name, post_text, platform,
+         sentiment_score, sentiment_category, total_engagement,
+         row_number() OVER (PARTITION BY brand_mentioned
+                            ORDER BY total_engagement DESC, post_id ASC) AS engagement_rank,
+         CAST(post_timestamp AS DATE) AS post_date,
+         CASE WHEN avg(total_engagement) OVER (PARTITION BY brand_mentioned) <> 0
+              THEN total_engagement / avg(total_engagement) OVER (PARTITION BY brand_mentioned)
+         END AS virality_score
+  FROM recent
+)"""
+
+VIRAL_CONTENT = "WITH " + _CLEANED.strip() + _VIRAL + "\nSELECT * FROM viral"
+
+TOP_VIRAL_CONTENT = "WITH " + _CLEANED.strip() + _VIRAL + """
+SELECT brand_name, post_text, platform, sentiment_category, total_engagement, engagement_rank,
+       virality_score, post_date
+FROM viral WHERE engagement_rank <= 5 AND post_date >= DATE '2025-08-31' - 7"""
+
+SENTIMENT_ANOMALIES = "WITH " + _CLEANED.strip() + """,
+stats AS (SELECT brand_mentioned, processing_date, avg(sentiment_score) AS m,
+                 stddev_samp(sentiment_score) AS sd
+          FROM staged GROUP BY 1, 2),
+z AS (SELECT s.*, (s.sentiment_score - t.m) / t.sd AS z_score
+      FROM staged s JOIN stats t USING (brand_mentioned, processing_date)
+      WHERE t.sd IS NOT NULL AND t.sd <> 0 AND s.sentiment_score IS NOT NULL)
+SELECT post_id || '_' || strftime(processing_date, '%Y-%m-%d') AS anomaly_id,
+       brand_mentioned AS brand_name, post_id, post_text, sentiment_score, z_score,
+       total_engagement,
+       CASE WHEN z_score > 2 THEN 'positive_spike' ELSE 'negative_spike' END AS anomaly_type,
+       processing_date AS detection_date
+FROM z WHERE z_score > 2 OR z_score < -2"""
+
+LOCATION_SENTIMENT = "WITH " + _CLEANED.strip() + """,
+g AS (
+  SELECT brand_mentioned AS brand_name, location_clean AS location, processing_date AS date_key,
+         count(*) AS mentions_count, avg(sentiment_score) AS avg_sentiment,
+         sum(total_engagement)::BIGINT AS total_engagement,
+         count(*) FILTER (WHERE sentiment_category = 'negative') AS neg,
+         count(*) FILTER (WHERE sentiment_category = 'neutral') AS neu,
+         count(*) FILTER (WHERE sentiment_category = 'positive') AS pos
+  FROM staged WHERE location_clean IS NOT NULL GROUP BY 1, 2, 3
+),
+p AS (SELECT *, list_transform(string_split(location, ','), lambda x: trim(x, ' ')) AS parts FROM g)
+SELECT brand_name || '_' || location AS location_key, brand_name, location,
+       CASE WHEN len(parts) = 3 THEN parts[3] WHEN len(parts) = 2 THEN parts[2] END AS country,
+       CASE WHEN len(parts) = 3 THEN parts[2] END AS region,
+       CASE WHEN len(parts) BETWEEN 1 AND 3 THEN parts[1] END AS city,
+       date_key, mentions_count, avg_sentiment, total_engagement,
+       CASE WHEN neg >= neu AND neg >= pos THEN 'negative'
+            WHEN neu >= pos THEN 'neutral' ELSE 'positive' END AS sentiment_category_dominant
+FROM p"""
+
+_RANKINGS = """,
+r AS (
+  SELECT date_key, brand_name, count(*) OVER (PARTITION BY date_key) AS n,
+         rank() OVER (PARTITION BY date_key ORDER BY avg_sentiment_score DESC NULLS LAST) AS sr,
+         rank() OVER (PARTITION BY date_key ORDER BY total_engagement DESC NULLS LAST) AS er,
+         rank() OVER (PARTITION BY date_key ORDER BY total_mentions DESC NULLS LAST) AS vr
+  FROM daily
+),
+p AS (SELECT *, 3 * (n + 1) - sr - er - vr AS points FROM r),
+o AS (SELECT *, rank() OVER (PARTITION BY date_key ORDER BY points DESC) AS overall FROM p),
+rankings AS (
+  SELECT date_key AS ranking_date, brand_name, overall::BIGINT AS overall_rank,
+         sr::BIGINT AS sentiment_rank, er::BIGINT AS engagement_rank,
+         vr::BIGINT AS mention_volume_rank, points::DOUBLE / (3 * n) AS composite_score,
+         (lag(overall) OVER (PARTITION BY brand_name ORDER BY date_key))::BIGINT AS previous_rank,
+         ((lag(overall) OVER (PARTITION BY brand_name ORDER BY date_key)) - overall)::BIGINT
+           AS rank_change
+  FROM o
+)"""
+
+BRAND_RANKINGS = _WITH_DAILY + _RANKINGS + "\nSELECT * FROM rankings"
+
+BRAND_SENTIMENT_SUMMARY = _WITH_DAILY + """
+SELECT b.brand_name, b.industry, d.date_key, d.total_mentions, d.avg_sentiment_score,
+       d.positive_ratio, d.negative_ratio, d.total_engagement, d.sentiment_trend,
+       CASE WHEN d.avg_sentiment_score > 0.3 THEN 'Very Positive'
+            WHEN d.avg_sentiment_score > 0.1 THEN 'Positive'
+            WHEN d.avg_sentiment_score > -0.1 THEN 'Neutral'
+            WHEN d.avg_sentiment_score > -0.3 THEN 'Negative'
+            ELSE 'Very Negative' END AS sentiment_label
+FROM daily d JOIN brand_master b ON upper(trim(b.brand_name, ' ')) = d.brand_name
+WHERE d.date_key >= DATE '2025-09-05' - 30"""
+
+_WEEKLY = """,
+weekly AS (
+  SELECT brand_name, avg(avg_sentiment_score) AS avg_sentiment,
+         sum(total_mentions)::BIGINT AS total_mentions, avg(positive_ratio) AS avg_positive_ratio,
+         avg(engagement_rate) AS avg_engagement_rate
+  FROM daily WHERE date_key >= DATE '2025-08-31' - 7 GROUP BY 1
+)"""
+
+WEEKLY_ROLLUP = _WITH_DAILY + _WEEKLY + "\nSELECT * FROM weekly"
+
+SENTIMENT_DASHBOARD = _WITH_DAILY + _WEEKLY + _RANKINGS + """
+SELECT w.brand_name, w.avg_sentiment, w.total_mentions, w.avg_positive_ratio,
+       w.avg_engagement_rate, r.overall_rank, r.rank_change,
+       CASE WHEN r.rank_change > 0 THEN chr(128200) WHEN r.rank_change < 0 THEN chr(128201)
+            ELSE chr(10145) || chr(65039) END AS trend_indicator
+FROM weekly w LEFT JOIN rankings r
+  ON r.brand_name = w.brand_name AND r.ranking_date = DATE '2025-08-31' - 1
+ORDER BY w.avg_sentiment DESC NULLS LAST, w.brand_name ASC"""
+
+BRAND_SENTIMENT_TRENDS = _WITH_DAILY + """,
+recent AS (SELECT * FROM daily WHERE date_key >= DATE '2025-09-05' - 30)
+SELECT brand_name, date_key, avg_sentiment_score, total_mentions,
+       lag(avg_sentiment_score) OVER (PARTITION BY brand_name ORDER BY date_key) AS prev_sentiment,
+       avg_sentiment_score - lag(avg_sentiment_score) OVER (PARTITION BY brand_name ORDER BY date_key)
+         AS sentiment_change,
+       row_number() OVER (PARTITION BY date_key ORDER BY avg_sentiment_score DESC NULLS LAST,
+                          brand_name ASC) AS daily_rank
+FROM recent"""
+
+ENGAGEMENT_QUADRANTS = _WITH_DAILY + """
+SELECT brand_name, date_key, avg_sentiment_score, avg_engagement_per_post, total_mentions,
+       CASE WHEN avg_sentiment_score IS NULL OR avg_engagement_per_post IS NULL
+              THEN 'Low Sentiment, Low Engagement'
+            ELSE (CASE WHEN avg_sentiment_score > 0.3 THEN 'High' ELSE 'Low' END) || ' Sentiment, '
+                 || (CASE WHEN avg_engagement_per_post > 100 THEN 'High' ELSE 'Low' END)
+                 || ' Engagement' END AS engagement_sentiment_quadrant
+FROM daily WHERE date_key >= DATE '2025-08-31' - 7"""
+
+_PLATFORM = """,
+pm AS (
+  SELECT platform, brand_mentioned, count(*) AS post_count, avg(sentiment_score) AS avg_sentiment,
+         avg(total_engagement) AS avg_engagement, avg(engagement_rate) AS avg_engagement_rate
+  FROM staged WHERE processing_date >= DATE '2025-08-31' - 7 GROUP BY 1, 2
+)"""
+
+PLATFORM_METRICS = "WITH " + _CLEANED.strip() + _PLATFORM + "\nSELECT * FROM pm"
+
+PLATFORM_ANALYSIS = "WITH " + _CLEANED.strip() + _PLATFORM + """
+SELECT *, rank() OVER (PARTITION BY platform ORDER BY avg_sentiment DESC NULLS LAST)
+            AS sentiment_rank_on_platform,
+          rank() OVER (PARTITION BY brand_mentioned ORDER BY avg_sentiment DESC NULLS LAST)
+            AS platform_rank_for_brand
+FROM pm"""
+
+KEYWORD_SENTIMENT = "WITH " + _CLEANED.strip() + """,
+k AS (
+  SELECT post_id, post_text AS text, brand_mentioned AS brand,
+         CASE WHEN contains(lower(post_text), 'great') OR contains(lower(post_text), 'love')
+                OR contains(lower(post_text), 'amazing') OR contains(lower(post_text), 'excellent')
+              THEN 'positive'
+              WHEN contains(lower(post_text), 'terrible') OR contains(lower(post_text), 'bad')
+                OR contains(lower(post_text), 'hate') OR contains(lower(post_text), 'worst')
+              THEN 'negative' ELSE 'neutral' END AS sentiment
+  FROM staged
+)
+SELECT *, CASE sentiment WHEN 'positive' THEN 0.8 WHEN 'negative' THEN -0.8 ELSE 0.0 END::DOUBLE
+            AS score
+FROM k"""
+
+_LEX_STAGED = f""",
+lex AS (SELECT *, {_SP} AS p, {_SN} AS n FROM staged),
+lexs AS (SELECT *, {_score('p', 'n')} AS lex_score FROM lex)"""
+
+LEXICON_SENTIMENT = "WITH " + _CLEANED.strip() + _LEX_STAGED + f"""
+SELECT post_id, lex_score AS sentiment_score, {_category('lex_score')} AS sentiment_label,
+       0.5 AS confidence, []::VARCHAR[] AS emotions, []::VARCHAR[] AS key_phrases,
+       'Fallback rule-based analysis' AS reasoning
+FROM lexs"""
+
+_MENTIONS = """,
+mentions AS (
+  SELECT s.post_id,
+         coalesce(list({'brand_name': b.brand_name, 'context': s.post_text,
+                        'sentiment_towards_brand': 'unknown', 'comparison_with': []::VARCHAR[],
+                        'purchase_intent': 'unknown'} ORDER BY b.brand_id)
+                  FILTER (WHERE b.brand_id IS NOT NULL), []) AS brands
+  FROM staged s LEFT JOIN brand_master b
+    ON length(b.brand_name) > 0 AND contains(lower(s.post_text), lower(b.brand_name))
+  GROUP BY s.post_id
+)"""
+
+BRAND_MENTIONS = "WITH " + _CLEANED.strip() + _MENTIONS + "\nSELECT * FROM mentions"
+
+BRAND_MENTION_PAIRS = "WITH " + _CLEANED.strip() + """
+SELECT s.post_id, b.brand_id, b.brand_name, s.brand_mentioned, s.processing_date,
+       s.brand_mentioned = upper(b.brand_name) AS tag_agrees
+FROM staged s JOIN brand_master b
+  ON length(b.brand_name) > 0 AND contains(lower(s.post_text), lower(b.brand_name))"""
+
+RULE_INSIGHTS = "WITH " + _CLEANED.strip() + _LEX_STAGED + _MENTIONS + f"""
+SELECT l.post_id,
+       {{'sentiment_score': l.lex_score, 'sentiment_label': {_category('l.lex_score')},
+         'confidence': 0.5, 'emotions': []::VARCHAR[], 'key_phrases': []::VARCHAR[],
+         'reasoning': 'Fallback rule-based analysis'}} AS sentiment,
+       m.brands, []::VARCHAR[] AS topics, 'unknown' AS user_intent, 'low' AS urgency,
+       false AS requires_response, 'low' AS response_priority, 'rules' AS source
+FROM lexs l JOIN mentions m USING (post_id)"""
+
+TEXT_MENTION_DAILY_SENTIMENT = "WITH " + _CLEANED.strip() + _LEX_STAGED + f"""
+SELECT b.brand_name, l.processing_date, count(*) AS text_mentions,
+       avg(l.lex_score) AS avg_lexicon_score,
+       count(*) FILTER (WHERE {_category('l.lex_score')} = 'positive') AS positive_posts,
+       count(*) FILTER (WHERE {_category('l.lex_score')} = 'negative') AS negative_posts
+FROM lexs l JOIN brand_master b
+  ON length(b.brand_name) > 0 AND contains(lower(l.post_text), lower(b.brand_name))
+GROUP BY 1, 2"""
+
+DOCUMENT_LEXICON_SENTIMENT = f"""
+WITH d AS (SELECT doc_id, text, {_P}::INT AS p, {_N}::INT AS n FROM documents)
+SELECT doc_id, p, n, {_score('p', 'n')} AS score,
+       CASE WHEN text IS NULL THEN NULL ELSE {_category(_score('p', 'n'))} END AS label
+FROM d"""
+
+QUERIES = {
+    "stage_posts": STAGED_POSTS,
+    "staging_rejects": STAGING_REJECTS,
+    "staged_locations": STAGED_LOCATIONS,
+    "processed_sentiment": PROCESSED_SENTIMENT,
+    "daily_brand_sentiment": DAILY_BRAND_SENTIMENT,
+    "hourly_sentiment_trends": HOURLY_SENTIMENT_TRENDS,
+    "viral_content": VIRAL_CONTENT,
+    "top_viral_content": TOP_VIRAL_CONTENT,
+    "sentiment_anomalies": SENTIMENT_ANOMALIES,
+    "location_sentiment": LOCATION_SENTIMENT,
+    "brand_rankings": BRAND_RANKINGS,
+    "brand_sentiment_summary": BRAND_SENTIMENT_SUMMARY,
+    "weekly_rollup": WEEKLY_ROLLUP,
+    "sentiment_dashboard": SENTIMENT_DASHBOARD,
+    "brand_sentiment_trends": BRAND_SENTIMENT_TRENDS,
+    "engagement_quadrants": ENGAGEMENT_QUADRANTS,
+    "platform_metrics": PLATFORM_METRICS,
+    "platform_analysis": PLATFORM_ANALYSIS,
+    "keyword_sentiment": KEYWORD_SENTIMENT,
+    "lexicon_sentiment": LEXICON_SENTIMENT,
+    "brand_mentions": BRAND_MENTIONS,
+    "brand_mention_pairs": BRAND_MENTION_PAIRS,
+    "rule_insights": RULE_INSIGHTS,
+    "text_mention_daily_sentiment": TEXT_MENTION_DAILY_SENTIMENT,
+    "document_lexicon_sentiment": DOCUMENT_LEXICON_SENTIMENT,
+}
