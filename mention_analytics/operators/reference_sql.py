@@ -393,3 +393,82 @@ QUERIES = {
     "text_mention_daily_sentiment": TEXT_MENTION_DAILY_SENTIMENT,
     "document_lexicon_sentiment": DOCUMENT_LEXICON_SENTIMENT,
 }
+
+_LOG = """
+WITH g AS (
+  SELECT execution_id, min(pipeline_name) AS pipeline_name,
+         min(event_time) FILTER (WHERE event_type = 'start') AS start_time,
+         arg_min({'d': execution_date}, (event_time, event_id))
+           FILTER (WHERE event_type = 'start') AS s,
+         arg_max({'t': event_time, 'st': status, 'r': records_processed, 'e': error_message,
+                  'd': execution_date}, (event_time, event_id))
+           FILTER (WHERE event_type = 'end') AS e
+  FROM run_events GROUP BY 1
+),
+log AS (
+  SELECT execution_id, pipeline_name, coalesce(s.d, e.d) AS execution_date, start_time,
+         e.t AS end_time,
+         floor((epoch_us(e.t) - epoch_us(start_time)) / 1000000)::BIGINT AS duration_seconds,
+         CASE WHEN e IS NULL THEN 'RUNNING' ELSE e.st END AS status,
+         e.r AS records_processed, e.e AS error_message
+  FROM g
+)"""
+
+EXECUTION_LOG = _LOG + "\nSELECT * FROM log"
+
+PURGE_RUN_LOG = _LOG + """
+SELECT * FROM log
+WHERE coalesce(coalesce(end_time, start_time) < TIMESTAMP '2024-12-01 00:00:00', false) = false"""
+
+FAILURE_ALERTS = _LOG + """,
+nowv AS (SELECT max(end_time) AS now FROM log WHERE status = 'FAILED'),
+hits AS (SELECT count(*) AS n FROM log, nowv
+         WHERE status = 'FAILED' AND execution_date = CAST(now AS DATE)
+           AND end_time >= now - INTERVAL 10 MINUTE)
+SELECT now AS alert_time, n AS failed_runs FROM hits, nowv WHERE n > 0"""
+
+PURGE_RAW_POSTS = """
+SELECT * FROM social_posts
+WHERE coalesce(ingestion_date < DATE '2025-10-01' - 90, false) = false"""
+
+_DQ = """
+WITH g AS (
+  SELECT ingestion_date AS check_date, 'social_posts' AS table_name, count(*) AS total_records,
+         count(*) FILTER (WHERE original_sentiment_score IS NULL) AS null_sentiment_count,
+         count(*) FILTER (WHERE original_sentiment_score < -1 OR original_sentiment_score > 1)
+           AS invalid_scores,
+         count(*) - count(DISTINCT id) AS duplicate_records,
+         (epoch_us(TIMESTAMP '2025-09-21 00:00:00') - epoch_us(max("timestamp")))
+           / 3600000000.0 AS data_freshness_hours
+  FROM social_posts GROUP BY 1
+),
+q AS (
+  SELECT *, greatest(0.0, 1.0 - (null_sentiment_count + invalid_scores + duplicate_records)::DOUBLE
+                                 / total_records) AS quality_score
+  FROM g
+),
+dq AS (
+  SELECT *, CASE WHEN quality_score >= 0.95 THEN 'PASS' WHEN quality_score >= 0.8 THEN 'WARN'
+                 ELSE 'FAIL' END AS quality_status
+  FROM q
+)"""
+
+DATA_QUALITY_METRICS = _DQ + "\nSELECT * FROM dq"
+
+QUALITY_ALERTS = _DQ + """,
+f AS (SELECT count(*) AS n FROM dq WHERE check_date = DATE '2025-07-15' AND quality_status = 'FAIL')
+SELECT DATE '2025-07-15' AS alert_date, n AS failed_checks FROM f WHERE n > 0"""
+
+APPROX_BRAND_REACH_EXACT = "WITH " + _CLEANED.strip() + """
+SELECT processing_date AS date_key, brand_mentioned AS brand_name, count(*) AS mentions,
+       count(DISTINCT user_id) AS approx_authors
+FROM staged GROUP BY 1, 2"""
+
+QUERIES.update({
+    "execution_log": EXECUTION_LOG,
+    "purge_run_log": PURGE_RUN_LOG,
+    "failure_alerts": FAILURE_ALERTS,
+    "purge_raw_posts": PURGE_RAW_POSTS,
+    "data_quality_metrics": DATA_QUALITY_METRICS,
+    "quality_alerts": QUALITY_ALERTS,
+})

@@ -8,12 +8,15 @@ Date arguments default to fixed values so runs are reproducible; pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import config
-from ..operators import marts, staging, text_rules, views
+from ..operators import (approx, dimensions, insights, marts, monitoring, replies, staging,
+                         text_rules, views)
 from ..operators.mentions import brand_mention_pairs as _pairs, brand_mentions as _mentions
+from ..sources import sinks
 from ..sources.tables import read_table
+from . import daily
 
 
 def _raw(spark, base_dir):
@@ -143,3 +146,177 @@ def text_mention_daily_sentiment(spark: SparkSession, base_dir: str) -> DataFram
 
 def document_lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return text_rules.document_lexicon_sentiment(read_table(spark, base_dir, "documents"))
+
+
+# -- monitoring and retention ---------------------------------------------
+
+def execution_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monitoring.execution_log(read_table(spark, base_dir, "run_events"))
+
+
+def failure_alerts(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    """Alert row when a run failed today within ten minutes of ``now``
+    (default: the latest failure's end time)."""
+    log = monitoring.execution_log(read_table(spark, base_dir, "run_events"))
+    if now is None:
+        now = monitoring.latest_failure_time(log)
+    if now is None:
+        return log.limit(0).select(F.lit(None).cast("timestamp_ntz").alias("alert_time"),
+                                   F.lit(None).cast("bigint").alias("failed_runs"))
+    return monitoring.failure_alerts(log, now)
+
+
+def purge_run_log(spark: SparkSession, base_dir: str, now=config.DEFAULT_RUN_LOG_PURGE_NOW) -> DataFrame:
+    log = monitoring.execution_log(read_table(spark, base_dir, "run_events"))
+    return monitoring.run_log_survivors(log, now)
+
+
+def purge_raw_posts(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_RAW_PURGE_DATE) -> DataFrame:
+    return monitoring.raw_survivors(_raw(spark, base_dir), as_of)
+
+
+def data_quality_metrics(spark: SparkSession, base_dir: str, now=config.DEFAULT_QUALITY_NOW) -> DataFrame:
+    return monitoring.data_quality_metrics(_raw(spark, base_dir), now)
+
+
+def quality_alerts(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_QUALITY_DATE,
+                   now=config.DEFAULT_QUALITY_NOW) -> DataFrame:
+    metrics = monitoring.data_quality_metrics(_raw(spark, base_dir), now)
+    return monitoring.quality_alerts(metrics, as_of)
+
+
+# -- dimensions --------------------------------------------------------------
+
+def load_brands(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    return dimensions.load_brands(read_table(spark, base_dir, "brand_master"),
+                                  read_table(spark, base_dir, "brand_feed"), now)
+
+
+def load_platforms(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    return dimensions.load_platforms(read_table(spark, base_dir, "platform_master"),
+                                     read_table(spark, base_dir, "platform_feed"), now)
+
+
+# -- approximate aggregates ------------------------------------------------
+
+def approx_brand_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_brand_reach(_staged(spark, base_dir))
+
+
+def engagement_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.engagement_percentiles(_staged(spark, base_dir))
+
+
+# -- stored model replies --------------------------------------------------
+
+def _parsed(spark, base_dir):
+    return replies.parse_replies(read_table(spark, base_dir, "model_replies"))
+
+
+def parse_replies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _parsed(spark, base_dir).drop("requested_at")
+
+
+def model_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replies.model_sentiment(_staged(spark, base_dir), _parsed(spark, base_dir))
+
+
+def model_brands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replies.model_brands(_staged(spark, base_dir), _parsed(spark, base_dir),
+                                read_table(spark, base_dir, "brand_master"))
+
+
+def reply_quality_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replies.reply_quality_daily(_parsed(spark, base_dir))
+
+
+# -- insights, reports and daily runs ---------------------------------------
+
+def _analyzed(spark, base_dir, run_date=None, now=None):
+    staged = _staged(spark, base_dir)
+    if run_date is not None:
+        staged = staged.where(F.col("processing_date") == F.lit(run_date).cast("date"))
+    return insights.analyze_posts(staged, _parsed(spark, base_dir),
+                                  read_table(spark, base_dir, "brand_master"), now)
+
+
+def model_insights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replies.model_insights(_staged(spark, base_dir), _parsed(spark, base_dir),
+                                  read_table(spark, base_dir, "brand_master"))
+
+
+def analyze_posts(spark: SparkSession, base_dir: str, now=None) -> DataFrame:
+    return _analyzed(spark, base_dir, now=now)
+
+
+def insight_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.insight_metrics(_analyzed(spark, base_dir))
+
+
+def distinct_brands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.distinct_brands(_analyzed(spark, base_dir))
+
+
+def topic_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.topic_counts(_analyzed(spark, base_dir))
+
+
+def common_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.common_topics(insights.topic_counts(_analyzed(spark, base_dir)))
+
+
+def report_brands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.report_brands(insights.distinct_brands(_analyzed(spark, base_dir)))
+
+
+def summary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.summary_stats(_analyzed(spark, base_dir))
+
+
+def action_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.action_items(_analyzed(spark, base_dir))
+
+
+def priority_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.priority_alerts(insights.action_items(_analyzed(spark, base_dir)))
+
+
+def basic_metrics(spark: SparkSession, base_dir: str, run_date=config.DEFAULT_RUN_DATE) -> DataFrame:
+    day = _staged(spark, base_dir).where(F.col("processing_date") == F.lit(run_date).cast("date"))
+    return insights.basic_metrics(text_rules.keyword_sentiment(day))
+
+
+def daily_analysis_rules(spark: SparkSession, base_dir: str, run_date=config.DEFAULT_RUN_DATE,
+                         out_root: str | None = None) -> DataFrame:
+    """Rule-based daily run; its files go under ``out_root`` (default: a fresh
+    folder under the session's shared checkpoint root)."""
+    root = out_root or config.new_work_dir(spark, "daily-analysis")
+    return daily.daily_analysis_rules(spark, _staged(spark, base_dir), run_date, root)
+
+
+def daily_analysis_model(spark: SparkSession, base_dir: str, run_date=config.DEFAULT_RUN_DATE,
+                         out_root: str | None = None, model_factory=None) -> DataFrame:
+    """Model-enriched daily run from stored replies; narrative needs ``model_factory``."""
+    root = out_root or config.new_work_dir(spark, "daily-analysis")
+    return daily.daily_analysis_model(spark, _staged(spark, base_dir), _parsed(spark, base_dir),
+                                      read_table(spark, base_dir, "brand_master"), run_date, root,
+                                      model_factory)
+
+
+def load_daily_brand_metrics(spark: SparkSession, base_dir: str, day=config.DEFAULT_RUN_DATE,
+                             mart_path: str | None = None) -> DataFrame:
+    """Load one day into the daily mart (built first from the earlier days
+    when no mart path is given) and return that day's stored rows."""
+    staged = _staged(spark, base_dir)
+    if mart_path is None:
+        mart_path = config.new_work_dir(spark, "daily-mart")
+        earlier = marts.daily_brand_sentiment(staged.where(F.col("processing_date") < F.lit(day)))
+        sinks.replace_partitions(earlier, mart_path, ["date_key"])
+    rows, _status = daily.load_daily_brand_metrics(spark, staged, mart_path, day)
+    return rows
+
+
+def recluster_marts(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Rewrite staging laid out by date and brand; returns the rewritten table."""
+    root = out_root or config.new_work_dir(spark, "recluster")
+    return daily.recluster_staging(spark, _staged(spark, base_dir), f"{root}/staging_social_posts")
