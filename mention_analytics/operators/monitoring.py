@@ -27,6 +27,11 @@ def execution_log(run_events: DataFrame) -> DataFrame:
     and none depends on arrival order, so the same fold serves batch and
     streaming input.
     """
+    return finish_log(fold_events(run_events))
+
+
+def fold_events(run_events: DataFrame) -> DataFrame:
+    """Per execution_id, the partial state the log row is derived from."""
     is_start = F.col("event_type") == "start"
     is_end = F.col("event_type") == "end"
     start_order = F.when(is_start, F.struct(F.col("event_time"), F.col("event_id")))
@@ -40,7 +45,7 @@ def execution_log(run_events: DataFrame) -> DataFrame:
                           "execution_date"), end_order).alias("_end"),
         F.max(end_order).alias("_has_end"),
     )
-    return finish_log(folded)
+    return folded
 
 
 def finish_log(folded: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from .. import config
 from ..operators import (approx, dimensions, insights, marts, monitoring, replies, staging,
                          text_rules, views)
 from ..operators.mentions import brand_mention_pairs as _pairs, brand_mentions as _mentions
-from ..sources import sinks
+from ..sources import messages, sinks
 from ..sources.tables import read_table
 from . import daily
 
@@ -320,3 +320,11 @@ def recluster_marts(spark: SparkSession, base_dir: str, out_root: str | None = N
     """Rewrite staging laid out by date and brand; returns the rewritten table."""
     root = out_root or config.new_work_dir(spark, "recluster")
     return daily.recluster_staging(spark, _staged(spark, base_dir), f"{root}/staging_social_posts")
+
+
+# -- ingestion -------------------------------------------------------------
+
+def ingest_post_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw posts parsed from the broker messages (quarantine via ``messages.ingest_post_messages``)."""
+    parsed, _quarantine = messages.ingest_post_messages(read_table(spark, base_dir, "post_messages"))
+    return parsed.drop("payload_digest")
