@@ -1,25 +1,30 @@
 """Approximate aggregates that stay cheap over the full history.
 
-Both are mergeable sketches (HyperLogLog++ and a quantile summary), so
+Both are mergeable sketches (an HLL sketch and a quantile summary), so
 Spark combines them per task before the shuffle and a brand with a large
-share of the posts never lands whole on one reducer.
+share of the posts never lands whole on one reducer.  The HLL sketch keeps
+an exact list of hashed values until a group grows large, so small groups
+are counted exactly and large ones within about 1.6% (log2 k = 12); daily
+sketches can also be stored and merged for longer periods.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Relative standard deviation of the distinct-author sketch (10% is allowed).
-REACH_RSD = 0.02
+# log2 of the number of HLL buckets of the distinct-author sketch.
+REACH_LG_K = 12
 # Quantile sketch accuracy: rank error at most posts / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_brand_reach(staged: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    return staged.groupBy(F.col("processing_date").alias("date_key"),
-                          F.col("brand_mentioned").alias("brand_name")).agg(
+def approx_brand_reach(staged: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
+    g = staged.groupBy(F.col("processing_date").alias("date_key"),
+                       F.col("brand_mentioned").alias("brand_name")).agg(
         F.count(F.lit(1)).alias("mentions"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_authors"))
+        F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
+    return g.select("date_key", "brand_name", "mentions",
+                    F.hll_sketch_estimate("_sketch").cast("bigint").alias("approx_authors"))
 
 
 def engagement_percentiles(staged: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

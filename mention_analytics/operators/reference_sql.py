@@ -36,7 +36,8 @@ ranked AS (
          row_number() OVER (PARTITION BY post_id ORDER BY processing_timestamp ASC NULLS LAST,
            total_engagement ASC, processing_date ASC NULLS LAST, post_timestamp ASC NULLS LAST,
            post_text ASC, brand_mentioned ASC, platform ASC NULLS LAST, user_id ASC NULLS LAST,
-           location_clean ASC NULLS LAST, sentiment_score ASC NULLS LAST) AS copy_no
+           location_clean ASC NULLS LAST, sentiment_score ASC NULLS LAST, user_followers ASC,
+           language_code ASC, is_verified_user ASC, engagement_rate ASC) AS copy_no
   FROM cleaned
 ),
 validated AS (

@@ -75,7 +75,9 @@ def first_copy_order() -> list[Column]:
             F.col("post_timestamp").asc_nulls_last(),
             F.col("post_text").asc(), F.col("brand_mentioned").asc(),
             F.col("platform").asc_nulls_last(), F.col("user_id").asc_nulls_last(),
-            F.col("location_clean").asc_nulls_last(), F.col("sentiment_score").asc_nulls_last()]
+            F.col("location_clean").asc_nulls_last(), F.col("sentiment_score").asc_nulls_last(),
+            F.col("user_followers").asc(), F.col("language_code").asc(),
+            F.col("is_verified_user").asc(), F.col("engagement_rate").asc()]
 
 
 def violation_reasons(is_copy: Column) -> Column:
