@@ -15,15 +15,20 @@ INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
 def parse(text: Column) -> Column:
-    """Variant of the JSON text, NULL when it is not one complete JSON value.
+    """Variant of the JSON text, NULL when the text does not start with a JSON value.
 
-    The parser stops after the first value, so text after it (``{...} x``) is
-    caught by comparing the last non-blank character with the value's own.
+    The parser stops after the first value; ``complete`` tells whether
+    anything but blanks follows an object or a list.
     """
-    v = F.try_parse_json(text)
+    return F.try_parse_json(text)
+
+
+def complete(text: Column, top_kind: Column) -> Column:
+    """False when non-blank text follows a parsed top-level object or list."""
     tail = F.substring(F.regexp_replace(text, r"\s+$", ""), -1, 1)
-    own = F.substring(F.to_json(v), -1, 1)
-    return F.when(v.isNotNull() & (tail == own), v)
+    return (F.when(top_kind.startswith("OBJECT"), tail == "}")
+            .when(top_kind.startswith("ARRAY"), tail == "]")
+            .otherwise(F.lit(True)))
 
 
 def kind(v: Column, path: str | None = None) -> Column:

@@ -45,15 +45,21 @@ def payload_digest() -> Column:
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Messages with the parsed payload ``_v`` and a quarantine ``reason`` (NULL if usable)."""
-    v = J.parse(F.col("payload"))
-    df = messages.withColumn("_v", v)
+    """Messages with the parsed payload ``_v`` and a quarantine ``reason`` (NULL if usable).
+
+    The reason depends on ``_v`` only through its type name ``_kind``, so a
+    filter on the reason that Spark pushes below the parse re-evaluates the
+    parse once, not once per reference.
+    """
+    df = messages.withColumn("_v", J.parse(F.col("payload")))
+    df = df.withColumn("_kind", J.kind(F.col("_v")))
+    kind = F.col("_kind")
     blank = F.trim(F.regexp_replace(F.col("payload"), r"\s+", " ")) == ""
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
               .when(blank, F.lit("empty_payload"))
-              .when(F.col("_v").isNull(), F.lit("not_json"))
-              .when(~J.is_object(F.col("_v")), F.lit("not_an_object")))
-    return df.withColumn("reason", reason)
+              .when(kind.isNull() | ~J.complete(F.col("payload"), kind), F.lit("not_json"))
+              .when(~kind.startswith("OBJECT"), F.lit("not_an_object")))
+    return df.withColumn("reason", reason).drop("_kind")
 
 
 def to_raw_posts(usable: DataFrame) -> DataFrame:
@@ -81,8 +87,8 @@ def ingest_post_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     classified = classify(messages.withColumn("payload_digest", payload_digest()))
     quarantine = classified.where(F.col("reason").isNotNull()).select(
         "message_id", "message_key", "payload", "received_at", "reason")
-    usable = first_of_resends(classified.where(F.col("reason").isNull()))
-    return to_raw_posts(usable), quarantine
+    usable = first_of_resends(classified.where(F.col("reason").isNull()).drop("_v"))
+    return to_raw_posts(usable.withColumn("_v", J.parse(F.col("payload")))), quarantine
 
 
 def new_rows(parsed: DataFrame, stored: DataFrame | None) -> DataFrame:
