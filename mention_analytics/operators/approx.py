@@ -36,3 +36,25 @@ def engagement_percentiles(staged: DataFrame, accuracy: int = PERCENTILE_ACCURAC
                     *[F.get(F.col("_q"), i).cast("bigint").alias(n)
                       for i, n in enumerate(["p50", "p90", "p99"])],
                     "max_engagement")
+
+
+def daily_reach_sketches(staged: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
+    """One mergeable author sketch per processing date and brand (storable as a mart)."""
+    return staged.groupBy(F.col("processing_date").alias("date_key"),
+                          F.col("brand_mentioned").alias("brand_name")).agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.hll_sketch_agg("user_id", lg_k).alias("author_sketch"))
+
+
+def weekly_brand_reach(daily_sketches: DataFrame) -> DataFrame:
+    """Distinct authors per brand and ISO week (Monday start), merged from daily sketches.
+
+    Merging stored daily sketches never rereads posts, so any period can be
+    rolled up from the small daily table.
+    """
+    week = F.date_trunc("week", F.col("date_key")).cast("date").alias("week_start")
+    g = daily_sketches.groupBy(week, "brand_name").agg(
+        F.sum("mentions").alias("mentions"),
+        F.hll_union_agg("author_sketch").alias("_sketch"))
+    return g.select("week_start", "brand_name", F.col("mentions").cast("bigint"),
+                    F.hll_sketch_estimate("_sketch").cast("bigint").alias("approx_authors"))

@@ -473,3 +473,10 @@ QUERIES.update({
     "data_quality_metrics": DATA_QUALITY_METRICS,
     "quality_alerts": QUALITY_ALERTS,
 })
+
+STAGING_REJECT_SUMMARY = "WITH " + _CLEANED.strip() + """
+SELECT processing_date, reason, count(*) AS rejected_rows
+FROM (SELECT processing_date, unnest(reasons) AS reason FROM validated WHERE len(reasons) > 0)
+GROUP BY 1, 2"""
+
+QUERIES["staging_reject_summary"] = STAGING_REJECT_SUMMARY

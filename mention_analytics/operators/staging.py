@@ -152,3 +152,10 @@ def processed_sentiment(raw: DataFrame) -> DataFrame:
         total_engagement().alias("total_engagement"),
         engagement_rate().alias("engagement_rate"),
         "location", "processing_timestamp", "ingestion_date")
+
+
+def reject_summary(raw: DataFrame) -> DataFrame:
+    """Rejected raw rows per processing date and failed rule (a row counts once per rule)."""
+    failed = validate_posts(raw).where(F.size("reasons") > 0)
+    return failed.select("processing_date", F.explode("reasons").alias("reason")).groupBy(
+        "processing_date", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))

@@ -328,3 +328,13 @@ def ingest_post_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw posts parsed from the broker messages (quarantine via ``messages.ingest_post_messages``)."""
     parsed, _quarantine = messages.ingest_post_messages(read_table(spark, base_dir, "post_messages"))
     return parsed.drop("payload_digest")
+
+
+def staging_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Contract failures of the raw posts per processing date and rule."""
+    return staging.reject_summary(_raw(spark, base_dir))
+
+
+def weekly_brand_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct authors per brand and week from merged daily sketches."""
+    return approx.weekly_brand_reach(approx.daily_reach_sketches(_staged(spark, base_dir)))

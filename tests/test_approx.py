@@ -32,3 +32,15 @@ def test_percentiles_within_one_percent_of_rank(spark, sf001):
             target = math.ceil(qv * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_weekly_reach_within_ten_percent(spark, sf001):
+    staged = q.stage_posts(spark, sf001)
+    week = F.date_trunc("week", F.col("processing_date")).cast("date").alias("week_start")
+    exact = staged.groupBy(week, F.col("brand_mentioned").alias("brand_name")).agg(
+        F.count_distinct("user_id").alias("exact"), F.count(F.lit(1)).alias("n"))
+    rows = q.weekly_brand_reach(spark, sf001).join(exact, ["week_start", "brand_name"]).collect()
+    assert rows
+    for r in rows:
+        assert r.mentions == r.n
+        assert abs(r.approx_authors - r.exact) <= 0.1 * r.exact
