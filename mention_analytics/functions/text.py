@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..schemas import BRAND_MENTION
 
 # Lexicon of the balanced scorer: positive words, then negative words.
 LEXICON_POSITIVE = ["good", "great", "love", "excellent", "amazing", "fantastic"]
@@ -85,11 +84,18 @@ def lexicon_record(score: Column, label: Column) -> Column:
     )
 
 
+def _any_present(lowered: Column, words: list[str]) -> Column:
+    test = F.contains(lowered, F.lit(words[0]))
+    for w in words[1:]:
+        test = test | F.contains(lowered, F.lit(w))
+    return test
+
+
 def keyword_label(text: Column) -> Column:
     """First rule wins: a positive keyword, else a negative one, else neutral."""
     lowered = F.lower(text)
-    pos = F.exists(F.array(*[F.lit(w) for w in KEYWORD_POSITIVE]), lambda w: F.contains(lowered, w))
-    neg = F.exists(F.array(*[F.lit(w) for w in KEYWORD_NEGATIVE]), lambda w: F.contains(lowered, w))
+    pos = _any_present(lowered, KEYWORD_POSITIVE)
+    neg = _any_present(lowered, KEYWORD_NEGATIVE)
     return (F.when(text.isNull(), F.lit(None).cast("string"))
             .when(pos, F.lit("positive"))
             .when(neg, F.lit("negative"))
@@ -102,12 +108,17 @@ def keyword_score(label: Column) -> Column:
             .when(label == "neutral", F.lit(KEYWORD_SCORES["neutral"])))
 
 
-def mention_record(brand_name: Column, context: Column) -> Column:
-    """A rule-based brand mention: whole text as context, unknown stance."""
+def mention_record(brand_name: Column, context: Column, no_comparisons: Column | None = None) -> Column:
+    """A rule-based brand mention: whole text as context, unknown stance.
+
+    ``no_comparisons`` (an empty array<string> column) can be shared by many
+    records to keep large catalogues cheap to plan.
+    """
+    empty = no_comparisons if no_comparisons is not None else F.array().cast("array<string>")
     return F.struct(
         brand_name.alias("brand_name"),
         context.alias("context"),
         F.lit(UNKNOWN).alias("sentiment_towards_brand"),
-        F.array().cast("array<string>").alias("comparison_with"),
+        empty.alias("comparison_with"),
         F.lit(UNKNOWN).alias("purchase_intent"),
-    ).cast(BRAND_MENTION)
+    )

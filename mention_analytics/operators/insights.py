@@ -32,10 +32,9 @@ def analyze_posts(staged: DataFrame, parsed: DataFrame, brands: DataFrame, now=N
     A post without text cannot be analysed; it keeps its row with ``error``
     set and NULL insight fields.
     """
-    ins = model_insights(staged, parsed, brands)
-    posts = staged.select("post_id", F.col("post_text").alias("original_text"), "platform",
+    posts = staged.select("post_id", "post_text", F.col("post_text").alias("original_text"), "platform",
                           "processing_date")
-    out = posts.join(ins, "post_id", "left")
+    out = model_insights(posts, parsed, brands, keep=("original_text", "platform", "processing_date"))
     failed = F.col("original_text").isNull()
     clock = _clock(now)
     cols = [F.when(~failed, F.col(c)).alias(c) for c in INSIGHT_COLUMNS + ["source"]]

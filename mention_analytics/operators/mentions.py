@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.text import mention_record
+from ..schemas import BRAND_MENTIONS
 from .joins import bounded_rows
 
 INLINE_LIMIT = 2000
@@ -31,18 +32,22 @@ def catalog(brands: DataFrame) -> DataFrame:
             .where(F.length("brand_lower") > 0))
 
 
-def _inline_array(rows) -> Column:
-    return F.array(*[F.struct(F.lit(r.brand_id).cast("bigint").alias("brand_id"),
-                              F.lit(r.brand_name).alias("brand_name"),
-                              F.lit(r.brand_lower).alias("brand_lower")) for r in rows])
-
-
 def _inline_matches(text: Column, rows) -> Column:
-    lowered = F.lower(text)
+    """Matched catalogue entries in catalogue order, as one code-generated expression.
+
+    Each brand is a plain ``contains`` test producing its entry or NULL, and
+    ``array_compact`` drops the misses; no lambda, so it compiles into the
+    stage's generated code.
+    """
+    empty = F.array().cast("array<struct<brand_id:bigint,brand_name:string,brand_lower:string>>")
     if not rows:
-        return F.when(text.isNotNull(), F.array()).cast(
-            "array<struct<brand_id:bigint,brand_name:string,brand_lower:string>>")
-    return F.filter(_inline_array(rows), lambda b: F.contains(lowered, b["brand_lower"]))
+        return F.when(text.isNotNull(), empty)
+    lowered = F.lower(text)
+    hits = [F.when(F.contains(lowered, F.lit(r.brand_lower)),
+                   F.struct(F.lit(r.brand_id).cast("bigint").alias("brand_id"),
+                            F.lit(r.brand_name).alias("brand_name"),
+                            F.lit(r.brand_lower).alias("brand_lower"))) for r in rows]
+    return F.array_compact(F.array(*hits))
 
 
 def _inline_rows(brands: DataFrame, limit: int):
@@ -76,9 +81,17 @@ def brand_mentions(staged: DataFrame, brands: DataFrame, inline_limit: int = INL
     rows = _inline_rows(brands, inline_limit)
     text = F.col("post_text")
     if rows is not None:
-        matched = _inline_matches(text, rows)
-        return staged.select("post_id", *keep, F.transform(
-            matched, lambda b: mention_record(b["brand_name"], text)).alias("brands"))
+        lowered = F.lower(text)
+        empty = F.array().cast("array<string>")
+        unknown = F.lit("unknown")
+        hits = [F.when(F.contains(lowered, F.lit(r.brand_lower)), F.struct(
+                    F.lit(r.brand_name).alias("brand_name"), text.alias("context"),
+                    unknown.alias("sentiment_towards_brand"), empty.alias("comparison_with"),
+                    unknown.alias("purchase_intent")))
+                for r in rows]
+        found = (F.array_compact(F.array(*hits)) if hits
+                 else F.when(text.isNotNull(), F.array().cast(BRAND_MENTIONS)))
+        return staged.select("post_id", *keep, found.cast(BRAND_MENTIONS).alias("brands"))
     pairs = _pairs_by_join(staged.select("post_id", "post_text"), catalog(brands))
     grouped = pairs.groupBy("post_id").agg(
         F.sort_array(F.collect_list(F.struct("brand_id", "brand_name"))).alias("_found"))

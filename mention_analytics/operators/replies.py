@@ -47,7 +47,8 @@ def brand_record(e: Column) -> Column:
         J.get_string(e, "$.brand_name").alias("brand_name"),
         J.get_string(e, "$.context").alias("context"),
         J.get_string(e, "$.sentiment_towards_brand").alias("sentiment_towards_brand"),
-        F.coalesce(J.get_strings(e, "$.comparison_with"), empty_strings()).alias("comparison_with"),
+        F.when(F.coalesce(J.kind(e, "$.comparison_with"), F.lit("VOID")) == "VOID", empty_strings())
+        .otherwise(J.get_strings(e, "$.comparison_with")).alias("comparison_with"),
         J.get_string(e, "$.purchase_intent").alias("purchase_intent"),
     ).cast(BRAND_MENTION)
 
@@ -146,8 +147,14 @@ INSIGHT_COLUMNS = ["sentiment", "brands", "topics", "user_intent", "urgency", "r
                    "response_priority"]
 
 
-def model_insights(staged: DataFrame, parsed: DataFrame, brands: DataFrame) -> DataFrame:
-    rules = rule_insights(staged, brands)
+def model_insights(staged: DataFrame, parsed: DataFrame, brands: DataFrame,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Insight per post: the latest usable insight reply, else the rule record.
+
+    ``keep`` columns of the staged rows ride along, so callers need no
+    join back to the posts.
+    """
+    rules = rule_insights(staged, brands, keep)
     model = latest_replies(parsed, "insights", INSIGHT_COLUMNS)
     model = model.select("post_id", "usable", *[F.col(c).alias("_m_" + c) for c in INSIGHT_COLUMNS])
     out = rules.join(model, "post_id", "left")
@@ -157,7 +164,7 @@ def model_insights(staged: DataFrame, parsed: DataFrame, brands: DataFrame) -> D
                               ).otherwise(F.col("brands"))
     chosen["topics"] = F.when(use, F.coalesce(F.col("_m_topics"), empty_strings())).otherwise(F.col("topics"))
     return out.select("post_id", *[chosen[c].alias(c) for c in INSIGHT_COLUMNS],
-                      F.when(use, F.lit("model")).otherwise(F.lit("rules")).alias("source"))
+                      F.when(use, F.lit("model")).otherwise(F.lit("rules")).alias("source"), *keep)
 
 
 def reply_quality_daily(parsed: DataFrame) -> DataFrame:

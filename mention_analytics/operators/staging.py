@@ -88,7 +88,7 @@ def violation_reasons(is_copy: Column) -> Column:
         F.when(F.col("platform").isNull(), F.lit("null_platform")),
         F.when(F.col("processing_date").isNull(), F.lit("null_processing_date")),
     ] + [F.when(F.length(F.col(col)) > limit, F.lit(reason)) for reason, col, limit in LENGTH_LIMITS]
-    return F.filter(F.array(*checks), lambda r: r.isNotNull())
+    return F.array_compact(F.array(*checks))
 
 
 def validate_posts(raw: DataFrame) -> DataFrame:
@@ -128,11 +128,11 @@ def split_location(location: Column) -> tuple[Column, Column, Column]:
     Three parts are city, region, country; two are city, country; one is a
     city.  NULL or more than three parts give three NULLs.
     """
-    parts = F.transform(F.split(location, ",", -1), lambda p: F.trim(p))
+    parts = F.split(location, ",", -1)
     n = F.size(parts)
-    city = F.when(n.between(1, 3), F.get(parts, 0))
-    region = F.when(n == 3, F.get(parts, 1))
-    country = F.when(n == 3, F.get(parts, 2)).when(n == 2, F.get(parts, 1))
+    city = F.when(n.between(1, 3), F.trim(F.get(parts, 0)))
+    region = F.when(n == 3, F.trim(F.get(parts, 1)))
+    country = F.when(n == 3, F.trim(F.get(parts, 2))).when(n == 2, F.trim(F.get(parts, 1)))
     return city, region, country
 
 

@@ -31,17 +31,18 @@ def lexicon_struct(staged: DataFrame) -> DataFrame:
                          .cast(SENTIMENT).alias("sentiment"))
 
 
-def rule_insights(staged: DataFrame, brands: DataFrame) -> DataFrame:
+def rule_insights(staged: DataFrame, brands: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lexicon sentiment plus catalogue mentions with low-priority defaults.
 
     Both parts are per-post expressions over the same rows, computed in one
-    projection when the catalogue is inlined.
+    projection when the catalogue is inlined; ``keep`` columns ride along.
     """
-    sent = with_lexicon(staged.select("post_id", "post_text"), "post_text")
-    sent = sent.select("post_id", "post_text", lexicon_record(F.col("lex_score"), F.col("lex_label"))
+    sent = with_lexicon(staged.select("post_id", "post_text", *keep), "post_text")
+    sent = sent.select("post_id", "post_text", *keep,
+                       lexicon_record(F.col("lex_score"), F.col("lex_label"))
                        .cast(SENTIMENT).alias("sentiment"))
-    mentions = brand_mentions(sent, brands, keep=("sentiment",))
-    return mentions.select(
+    mentions = brand_mentions(sent, brands, keep=("sentiment", *keep))
+    return mentions.select(*keep,
         "post_id", "sentiment", "brands",
         F.array().cast("array<string>").alias("topics"),
         F.lit("unknown").alias("user_intent"), F.lit("low").alias("urgency"),

@@ -99,3 +99,13 @@ def test_latest_attempt_decides(spark):
     staged = spark.createDataFrame([("a", "great"), ("b", "bad"), ("c", "meh")], "post_id string, post_text string")
     got = {r.post_id: (r.source, r.sentiment.sentiment_score) for r in replies.model_sentiment(staged, parsed).collect()}
     assert got == {"a": ("rules", 1.0), "b": ("model", 0.9), "c": ("rules", 0.0)}
+
+
+def test_comparisons_missing_or_mistyped(spark):
+    t = dt.datetime(2025, 7, 1)
+    rows = [(1, "p", "brands", 1, t, json.dumps([{"brand_name": "A"}]), None),
+            (2, "p", "brands", 1, t, json.dumps([{"brand_name": "A", "comparison_with": "B"}]), None),
+            (3, "p", "brands", 1, t, json.dumps([{"brand_name": "A", "comparison_with": ["B"]}]), None)]
+    out = {r.reply_id: r.brands[0].comparison_with
+           for r in replies.parse_replies(spark.createDataFrame(rows, MODEL_REPLIES)).collect()}
+    assert out == {1: [], 2: None, 3: ["B"]}
