@@ -64,21 +64,19 @@ def trend_label(current, previous):
 def with_sentiment_trend(daily: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Compare each brand-day's mean with the brand's latest earlier day.
 
-    ``history`` holds already stored days (date_key, brand_name,
-    avg_sentiment_score); when given, the earlier day may come from it.
-    The window runs over aggregated brand-days, never over posts.
+    ``history`` holds already stored days on dates other than those of
+    ``daily`` (date_key, brand_name, avg_sentiment_score); the earlier day may
+    come from it.  One window runs over the aggregated brand-days, never over
+    posts, and ``daily`` is read once.
     """
-    base = daily.select("date_key", "brand_name", "avg_sentiment_score")
+    rows = daily.withColumn("_new", F.lit(True))
     if history is not None:
-        keys = daily.select("date_key", "brand_name")
-        older = history.select("date_key", "brand_name", "avg_sentiment_score").join(
-            keys, ["date_key", "brand_name"], "left_anti")
-        base = base.unionByName(older)
+        older = history.select("date_key", "brand_name", "avg_sentiment_score").withColumn("_new", F.lit(False))
+        rows = rows.unionByName(older, allowMissingColumns=True)
     w = Window.partitionBy("brand_name").orderBy("date_key")
-    prev = base.withColumn("_prev", F.lag("avg_sentiment_score").over(w)).select(
-        "date_key", "brand_name", "_prev")
-    out = daily.join(prev, ["date_key", "brand_name"], "left")
-    return out.withColumn("sentiment_trend", trend_label(F.col("avg_sentiment_score"), F.col("_prev")))
+    rows = rows.withColumn("_prev", F.lag("avg_sentiment_score").over(w)).where(F.col("_new"))
+    return rows.withColumn("sentiment_trend", trend_label(F.col("avg_sentiment_score"), F.col("_prev"))
+                           ).drop("_new", "_prev")
 
 
 def daily_brand_sentiment(staged: DataFrame, day=None, history: DataFrame | None = None) -> DataFrame:

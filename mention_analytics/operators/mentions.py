@@ -33,11 +33,10 @@ def catalog(brands: DataFrame) -> DataFrame:
 
 
 def _inline_matches(text: Column, rows) -> Column:
-    """Matched catalogue entries in catalogue order, as one code-generated expression.
+    """Matched catalogue entries in catalogue order.
 
     Each brand is a plain ``contains`` test producing its entry or NULL, and
-    ``array_compact`` drops the misses; no lambda, so it compiles into the
-    stage's generated code.
+    ``array_compact`` drops the misses.
     """
     empty = F.array().cast("array<struct<brand_id:bigint,brand_name:string,brand_lower:string>>")
     if not rows:

@@ -80,15 +80,29 @@ def first_copy_order() -> list[Column]:
             F.col("is_verified_user").asc(), F.col("engagement_rate").asc()]
 
 
+def violations(is_copy: Column) -> list[tuple[str, Column]]:
+    """(reason, failed?) for every contract rule, in a fixed order."""
+    return [
+        ("duplicate_id", is_copy),
+        ("null_timestamp", F.col("post_timestamp").isNull()),
+        ("null_platform", F.col("platform").isNull()),
+        ("null_processing_date", F.col("processing_date").isNull()),
+    ] + [(reason, F.coalesce(F.length(F.col(col)) > limit, F.lit(False)))
+         for reason, col, limit in LENGTH_LIMITS]
+
+
 def violation_reasons(is_copy: Column) -> Column:
-    """Every failed contract rule, in a fixed order; empty when the row passes."""
-    checks = [
-        F.when(is_copy, F.lit("duplicate_id")),
-        F.when(F.col("post_timestamp").isNull(), F.lit("null_timestamp")),
-        F.when(F.col("platform").isNull(), F.lit("null_platform")),
-        F.when(F.col("processing_date").isNull(), F.lit("null_processing_date")),
-    ] + [F.when(F.length(F.col(col)) > limit, F.lit(reason)) for reason, col, limit in LENGTH_LIMITS]
-    return F.array_compact(F.array(*checks))
+    """Every failed contract rule, in order; empty when the row passes."""
+    return F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for reason, failed in violations(is_copy)]))
+
+
+def passes(is_copy: Column) -> Column:
+    """True when no rule fails; a plain predicate, so accepted rows never build the reason list."""
+    failed = [f for _, f in violations(is_copy)]
+    any_failed = failed[0]
+    for f in failed[1:]:
+        any_failed = any_failed | f
+    return ~any_failed
 
 
 def validate_posts(raw: DataFrame) -> DataFrame:
@@ -100,7 +114,9 @@ def validate_posts(raw: DataFrame) -> DataFrame:
     cleaned = clean_posts(raw)
     w = Window.partitionBy("post_id").orderBy(*first_copy_order())
     ranked = cleaned.withColumn("_copy", F.row_number().over(w))
-    return ranked.withColumn("reasons", violation_reasons(F.col("_copy") > 1)).drop("_copy")
+    is_copy = F.col("_copy") > 1
+    return ranked.withColumns({"reasons": violation_reasons(is_copy), "accepted": passes(is_copy)}
+                              ).drop("_copy")
 
 
 def stage_posts(raw: DataFrame) -> DataFrame:
@@ -109,11 +125,11 @@ def stage_posts(raw: DataFrame) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
-    return validated.where(F.size("reasons") == 0).select(*STAGING_COLUMNS)
+    return validated.where(F.col("accepted")).select(*STAGING_COLUMNS)
 
 
 def rejected(validated: DataFrame) -> DataFrame:
-    return validated.where(F.size("reasons") > 0).select(
+    return validated.where(~F.col("accepted")).select(
         F.col("post_id").alias("id"), "processing_timestamp", "reasons")
 
 
@@ -156,6 +172,6 @@ def processed_sentiment(raw: DataFrame) -> DataFrame:
 
 def reject_summary(raw: DataFrame) -> DataFrame:
     """Rejected raw rows per processing date and failed rule (a row counts once per rule)."""
-    failed = validate_posts(raw).where(F.size("reasons") > 0)
+    failed = validate_posts(raw).where(~F.col("accepted"))
     return failed.select("processing_date", F.explode("reasons").alias("reason")).groupBy(
         "processing_date", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))

@@ -27,8 +27,8 @@ def load_staging(raw: DataFrame, staging_path: str, rejects_path: str) -> dict:
     try:
         sinks.replace_partitions(staging.accepted(validated), staging_path, ["processing_date"])
         staging.rejected(validated).write.mode("overwrite").parquet(rejects_path)
-        counts = validated.agg(F.count_if(F.size("reasons") == 0).alias("accepted"),
-                               F.count_if(F.size("reasons") > 0).alias("rejected")).first()
+        counts = validated.agg(F.count_if(F.col("accepted")).alias("accepted"),
+                               F.count_if(~F.col("accepted")).alias("rejected")).first()
     finally:
         validated.unpersist()
     dropped = raw.where(F.col("text").isNull() | F.col("brand_mentioned").isNull()).count()

@@ -40,13 +40,40 @@ def norm(v):
     return v
 
 
+def _shape(v):
+    """The row with every float blanked, used to pair rows that differ only in rounding."""
+    if isinstance(v, tuple):
+        return tuple(_shape(x) for x in v)
+    return None if isinstance(v, float) else v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=2e-8, abs_tol=1e-12)
+    return a == b
+
+
 def diff(spark_rows, duck_rows, limit: int = 5):
-    """Multiset difference; empty lists mean equal."""
+    """Multiset difference; floats (already rounded to 9 digits) pair within 2e-8 relative."""
     a = Counter(norm(r) for r in spark_rows)
     b = Counter(norm(tuple(r)) for r in duck_rows)
-    only_spark = list((a - b).elements())[:limit]
-    only_duck = list((b - a).elements())[:limit]
-    return only_spark, only_duck
+    only_spark = list((a - b).elements())
+    only_duck = list((b - a).elements())
+    pending = {}
+    for r in only_duck:
+        pending.setdefault(_shape(r), []).append(r)
+    unmatched = []
+    for r in only_spark:
+        cands = pending.get(_shape(r), [])
+        hit = next((i for i, c in enumerate(cands) if _close(r, c)), None)
+        if hit is None:
+            unmatched.append(r)
+        else:
+            cands.pop(hit)
+    rest = [r for rows in pending.values() for r in rows]
+    return unmatched[:limit], rest[:limit]
 
 
 def compare(df, sql: str, base_dir: str):

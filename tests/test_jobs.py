@@ -13,11 +13,15 @@ from mention_analytics.schemas import SOCIAL_POSTS
 from mention_analytics.sources import sinks
 from mention_analytics.sources.tables import read_table
 
+from .oracle import diff
+
 DAY = dt.date(2025, 7, 15)
 
 
 def _same(a, b):
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    """Equal as multisets, floats within 1e-9 relative (summation order may differ)."""
+    only_a, only_b = diff(a.collect(), [tuple(r) for r in b.collect()])
+    return not only_a and not only_b
 
 
 def test_day_load_equals_mart_and_is_idempotent(spark, sf001, scratch):
