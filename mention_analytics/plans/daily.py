@@ -130,5 +130,17 @@ def recluster_staging(spark: SparkSession, staged: DataFrame, path: str) -> Data
     return sinks.read(spark, path, STAGING_POSTS)
 
 
+def recluster_marts(spark: SparkSession, staged: DataFrame, daily_mart: DataFrame, viral: DataFrame,
+                    root: str) -> DataFrame:
+    """Lay out staging, the daily mart and the viral table by date and brand.
+
+    Returns the rewritten staging table; the marts sit beside it under
+    ``root`` with the same layout (date folders, brand-contiguous files).
+    """
+    sinks.write_clustered(daily_mart, f"{root}/daily_brand_sentiment", "date_key", "brand_name")
+    sinks.write_clustered(viral, f"{root}/viral_content", "post_date", "brand_name")
+    return recluster_staging(spark, staged, f"{root}/staging_social_posts")
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     rejects.select(*STAGING_REJECTS.names).write.mode("overwrite").parquet(path)

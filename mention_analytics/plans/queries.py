@@ -316,10 +316,14 @@ def load_daily_brand_metrics(spark: SparkSession, base_dir: str, day=config.DEFA
     return rows
 
 
-def recluster_marts(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Rewrite staging laid out by date and brand; returns the rewritten table."""
+def recluster_marts(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                    as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
+    """Rewrite staging, the daily mart and the viral table laid out by date and
+    brand; returns the rewritten staging table."""
     root = out_root or config.new_work_dir(spark, "recluster")
-    return daily.recluster_staging(spark, _staged(spark, base_dir), f"{root}/staging_social_posts")
+    staged = _staged(spark, base_dir)
+    return daily.recluster_marts(spark, staged, marts.daily_brand_sentiment(staged),
+                                 marts.viral_content(staged, as_of), root)
 
 
 # -- ingestion -------------------------------------------------------------

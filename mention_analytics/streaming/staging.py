@@ -3,8 +3,9 @@
 A post's staging outcome depends on every copy of its id seen so far (the
 earliest copy wins, even when it arrives later).  Each micro-batch keeps
 its raw rows, re-validates only the ids it touched from all their
-consumed copies, and rewrites the staging date partitions and reject
-buckets those ids occupy.
+consumed copies (found through a narrow scan of the id column), and
+rewrites only the staging date partitions and reject buckets those ids
+occupy.
 """
 
 from __future__ import annotations
@@ -27,13 +28,33 @@ def _bucket(col: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(REJECT_BUCKETS)).cast("bigint")
 
 
+def _all_copies(spark: SparkSession, consumed_path: str, batch_id: int, touched: DataFrame) -> DataFrame:
+    """Every consumed copy of the touched ids.
+
+    Only the ``id`` column of earlier batches is scanned to find ids seen
+    before; full rows are then read from just the batches holding them
+    (partition pruning on batch_id), so a batch costs its own size plus one
+    narrow column scan, not a full reread of the consumed posts.
+    """
+    consumed = sinks.read(spark, consumed_path, CONSUMED)
+    current = consumed.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+    earlier = (consumed.where(F.col("batch_id") != F.lit(batch_id)).select("id", "batch_id")
+               .join(dimension_side(touched), "id", "left_semi"))
+    batches = [r[0] for r in earlier.select("batch_id").distinct().collect()]
+    if not batches:
+        return current
+    seen_before = earlier.select("id").distinct()
+    older = (consumed.where(F.col("batch_id").isin(batches)).drop("batch_id")
+             .join(dimension_side(seen_before), "id", "left_semi"))
+    return current.unionByName(older)
+
+
 def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     consumed_path, staging_path, rejects_path = (f"{root}/consumed", f"{root}/staging",
                                                  f"{root}/rejects")
     keep_batch(batch, batch_id, consumed_path)
     touched = batch.select(F.col("id")).where(F.col("id").isNotNull()).distinct()
-    consumed = sinks.read(spark, consumed_path, CONSUMED).drop("batch_id")
-    copies = consumed.join(dimension_side(touched), "id", "left_semi")
+    copies = _all_copies(spark, consumed_path, batch_id, touched)
     validated = S.validate_posts(copies).checkpoint()
     accepted = S.accepted(validated)
     rejected = S.rejected(validated).withColumn("bucket", _bucket("id"))

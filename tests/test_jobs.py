@@ -81,6 +81,9 @@ def test_recluster_layout(spark, sf001, scratch):
     assert len(folders) == staged.select("processing_date").distinct().count()
     plan = out.where(F.col("processing_date") == F.lit(DAY))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(processing_date" in plan
+    mart = spark.read.parquet(f"{scratch}/daily_brand_sentiment")
+    assert mart.count() == q.daily_brand_sentiment(spark, sf001).count()
+    assert os.path.isdir(f"{scratch}/viral_content")
 
 
 def test_daily_rules_run_replaces_its_date(spark, sf001, scratch):
