@@ -3,8 +3,10 @@
 ``row_number().over(Window.partitionBy(g).orderBy(...))`` sorts each group in
 one task; a brand holding a third of all posts would then run on a single
 core.  ``position_within`` range-partitions on (group, order) instead, so a
-hot group is spread over many tasks, numbers rows inside each slice and
-adds the row count of the group's earlier slices.
+hot group is spread over many tasks (slices), sorts each slice locally and
+numbers its rows in that order.  A small aggregate per (slice, group) gives
+each slice's first local number and row count; the counts of a group's
+earlier slices are its offset.  Rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -16,19 +18,18 @@ def position_within(df: DataFrame, group: list[str], order: list[Column], name:
                     slices: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group.
 
-    ``order`` must be a total order inside a group (end it with a key) so the
-    numbering is deterministic.
+    ``order`` must be a total order inside a group (end it with a key), which
+    makes the numbering deterministic, also when a task is retried.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .withColumn("_slice", F.spark_partition_id()))
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order)))
-    sizes = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = local.join(offsets.select("_slice", *group, "_offset"), ["_slice", *group], "left")
-    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
-        "_slice", "_local", "_offset")
+    keys = [F.col(g) for g in group]
+    sliced = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+              .withColumns({"_slice": F.spark_partition_id(), "_idx": F.monotonically_increasing_id()}))
+    stats = sliced.groupBy("_slice", *group).agg(F.min("_idx").alias("_first"),
+                                                 F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    out = sliced.join(offsets, ["_slice", *group], "inner")
+    position = F.col("_idx") - F.col("_first") + F.col("_offset") + 1
+    return out.withColumn(name, position.cast("bigint")).drop("_slice", "_idx", "_first", "_offset")

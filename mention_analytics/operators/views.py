@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.columns import quadrant, sentiment_label, since, trend_indicator
+from .joins import dimension_side
 
 
 def brand_sentiment_summary(daily: DataFrame, brands: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Last ``days`` of the daily mart joined to the brand dimension.
 
     The dimension is matched on the upper-cased, trimmed name (staged brand
-    tags are upper case) and keeps its own spelling.  It is a small
-    dimension, so it is broadcast; inactive brands stay.
+    tags are upper case) and keeps its own spelling.  It is broadcast after
+    a bounded row count; inactive brands stay.
     """
     dim = brands.select(F.upper(F.trim(F.col("brand_name"))).alias("_key"),
                         F.col("brand_name").alias("_dim_name"), "industry")
     recent = daily.where(since(F.col("date_key"), as_of, days))
-    joined = recent.join(F.broadcast(dim), recent["brand_name"] == dim["_key"], "inner")
+    joined = recent.join(dimension_side(dim), recent["brand_name"] == dim["_key"], "inner")
     return joined.select(
         F.col("_dim_name").alias("brand_name"), "industry", "date_key", "total_mentions",
         "avg_sentiment_score", "positive_ratio", "negative_ratio", "total_engagement",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mention_analytics.operators.reference_sql import QUERIES
+from mention_analytics.operators.expected_sql import QUERIES
 from mention_analytics.plans import queries as q
 
 from .oracle import compare
@@ -12,7 +12,7 @@ from .oracle import compare
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_expected_sql(spark, data_dir, name, folder):
     base = f"{data_dir}/{folder}"
     n_spark, n_duck, (only_spark, only_duck) = compare(getattr(q, name)(spark, base), QUERIES[name], base)
     assert n_spark == n_duck
