@@ -72,6 +72,11 @@ def quadrant(avg_sentiment: Column, avg_engagement: Column,
             .otherwise(F.lit("Low Sentiment, Low Engagement")))
 
 
+def ts_lit(value) -> Column:
+    """A zone-less timestamp literal with the same wall time, whatever the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def trim_spaces(c: Column) -> Column:
     """Strip leading and trailing U+0020 only (tabs, NBSP and others stay)."""
     return F.trim(c)

@@ -11,10 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ..functions.columns import ts_lit
 
 def load_brands(master: DataFrame, feed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Insert feed brands whose trimmed upper-case name is new; earliest row wins."""
-    clock = F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp()
+    clock = ts_lit(now) if now else F.localtimestamp()
     cols = [F.col("brand_id"), F.col("_name").alias("brand_name"), "industry", "company_size",
             "headquarters_country",
             F.coalesce(F.col("is_active"), F.lit(True)).alias("is_active"),
@@ -24,7 +25,7 @@ def load_brands(master: DataFrame, feed: DataFrame, now: dt.datetime | None = No
 
 def load_platforms(master: DataFrame, feed: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Insert feed platforms whose trimmed lower-case name is new; earliest row wins."""
-    clock = F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp()
+    clock = ts_lit(now) if now else F.localtimestamp()
     cols = [F.col("platform_id"), F.col("_name").alias("platform_name"), "platform_type",
             F.lit(True).alias("is_active"), clock.alias("created_at")]
     return _merge_named(master, feed, "platform_id", "platform_name", F.lower, cols)

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..functions.columns import ts_lit
 from ..schemas import ANALYZED_POSTS, BRAND_MENTIONS
 from .replies import INSIGHT_COLUMNS, model_insights
 
@@ -23,7 +24,7 @@ NO_TEXT_ERROR = "post has no text to analyze"
 
 
 def _clock(now) -> Column:
-    return F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+    return ts_lit(now) if now is not None else F.localtimestamp()
 
 
 def analyze_posts(staged: DataFrame, parsed: DataFrame, brands: DataFrame, now=None) -> DataFrame:

@@ -6,18 +6,20 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..functions.columns import ts_lit
 from ..schemas import EXECUTION_LOG
 
 LOG_COLUMNS = [f.name for f in EXECUTION_LOG.fields]
 
 
-def _micros(c: Column) -> Column:
-    return F.unix_micros(c.cast("timestamp"))
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from start to end of zone-less timestamps (no time-zone shift)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from start to end, rounded down; NULL if either is NULL."""
-    return F.floor((_micros(end) - _micros(start)) / F.lit(1_000_000)).cast("bigint")
+    return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("bigint")
 
 
 def execution_log(run_events: DataFrame) -> DataFrame:
@@ -70,8 +72,8 @@ def latest_failure_time(log: DataFrame):
 
 def failure_alerts(log: DataFrame, now: dt.datetime, minutes: int = 10) -> DataFrame:
     """One row when a run failed today at or after ``now - minutes``; none otherwise."""
-    now_lit = F.lit(now).cast("timestamp_ntz")
-    cutoff = F.lit(now - dt.timedelta(minutes=minutes)).cast("timestamp_ntz")
+    now_lit = ts_lit(now)
+    cutoff = ts_lit(now - dt.timedelta(minutes=minutes))
     hits = log.where((F.col("status") == "FAILED")
                      & (F.col("execution_date") == F.to_date(now_lit))
                      & (F.col("end_time") >= cutoff))
@@ -91,8 +93,8 @@ def data_quality_metrics(raw: DataFrame, now: dt.datetime, table_name: str = "so
         (F.count(F.lit(1)) - F.count_distinct("id")).alias("duplicate_records"),
         F.max("timestamp").alias("_latest"),
     )
-    now_us = F.lit(int((now - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1)))
-    freshness = (now_us - _micros(F.col("_latest"))).cast("double") / F.lit(3_600_000_000.0)
+    now_lit = ts_lit(now)
+    freshness = micros_between(F.col("_latest"), now_lit).cast("double") / F.lit(3_600_000_000.0)
     faults = F.col("null_sentiment_count") + F.col("invalid_scores") + F.col("duplicate_records")
     quality = F.greatest(F.lit(0.0), F.lit(1.0) - faults.cast("double") / F.col("total_records"))
     g = g.withColumns({"data_freshness_hours": freshness, "quality_score": quality})
@@ -124,7 +126,7 @@ def one_year_before(now: dt.datetime) -> dt.datetime:
 def run_log_survivors(log: DataFrame, now: dt.datetime) -> DataFrame:
     """Run-log rows kept by retention: logged within a year of ``now``, or undated."""
     log_time = F.coalesce(F.col("end_time"), F.col("start_time"))
-    expired = log_time < F.lit(one_year_before(now)).cast("timestamp_ntz")
+    expired = log_time < ts_lit(one_year_before(now))
     return log.where(~F.coalesce(expired, F.lit(False)))
 
 

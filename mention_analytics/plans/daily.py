@@ -10,6 +10,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..config import shared_root
 from ..operators import insights, marts, monitoring, staging, text_rules
 from ..operators.model_calls import summary_report
 from ..schemas import (ANALYZED_POSTS, DAILY_BRAND_SENTIMENT, EXECUTION_LOG, SOCIAL_POSTS,
@@ -42,6 +43,7 @@ def load_daily_brand_metrics(spark: SparkSession, staged: DataFrame, mart_path:
     A day with no staged rows leaves that day empty.  Returns the day's rows
     as stored and the status text.
     """
+    shared_root(spark)
     history = existing if existing is not None else _existing_mart(spark, mart_path)
     if history is not None:
         history = history.where(F.col("date_key") < F.lit(day))
@@ -118,6 +120,7 @@ def purge_run_log(spark: SparkSession, log_path: str, now: dt.datetime) -> DataF
     The survivors are checkpointed first, so the overwrite never reads the
     files it replaces.
     """
+    shared_root(spark)
     current = sinks.read(spark, log_path, EXECUTION_LOG)
     survivors = monitoring.run_log_survivors(current, now).checkpoint()
     survivors.write.mode("overwrite").parquet(log_path)

@@ -27,3 +27,15 @@ def test_outputs_are_not_trivial(spark, sf001):
     assert len(quads) >= 2
     kinds = {r[0] for r in q.sentiment_anomalies(spark, sf001).select("anomaly_type").distinct().collect()}
     assert kinds == {"positive_spike", "negative_spike"}
+
+
+@pytest.mark.parametrize("name", ["execution_log", "failure_alerts", "data_quality_metrics",
+                                  "hourly_sentiment_trends", "purge_run_log"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        _n, _d, (only_spark, only_duck) = compare(getattr(q, name)(spark, sf001), QUERIES[name], sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert not only_spark and not only_duck
