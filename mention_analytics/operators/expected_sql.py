@@ -480,3 +480,258 @@ FROM (SELECT processing_date, unnest(reasons) AS reason FROM validated WHERE len
 GROUP BY 1, 2"""
 
 QUERIES["staging_reject_summary"] = STAGING_REJECT_SUMMARY
+
+# Model replies: unwrap a surrounding code fence, then classify by JSON shape and field types.
+_FENCE = r"(?s)^\s*```(?:json)?\s*(.*?)\s*```\s*$"
+_NUMBER = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+_REPLY_REASONS = f"""
+WITH bodies AS (
+  SELECT *, CASE WHEN regexp_matches(reply, '{_FENCE}') THEN regexp_extract(reply, '{_FENCE}', 1)
+                 ELSE reply END AS body
+  FROM model_replies
+),
+typed AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) END AS top
+  FROM bodies
+),
+items AS (
+  SELECT *,
+    CASE WHEN task = 'brands' AND top = 'OBJECT' THEN [body::JSON]
+         WHEN task = 'brands' AND top = 'ARRAY' THEN json_extract(body, '$[*]')
+         WHEN task = 'insights' AND top = 'OBJECT' AND json_type(body, '$.brands') = 'ARRAY'
+           THEN json_extract(body, '$.brands[*]') END AS brand_items
+  FROM typed
+),
+classified AS (
+  SELECT *,
+    CASE WHEN error IS NOT NULL THEN 'call_error'
+         WHEN body IS NULL OR regexp_replace(body, '\\s+', '', 'g') = '' THEN 'empty'
+         WHEN top IS NULL THEN 'not_json'
+         WHEN task IN ('sentiment', 'insights') AND top <> 'OBJECT' THEN 'wrong_shape'
+         WHEN task = 'brands' AND NOT (top = 'OBJECT' OR (top = 'ARRAY' AND coalesce(
+                list_bool_and(list_transform(brand_items, lambda x: json_type(x) = 'OBJECT')), true)))
+           THEN 'wrong_shape'
+         WHEN task NOT IN ('sentiment', 'insights', 'brands') THEN 'wrong_shape'
+         WHEN task = 'sentiment' AND NOT (coalesce(json_type(body, '$.sentiment_score') IN {_NUMBER}, false)
+                AND coalesce(json_type(body, '$.sentiment_label') = 'VARCHAR', false)) THEN 'missing_field'
+         WHEN task = 'insights' AND NOT (coalesce(json_type(body, '$.sentiment') = 'OBJECT', false)
+                AND coalesce(json_type(body, '$.sentiment.sentiment_score') IN {_NUMBER}, false)
+                AND coalesce(json_type(body, '$.sentiment.sentiment_label') = 'VARCHAR', false))
+           THEN 'missing_field'
+         WHEN task IN ('brands', 'insights') AND NOT coalesce(list_bool_and(list_transform(brand_items,
+                lambda x: coalesce(json_type(x, '$.brand_name') = 'VARCHAR', false))), true)
+           THEN 'missing_field'
+    END AS reason
+  FROM items
+)"""
+
+REPLY_QUALITY_DAILY = _REPLY_REASONS + """
+SELECT CAST(requested_at AS DATE) AS request_date, task, count(*) AS replies,
+       count(*) FILTER (WHERE reason IS NULL) AS usable,
+       count(*) FILTER (WHERE reason = 'call_error') AS call_errors,
+       count(*) FILTER (WHERE reason = 'empty') AS empty,
+       count(*) FILTER (WHERE reason = 'not_json') AS not_json,
+       count(*) FILTER (WHERE reason = 'wrong_shape') AS wrong_shape,
+       count(*) FILTER (WHERE reason = 'missing_field') AS missing_field,
+       count(*) FILTER (WHERE attempt = 2) AS retried,
+       (count(*) FILTER (WHERE reason IS NULL))::DOUBLE / count(*) AS usable_ratio
+FROM classified GROUP BY 1, 2"""
+
+QUERIES["reply_quality_daily"] = REPLY_QUALITY_DAILY
+
+
+def _json_strings(j: str, path: str) -> str:
+    return (f"CASE WHEN json_type({j}, '{path}') = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+            f"json_extract({j}, '{path}[*]'), lambda e: json_type(e) IN ('VARCHAR', 'NULL'))), true) "
+            f"THEN json_extract_string({j}, '{path}[*]') END")
+
+
+def _json_string(j: str, path: str) -> str:
+    return f"CASE WHEN json_type({j}, '{path}') = 'VARCHAR' THEN json_extract_string({j}, '{path}') END"
+
+
+def _json_double(j: str, path: str) -> str:
+    return f"CASE WHEN json_type({j}, '{path}') IN {_NUMBER} THEN json_extract({j}, '{path}')::DOUBLE END"
+
+
+_SENTIMENT_RECORD = f"""{{'sentiment_score': {_json_double('sj', '$.sentiment_score')},
+   'sentiment_label': {_json_string('sj', '$.sentiment_label')},
+   'confidence': {_json_double('sj', '$.confidence')},
+   'emotions': {_json_strings('sj', '$.emotions')},
+   'key_phrases': {_json_strings('sj', '$.key_phrases')},
+   'reasoning': {_json_string('sj', '$.reasoning')}}}"""
+
+_BRAND_RECORD = f"""{{'brand_name': {_json_string('x', '$.brand_name')},
+   'context': {_json_string('x', '$.context')},
+   'sentiment_towards_brand': {_json_string('x', '$.sentiment_towards_brand')},
+   'comparison_with': CASE WHEN coalesce(json_type(x, '$.comparison_with'), 'NULL') = 'NULL'
+                           THEN []::VARCHAR[] ELSE {_json_strings('x', '$.comparison_with')} END,
+   'purchase_intent': {_json_string('x', '$.purchase_intent')}}}"""
+
+_PARSED = _REPLY_REASONS + f""",
+records AS (
+  SELECT *, CASE WHEN task = 'insights' THEN json_extract(body, '$.sentiment') ELSE body::JSON END AS sj
+  FROM classified WHERE reason IS NULL
+)
+SELECT c.reply_id, c.post_id, c.task, c.attempt, c.reason IS NULL AS usable, c.reason,
+       CASE WHEN c.reason IS NULL AND c.task IN ('sentiment', 'insights') THEN {_SENTIMENT_RECORD} END AS sentiment,
+       CASE WHEN c.reason IS NULL AND c.task IN ('brands', 'insights')
+            THEN list_transform(r.brand_items, lambda x: {_BRAND_RECORD}) END AS brands,
+       CASE WHEN c.reason IS NULL AND c.task = 'insights' THEN {_json_strings('r.body', '$.topics')} END AS topics,
+       CASE WHEN c.reason IS NULL AND c.task = 'insights' THEN {_json_string('r.body', '$.user_intent')} END AS user_intent,
+       CASE WHEN c.reason IS NULL AND c.task = 'insights' THEN {_json_string('r.body', '$.urgency')} END AS urgency,
+       CASE WHEN c.reason IS NULL AND c.task = 'insights' AND json_type(r.body, '$.requires_response') = 'BOOLEAN'
+            THEN json_extract(r.body, '$.requires_response')::BOOLEAN END AS requires_response,
+       CASE WHEN c.reason IS NULL AND c.task = 'insights' THEN {_json_string('r.body', '$.response_priority')} END
+         AS response_priority
+FROM classified c LEFT JOIN records r USING (reply_id)"""
+
+PARSE_REPLIES = _PARSED
+
+QUERIES["parse_replies"] = PARSE_REPLIES
+
+
+def _with(*parts: str) -> str:
+    """Join CTE chains that each start with WITH into one chain."""
+    bodies = [p.strip()[len("WITH "):] if p.strip().startswith("WITH ") else p.strip().lstrip(",")
+              for p in parts]
+    return "WITH " + ",\n".join(b.strip() for b in bodies)
+
+
+_PARSED_CTE = "WITH parsed AS (" + _PARSED.strip() + ")"
+
+_LATEST = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id, task ORDER BY attempt DESC, reply_id DESC) AS rn
+    FROM parsed) WHERE rn = 1
+)"""
+
+_RULE_SENTIMENT = f"""{{'sentiment_score': l.lex_score, 'sentiment_label': {_category('l.lex_score')},
+   'confidence': 0.5::DOUBLE, 'emotions': []::VARCHAR[], 'key_phrases': []::VARCHAR[],
+   'reasoning': 'Fallback rule-based analysis'}}"""
+
+MODEL_SENTIMENT = _with("WITH " + _CLEANED.strip() + _LEX_STAGED, _PARSED_CTE, _LATEST) + f"""
+SELECT l.post_id,
+       CASE WHEN coalesce(m.usable, false) THEN m.sentiment ELSE {_RULE_SENTIMENT} END AS sentiment,
+       CASE WHEN coalesce(m.usable, false) THEN 'model' ELSE 'rules' END AS source
+FROM lexs l LEFT JOIN (SELECT * FROM latest WHERE task = 'sentiment') m USING (post_id)"""
+
+MODEL_BRANDS = _with("WITH " + _CLEANED.strip() + _MENTIONS, _PARSED_CTE, _LATEST) + """
+SELECT r.post_id,
+       CASE WHEN coalesce(m.usable, false) THEN m.brands ELSE r.brands END AS brands,
+       CASE WHEN coalesce(m.usable, false) THEN 'model' ELSE 'rules' END AS source
+FROM mentions r LEFT JOIN (SELECT * FROM latest WHERE task = 'brands') m USING (post_id)"""
+
+_INSIGHTS = f""",
+insights AS (
+  SELECT l.post_id, l.post_text,
+         CASE WHEN u THEN m.sentiment ELSE {_RULE_SENTIMENT} END AS sentiment,
+         CASE WHEN u THEN coalesce(m.brands, []) ELSE r.brands END AS brands,
+         CASE WHEN u THEN coalesce(m.topics, []::VARCHAR[]) ELSE []::VARCHAR[] END AS topics,
+         CASE WHEN u THEN m.user_intent ELSE 'unknown' END AS user_intent,
+         CASE WHEN u THEN m.urgency ELSE 'low' END AS urgency,
+         CASE WHEN u THEN m.requires_response ELSE false END AS requires_response,
+         CASE WHEN u THEN m.response_priority ELSE 'low' END AS response_priority,
+         CASE WHEN u THEN 'model' ELSE 'rules' END AS source
+  FROM lexs l JOIN mentions r USING (post_id)
+  LEFT JOIN (SELECT *, coalesce(usable, false) AS u FROM latest WHERE task = 'insights') m USING (post_id)
+)"""
+
+_ANALYZED = _with("WITH " + _CLEANED.strip() + _LEX_STAGED + _MENTIONS, _PARSED_CTE, _LATEST, _INSIGHTS)
+
+MODEL_INSIGHTS = _ANALYZED + """
+SELECT post_id, sentiment, brands, topics, user_intent, urgency, requires_response,
+       response_priority, source
+FROM insights"""
+
+INSIGHT_METRICS = _ANALYZED + """
+SELECT count(*) AS total_analyzed,
+       count(*) FILTER (WHERE response_priority = 'high') AS high_priority,
+       count(*) FILTER (WHERE requires_response) AS requires_response,
+       {'positive': count(*) FILTER (WHERE sentiment.sentiment_label = 'positive'),
+        'negative': count(*) FILTER (WHERE sentiment.sentiment_label = 'negative'),
+        'neutral': count(*) FILTER (WHERE sentiment.sentiment_label = 'neutral')} AS sentiment_distribution
+FROM insights"""
+
+_DISTINCT_BRANDS = """,
+names AS (
+  SELECT DISTINCT b.brand_name FROM (SELECT unnest(brands) AS b FROM insights)
+  WHERE b.brand_name IS NOT NULL
+)"""
+
+DISTINCT_BRANDS = _ANALYZED + _DISTINCT_BRANDS + "\nSELECT brand_name FROM names"
+
+_TOPICS = """,
+topic_n AS (
+  SELECT t AS topic, count(*) AS n FROM (SELECT unnest(topics) AS t FROM insights)
+  WHERE t IS NOT NULL GROUP BY 1
+),
+top_topics AS (
+  SELECT * FROM (SELECT row_number() OVER (ORDER BY n DESC, topic ASC) AS topic_rank, topic, n
+                 FROM topic_n) WHERE topic_rank <= 10
+)"""
+
+TOPIC_COUNTS = _ANALYZED + _TOPICS + "\nSELECT topic, n FROM topic_n"
+
+COMMON_TOPICS = _ANALYZED + _TOPICS + "\nSELECT topic_rank, topic, n FROM top_topics"
+
+_REPORT_BRANDS = """,
+brand_text AS (
+  SELECT coalesce(string_agg(brand_name, ', ' ORDER BY brand_name), '') AS brands
+  FROM (SELECT brand_name FROM names ORDER BY brand_name LIMIT 10)
+)"""
+
+REPORT_BRANDS = _ANALYZED + _DISTINCT_BRANDS + _REPORT_BRANDS + "\nSELECT brands FROM brand_text"
+
+SUMMARY_STATS = _ANALYZED + _DISTINCT_BRANDS + _REPORT_BRANDS + _TOPICS + """
+SELECT (SELECT count(*) FROM insights) AS total_posts,
+       (SELECT count(*) FROM insights WHERE sentiment.sentiment_label = 'positive') AS positive,
+       (SELECT count(*) FROM insights WHERE sentiment.sentiment_label = 'negative') AS negative,
+       (SELECT count(*) FROM insights WHERE sentiment.sentiment_label = 'neutral') AS neutral,
+       (SELECT count(*) FROM insights WHERE response_priority = 'high') AS high_priority,
+       (SELECT brands FROM brand_text) AS brands,
+       (SELECT coalesce(string_agg(topic, ', ' ORDER BY topic_rank), '') FROM top_topics) AS topics"""
+
+_ACTION_ITEMS = """,
+items AS (
+  SELECT post_id, post_text AS text, response_priority AS priority, urgency,
+         sentiment.sentiment_label AS sentiment,
+         list_transform(list_filter(coalesce(brands, []), lambda b: b.brand_name IS NOT NULL),
+                        lambda b: b.brand_name) AS brands,
+         coalesce(sentiment.reasoning, '') AS reason
+  FROM insights WHERE coalesce(requires_response, false) OR response_priority = 'high'
+)"""
+
+ACTION_ITEMS = _ANALYZED + _ACTION_ITEMS + "\nSELECT * FROM items"
+
+PRIORITY_ALERTS = _ANALYZED + _ACTION_ITEMS + """
+SELECT (SELECT count(*) FROM items) AS action_count,
+       (SELECT list(post_id || ': ' || substring(coalesce(text, ''), 1, 100) || '...' ORDER BY post_id)
+        FROM (SELECT * FROM items ORDER BY post_id LIMIT 3)) AS previews
+WHERE (SELECT count(*) FROM items) > 0"""
+
+_RUN_DAY_KEYWORDS = KEYWORD_SENTIMENT.replace(
+    "  FROM staged\n)", "  FROM staged WHERE processing_date = DATE '2025-07-15'\n)")
+
+BASIC_METRICS = f"""
+SELECT count(*) AS total_analyzed,
+       {{'positive': count(*) FILTER (WHERE sentiment = 'positive'),
+        'negative': count(*) FILTER (WHERE sentiment = 'negative'),
+        'neutral': count(*) FILTER (WHERE sentiment = 'neutral')}} AS sentiment_distribution
+FROM ({_RUN_DAY_KEYWORDS})"""
+
+QUERIES.update({
+    "model_sentiment": MODEL_SENTIMENT,
+    "model_brands": MODEL_BRANDS,
+    "model_insights": MODEL_INSIGHTS,
+    "insight_metrics": INSIGHT_METRICS,
+    "distinct_brands": DISTINCT_BRANDS,
+    "topic_counts": TOPIC_COUNTS,
+    "common_topics": COMMON_TOPICS,
+    "report_brands": REPORT_BRANDS,
+    "summary_stats": SUMMARY_STATS,
+    "action_items": ACTION_ITEMS,
+    "priority_alerts": PRIORITY_ALERTS,
+    "basic_metrics": BASIC_METRICS,
+})

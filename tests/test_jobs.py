@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from mention_analytics.operators import marts, monitoring, staging
+from mention_analytics.operators import marts, monitoring
 from mention_analytics.plans import daily, queries as q
 from mention_analytics.schemas import SOCIAL_POSTS
 from mention_analytics.sources import sinks
