@@ -735,3 +735,67 @@ QUERIES.update({
     "priority_alerts": PRIORITY_ALERTS,
     "basic_metrics": BASIC_METRICS,
 })
+
+
+def _json_long(j: str, path: str) -> str:
+    return (f"CASE WHEN json_type({j}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({j}, '{path}') AS BIGINT) END")
+
+
+_TS = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)(Z|[+-]\d{2}:?\d{2})?$"
+
+_MESSAGES = f"""
+WITH usable AS (
+  SELECT *, payload::JSON AS j FROM post_messages
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY message_key, payload ORDER BY received_at, message_id) AS k
+    FROM usable) WHERE k = 1
+),
+stamped AS (
+  SELECT *, {_json_string('j', '$.timestamp')} AS ts_text FROM firsts
+),
+timed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(ts_text, '{_TS}') THEN
+      TRY_CAST(regexp_extract(ts_text, '{_TS}', 1) || ' ' || regexp_extract(ts_text, '{_TS}', 2) AS TIMESTAMP)
+      - to_minutes(CASE WHEN regexp_extract(ts_text, '{_TS}', 3) IN ('', 'Z') THEN 0
+                        ELSE (CASE WHEN left(regexp_extract(ts_text, '{_TS}', 3), 1) = '-' THEN -1 ELSE 1 END)
+                             * (CAST(substr(regexp_replace(regexp_extract(ts_text, '{_TS}', 3), '[^0-9]', '', 'g'), 1, 2) AS INT) * 60
+                                + CAST(substr(regexp_replace(regexp_extract(ts_text, '{_TS}', 3), '[^0-9]', '', 'g'), 3, 2) AS INT))
+                   END)
+    END AS post_time
+  FROM stamped
+)
+SELECT message_id, {_json_string('j', '$.id')} AS id, {_json_string('j', '$.text')} AS text,
+       {_json_string('j', '$.brand_mentioned')} AS brand_mentioned, post_time AS "timestamp",
+       {_json_string('j', '$.user_id')} AS user_id, {_json_long('j', '$.user_followers')} AS user_followers,
+       {_json_long('j', '$.retweets')} AS retweets, {_json_long('j', '$.likes')} AS likes,
+       {_json_long('j', '$.replies')} AS replies, {_json_string('j', '$.location')} AS location,
+       {_json_string('j', '$.platform')} AS platform, {_json_string('j', '$.language')} AS language,
+       CASE WHEN json_type(j, '$.verified_user') = 'BOOLEAN' THEN json_extract(j, '$.verified_user')::BOOLEAN END
+         AS verified_user,
+       {_json_double('j', '$.original_sentiment_score')} AS original_sentiment_score,
+       {_json_strings('j', '$.hashtags')} AS hashtags, {_json_string('j', '$.subreddit')} AS subreddit,
+       {_json_long('j', '$.upvotes')} AS upvotes, {_json_long('j', '$.downvotes')} AS downvotes,
+       {_json_long('j', '$.comments')} AS comments, received_at AS processing_timestamp,
+       CAST(received_at AS DATE) AS ingestion_date
+FROM timed"""
+
+INGEST_POST_MESSAGES = _MESSAGES
+
+LOAD_DAILY_BRAND_METRICS = _WITH_DAILY + "\nSELECT * FROM daily WHERE date_key = DATE '2025-07-15'"
+
+QUERIES.update({
+    "ingest_post_messages": INGEST_POST_MESSAGES,
+    "load_daily_brand_metrics": LOAD_DAILY_BRAND_METRICS,
+    # Re-layout and streaming jobs end with the same rows as their batch jobs.
+    "recluster_marts": STAGED_POSTS,
+    "stream_stage_posts": STAGED_POSTS,
+    "stream_ingest_messages": INGEST_POST_MESSAGES,
+    "stream_daily_brand_sentiment": DAILY_BRAND_SENTIMENT,
+    "stream_hourly_sentiment_trends": HOURLY_SENTIMENT_TRENDS,
+    "stream_execution_log": EXECUTION_LOG,
+})

@@ -49,8 +49,9 @@ def append(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
 
 
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a layered table with its declared schema (partition columns included)."""
-    return spark.read.schema(schema).parquet(path)
+    """Read a layered table with its declared schema, in declared column order
+    (partition columns included, wherever they are declared)."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_json_lines(df: DataFrame, root: str, kind: str, run_date: dt.date) -> str:
