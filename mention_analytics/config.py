@@ -62,14 +62,16 @@ def shared_root(spark: SparkSession) -> str:
     made and registered so later calls agree.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    root = root or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="mention-analytics-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
