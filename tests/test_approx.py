@@ -44,3 +44,13 @@ def test_weekly_reach_within_ten_percent(spark, sf001):
     for r in rows:
         assert r.mentions == r.n
         assert abs(r.approx_authors - r.exact) <= 0.1 * r.exact
+
+
+def test_reach_of_groups_without_authors_is_zero(spark):
+    from mention_analytics.operators.approx import approx_brand_reach
+    import datetime as dt
+    rows = [("p1", "A", None, dt.date(2025, 7, 1)), ("p2", "A", None, dt.date(2025, 7, 1)),
+            ("p3", "B", "u1", dt.date(2025, 7, 1)), ("p4", "B", "U1", dt.date(2025, 7, 1))]
+    df = spark.createDataFrame(rows, "post_id string, brand_mentioned string, user_id string, processing_date date")
+    got = {r.brand_name: (r.mentions, r.approx_authors) for r in approx_brand_reach(df).collect()}
+    assert got == {"A": (2, 0), "B": (2, 2)}

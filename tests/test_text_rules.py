@@ -115,3 +115,14 @@ def test_engagement_rules(spark):
                                "comments bigint, user_followers bigint")
     out = df.select(C.total_engagement().alias("t"), C.engagement_rate().alias("r")).collect()
     assert [(r.t, r.r) for r in out] == [(15, 0.0), (10, 0.0), (10, 0.0)]
+
+
+@pytest.mark.parametrize("limit", [mentions.INLINE_LIMIT, 0])
+def test_catalogue_edge_names(spark, limit):
+    # Catalogue rows made up for this test: an empty name, a name inside another, a repeated name.
+    brands = spark.createDataFrame([(1, "Nova"), (2, "Novaline"), (3, ""), (4, "Café Orla"), (5, "nova")],
+                                   "brand_id bigint, brand_name string")
+    texts = ["NOVALINE rocks", "café orla!", "nothing", "n"]
+    out = mentions.brand_mention_pairs(_posts(spark, texts), brands, inline_limit=limit)
+    got = sorted((r.post_id, r.brand_id, r.tag_agrees) for r in out.collect())
+    assert got == [("p0", 1, False), ("p0", 2, False), ("p0", 5, False), ("p1", 4, False)]
