@@ -7,12 +7,18 @@ hot group is spread over many tasks (slices), sorts each slice locally and
 numbers its rows in that order.  A small aggregate per (slice, group) gives
 each slice's first local number and row count; the counts of a group's
 earlier slices are its offset.  Rows are shuffled once.
+
+Spark samples range bounds per shuffle, so the numbered slices are
+materialised with a reliable ``checkpoint()`` before they are read twice:
+both reads see the same slices, also when an executor is lost.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..config import shared_root
+
 
 def position_within(df: DataFrame, group: list[str], order: list[Column], name: str,
                     slices: int | None = None) -> DataFrame:
@@ -22,10 +28,12 @@ def position_within(df: DataFrame, group: list[str], order: list[Column], name:
     makes the numbering deterministic, also when a task is retried.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
     sliced = (df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
-              .withColumns({"_slice": F.spark_partition_id(), "_idx": F.monotonically_increasing_id()}))
+              .withColumns({"_slice": F.spark_partition_id(), "_idx": F.monotonically_increasing_id()})
+              .checkpoint())
     stats = sliced.groupBy("_slice", *group).agg(F.min("_idx").alias("_first"),
                                                  F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
