@@ -41,6 +41,29 @@ def empty_partition(spark: SparkSession, schema: StructType, path: str, column:
      .write.mode("overwrite").parquet(partition_path(path, column, value)))
 
 
+def with_defaults(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
+    """Shape ``df`` to a table schema: listed columns cast to their types, unlisted
+    columns filled with their default (a value or Column) or NULL, in schema order."""
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            value = F.col(field.name)
+        elif field.name in defaults:
+            d = defaults[field.name]
+            value = d if hasattr(d, "alias") else F.lit(d)
+        else:
+            value = F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def append_table(df: DataFrame, schema: StructType, path: str, defaults: dict | None = None,
+                 partition_by: list[str] | None = None) -> None:
+    """Insert rows given for some columns; the rest take their defaults or NULL."""
+    append(with_defaults(df, schema, defaults), path, partition_by)
+
+
 def append(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if columns:

@@ -105,3 +105,16 @@ def test_daily_model_run_outputs(spark, sf001, scratch):
     assert report.metrics.total_analyzed == staged_day
     assert os.path.isdir(f"{scratch}/narrative/run_date=2025-07-15")
     assert os.path.isdir(f"{scratch}/action_items/run_date=2025-07-15")
+
+
+def test_append_with_defaults(spark, scratch):
+    from mention_analytics.schemas import STAGING_POSTS
+    rows = spark.createDataFrame([("p1", "text", "NOVA", dt.datetime(2025, 7, 1), "x", DAY)],
+                                 "post_id string, post_text string, brand_mentioned string, "
+                                 "post_timestamp timestamp_ntz, platform string, processing_date date")
+    defaults = {"is_verified_user": False, "total_engagement": 0, "engagement_rate": 0.0,
+                "data_quality_score": 1.0}
+    sinks.append_table(rows, STAGING_POSTS, f"{scratch}/t", defaults, ["processing_date"])
+    r = sinks.read(spark, f"{scratch}/t", STAGING_POSTS).first()
+    assert (r.is_verified_user, r.total_engagement, r.engagement_rate, r.data_quality_score) == (False, 0, 0.0, 1.0)
+    assert r.user_id is None and r.sentiment_category is None and r.processing_date == DAY
