@@ -80,43 +80,41 @@ def first_copy_order() -> list[Column]:
             F.col("is_verified_user").asc(), F.col("engagement_rate").asc()]
 
 
-def violations(is_copy: Column) -> list[tuple[str, Column]]:
-    """(reason, failed?) for every contract rule, in a fixed order."""
-    return [
-        ("duplicate_id", is_copy),
-        ("null_timestamp", F.col("post_timestamp").isNull()),
-        ("null_platform", F.col("platform").isNull()),
-        ("null_processing_date", F.col("processing_date").isNull()),
-    ] + [(reason, F.coalesce(F.length(F.col(col)) > limit, F.lit(False)))
-         for reason, col, limit in LENGTH_LIMITS]
-
-
-def violation_reasons(is_copy: Column) -> Column:
-    """Every failed contract rule, in order; empty when the row passes."""
-    return F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for reason, failed in violations(is_copy)]))
+def check_table_rules(df: DataFrame, key: str, first_copy: list[Column],
+                      not_null: list[tuple[str, str]], max_lengths: list[tuple[str, str, int]],
+                      duplicate_reason: str = "duplicate_id") -> DataFrame:
+    """Add ``reasons`` (every failed rule, in rule order) and ``accepted`` to ``df``.
+
+    Rules: the key is unique (every copy after the first by ``first_copy``
+    fails ``duplicate_reason``), columns in ``not_null`` are set, and
+    ``max_lengths`` columns fit in their declared length (code points).  The
+    key check is one window over the key, a balanced shuffle for near-unique
+    keys; ``accepted`` is a plain predicate, so accepted rows never build the
+    reason list.
+    """
+    w = Window.partitionBy(key).orderBy(*first_copy)
+    ranked = df.withColumn("_copy", F.row_number().over(w))
+    rules = ([(duplicate_reason, F.col("_copy") > 1)]
+             + [(reason, F.col(col).isNull()) for col, reason in not_null]
+             + [(reason, F.coalesce(F.length(F.col(col)) > limit, F.lit(False)))
+                for reason, col, limit in max_lengths])
+    any_failed = rules[0][1]
+    for _, failed in rules[1:]:
+        any_failed = any_failed | failed
+    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for reason, failed in rules]))
+    return ranked.withColumns({"reasons": reasons, "accepted": ~any_failed}).drop("_copy")
 
 
-def passes(is_copy: Column) -> Column:
-    """True when no rule fails; a plain predicate, so accepted rows never build the reason list."""
-    failed = [f for _, f in violations(is_copy)]
-    any_failed = failed[0]
-    for f in failed[1:]:
-        any_failed = any_failed | f
-    return ~any_failed
+# NOT NULL columns of the staging table beyond the key, with their reasons.
+STAGING_NOT_NULL = [("post_timestamp", "null_timestamp"), ("platform", "null_platform"),
+                    ("processing_date", "null_processing_date")]
 
 
 def validate_posts(raw: DataFrame) -> DataFrame:
-    """Cleaned rows with ``reasons`` (array<string>) listing contract failures.
-
-    The duplicate check is one window over ``post_id``; ids are near unique,
-    so the shuffle is balanced even when a few ids are replayed many times.
-    """
-    cleaned = clean_posts(raw)
-    w = Window.partitionBy("post_id").orderBy(*first_copy_order())
-    ranked = cleaned.withColumn("_copy", F.row_number().over(w))
-    is_copy = F.col("_copy") > 1
-    return ranked.withColumns({"reasons": violation_reasons(is_copy), "accepted": passes(is_copy)}
-                              ).drop("_copy")
+    """Cleaned rows with ``reasons`` (array<string>) listing contract failures
+    and ``accepted`` (no failure)."""
+    return check_table_rules(clean_posts(raw), "post_id", first_copy_order(), STAGING_NOT_NULL,
+                             LENGTH_LIMITS)
 
 
 def stage_posts(raw: DataFrame) -> DataFrame:

@@ -73,3 +73,14 @@ def test_location_split(spark):
     assert got == {"1": ("Austin", "TX", "US"), "2": ("Paris", None, "FR"), "3": ("Tokyo", None, None),
                    "4": ("", None, None), "5": (None, None, None), "6": (None, None, None),
                    "7": ("x", "", "y")}
+
+
+def test_table_rules_on_another_table(spark):
+    # Dimension rows made up for this test: a repeated key, a missing name and an over-long name.
+    rows = [(1, "Nova", 1), (1, "Nova again", 2), (2, None, 3), (3, "x" * 101, 4), (4, "Umbra", 5)]
+    df = spark.createDataFrame(rows, "brand_id bigint, brand_name string, arrival int")
+    out = staging.check_table_rules(df, "brand_id", [F.col("arrival").asc()], [("brand_name", "null_name")],
+                                    [("long_name", "brand_name", 100)])
+    got = {r.arrival: (r.accepted, r.reasons) for r in out.collect()}
+    assert got == {1: (True, []), 2: (False, ["duplicate_id"]), 3: (False, ["null_name"]),
+                   4: (False, ["long_name"]), 5: (True, [])}
