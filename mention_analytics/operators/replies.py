@@ -123,24 +123,38 @@ def latest_replies(parsed: DataFrame, task: str, columns: list[str]) -> DataFram
     return picked.select("post_id", "_r.*")
 
 
+def _with_latest(staged: DataFrame, parsed: DataFrame, task: str, columns: list[str],
+                 keep: tuple[str, ...]) -> DataFrame:
+    """Staged posts (post_id, post_text, ``keep``) with their latest reply of ``task``.
+
+    The join happens before any rule record is built, so the shuffle moves
+    each post's text once rather than once per matched brand.
+    """
+    model = latest_replies(parsed, task, columns)
+    model = model.select("post_id", F.coalesce(F.col("usable"), F.lit(False)).alias("_use"),
+                         *[F.col(c).alias("_m_" + c) for c in columns])
+    posts = staged.select("post_id", "post_text", *keep)
+    return posts.join(model, "post_id", "left").withColumn("_use", F.coalesce(F.col("_use"), F.lit(False)))
+
+
+def _source() -> Column:
+    return F.when(F.col("_use"), F.lit("model")).otherwise(F.lit("rules")).alias("source")
+
+
 def model_sentiment(staged: DataFrame, parsed: DataFrame) -> DataFrame:
-    rules = lexicon_struct(staged)
-    model = latest_replies(parsed, "sentiment", ["sentiment"]).withColumnRenamed("sentiment", "_m")
-    out = rules.join(model, "post_id", "left")
-    use = F.coalesce(F.col("usable"), F.lit(False))
-    return out.select("post_id",
-                      F.when(use, F.col("_m")).otherwise(F.col("sentiment")).alias("sentiment"),
-                      F.when(use, F.lit("model")).otherwise(F.lit("rules")).alias("source"))
+    joined = _with_latest(staged, parsed, "sentiment", ["sentiment"], ())
+    scored = lexicon_struct(joined, keep=("_use", "_m_sentiment"))
+    return scored.select("post_id",
+                         F.when(F.col("_use"), F.col("_m_sentiment")).otherwise(F.col("sentiment"))
+                         .alias("sentiment"), _source())
 
 
 def model_brands(staged: DataFrame, parsed: DataFrame, brands: DataFrame) -> DataFrame:
-    rules = brand_mentions(staged, brands)
-    model = latest_replies(parsed, "brands", ["brands"]).withColumnRenamed("brands", "_m")
-    out = rules.join(model, "post_id", "left")
-    use = F.coalesce(F.col("usable"), F.lit(False))
-    return out.select("post_id",
-                      F.when(use, F.col("_m")).otherwise(F.col("brands")).alias("brands"),
-                      F.when(use, F.lit("model")).otherwise(F.lit("rules")).alias("source"))
+    joined = _with_latest(staged, parsed, "brands", ["brands"], ())
+    rules = brand_mentions(joined, brands, keep=("_use", "_m_brands"))
+    return rules.select("post_id",
+                        F.when(F.col("_use"), F.col("_m_brands")).otherwise(F.col("brands")).alias("brands"),
+                        _source())
 
 
 INSIGHT_COLUMNS = ["sentiment", "brands", "topics", "user_intent", "urgency", "requires_response",
@@ -154,17 +168,15 @@ def model_insights(staged: DataFrame, parsed: DataFrame, brands: DataFrame,
     ``keep`` columns of the staged rows ride along, so callers need no
     join back to the posts.
     """
-    rules = rule_insights(staged, brands, keep)
-    model = latest_replies(parsed, "insights", INSIGHT_COLUMNS)
-    model = model.select("post_id", "usable", *[F.col(c).alias("_m_" + c) for c in INSIGHT_COLUMNS])
-    out = rules.join(model, "post_id", "left")
-    use = F.coalesce(F.col("usable"), F.lit(False))
+    joined = _with_latest(staged, parsed, "insights", INSIGHT_COLUMNS, keep)
+    carried = ("_use", *["_m_" + c for c in INSIGHT_COLUMNS], *keep)
+    out = rule_insights(joined, brands, carried)
+    use = F.col("_use")
     chosen = {c: F.when(use, F.col("_m_" + c)).otherwise(F.col(c)) for c in INSIGHT_COLUMNS}
     chosen["brands"] = F.when(use, F.coalesce(F.col("_m_brands"), F.array().cast(BRAND_MENTIONS))
                               ).otherwise(F.col("brands"))
     chosen["topics"] = F.when(use, F.coalesce(F.col("_m_topics"), empty_strings())).otherwise(F.col("topics"))
-    return out.select("post_id", *[chosen[c].alias(c) for c in INSIGHT_COLUMNS],
-                      F.when(use, F.lit("model")).otherwise(F.lit("rules")).alias("source"), *keep)
+    return out.select("post_id", *[chosen[c].alias(c) for c in INSIGHT_COLUMNS], _source(), *keep)
 
 
 def reply_quality_daily(parsed: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ def lexicon_sentiment(staged: DataFrame) -> DataFrame:
     return scored.select("post_id", rec.alias("s")).select("post_id", "s.*")
 
 
-def lexicon_struct(staged: DataFrame) -> DataFrame:
-    """post_id and the rule-based sentiment record as one struct column."""
-    scored = with_lexicon(staged.select("post_id", "post_text"), "post_text")
-    return scored.select("post_id", lexicon_record(F.col("lex_score"), F.col("lex_label"))
+def lexicon_struct(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """post_id, the ``keep`` columns and the rule-based sentiment record as one struct column."""
+    scored = with_lexicon(staged.select("post_id", "post_text", *keep), "post_text")
+    return scored.select("post_id", *keep, lexicon_record(F.col("lex_score"), F.col("lex_label"))
                          .cast(SENTIMENT).alias("sentiment"))
 
 
