@@ -23,3 +23,14 @@ def test_dimension_join_is_broadcast(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(q.hourly_sentiment_trends(spark, sf001))
     assert "hashtags" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_ranked_slices_are_read_from_a_checkpoint(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from mention_analytics.operators.positions import position_within
+    staged = q.stage_posts(spark, sf001)
+    ranked = position_within(staged, ["brand_mentioned"],
+                             [F.col("total_engagement").desc(), F.col("post_id").asc()], "pos")
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" in plan
