@@ -6,9 +6,10 @@ Each takes ``(spark, base_dir)`` and reads its whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mention_analytics.llm import (bpe, decontaminate, exact_dedup, language_id, secrets, sharding, simhash,
-                                   toxicity)
+from mention_analytics.llm import (bpe, decontaminate, exact_dedup, language_id, repeats, secrets, sharding,
+                                   simhash, toxicity)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -54,3 +55,15 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, predicted from its text."""
     return language_id.identify_languages(_table(spark, base_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the bytes of 200-byte strings that also start elsewhere."""
+    found = repeats.remove_repeats(_table(spark, base_dir, "documents"), repeats.Bytes, 200, later_only=False)
+    return found.withColumnRenamed("n_units", "n_bytes")
+
+
+def repeated_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the words of 20-word passages that an earlier place already has."""
+    found = repeats.remove_repeats(_table(spark, base_dir, "documents"), repeats.Words, 20, later_only=True)
+    return found.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
