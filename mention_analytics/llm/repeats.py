@@ -65,17 +65,19 @@ class Words:
 
 
 def _anchors(docs: DataFrame, unit: type, length: int) -> DataFrame:
-    """``key, anchor`` for every anchor of every document."""
+    """``key, anchor, n``: how often each anchor occurs in each document."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         units = unit()
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch[at:at + 512]
-                found = [anchor_runs(units.codes(units.split(t)), length, unit.gram)[2] for t in part["text"]]
-                yield pd.DataFrame({"key": np.repeat(part["key"].to_numpy(), [len(x) for x in found]),
-                                    "anchor": np.concatenate(found).view(np.int64)})
+                found = [np.unique(anchor_runs(units.codes(units.split(t)), length, unit.gram)[2], return_counts=True)
+                         for t in part["text"]]
+                anchors, counts = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"key": np.repeat(part["key"].to_numpy(), [len(x) for x, _ in found]),
+                                    "anchor": anchors.view(np.int64), "n": counts})
 
-    return docs.select("key", "text").mapInPandas(find, "key long, anchor long")
+    return docs.select("key", "text").mapInPandas(find, "key long, anchor long, n long")
 
 
 def _surroundings(shared: DataFrame, unit: type, length: int) -> DataFrame:
@@ -102,42 +104,48 @@ def _surroundings(shared: DataFrame, unit: type, length: int) -> DataFrame:
     return shared.mapInPandas(cut, "anchor long, doc_id long, key long, start long, part binary")
 
 
-def _repeated(rows: pd.DataFrame, unit: type, length: int, later_only: bool) -> pd.DataFrame:
-    """Spans of repeated windows among rows that hold all windows of their anchors."""
+def _window_rows(parts: pd.Series, unit: type, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every window in the parts, its part and its place there."""
+    sizes, joined = parts.str.len().to_numpy(np.int64), b"".join(parts)
+    counts = sizes - length + 1 if unit is Bytes else sizes // 8
+    part = np.repeat(np.arange(len(parts)), counts)
+    place = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts, counts)
     if unit is Bytes:
-        sizes = rows["part"].str.len().to_numpy()
-        hashes = window_hashes(BYTE_CODES[np.frombuffer(b"".join(rows["part"]), np.uint8)], length)
-        counts = sizes - length + 1
-        begins = np.cumsum(sizes) - sizes
-        inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        hashes = hashes[np.repeat(begins, counts) + inside]
-    else:
-        hashes = np.frombuffer(b"".join(rows["part"]), np.uint64)
-        counts = rows["part"].str.len().to_numpy() // 8
-        inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    row = np.repeat(np.arange(len(rows)), counts)
-    start = rows["start"].to_numpy()[row] + inside
-    if later_only:
-        ids = rows["doc_id"].fillna(np.iinfo(np.int64).max).astype(np.int64).to_numpy()[row]
-        order = np.lexsort((start, rows["key"].to_numpy()[row], ids, hashes))
-    else:
-        order = np.argsort(hashes, kind="stable")
+        hashes = window_hashes(BYTE_CODES[np.frombuffer(joined, np.uint8)], length)
+        return hashes[(np.cumsum(sizes) - sizes)[part] + place], part, place
+    return np.frombuffer(joined, np.uint64), part, place
+
+
+def _repeated(rows: pd.DataFrame, unit: type, length: int, later_only: bool) -> pd.DataFrame:
+    """Spans of repeated windows among rows that hold all windows of their anchors.
+
+    Equal parts are told apart by their first row only, so many copies cost one comparison.
+    """
+    rows = rows.assign(doc_id=rows["doc_id"].fillna(np.iinfo(np.int64).max).astype(np.int64))
+    rows = rows.sort_values(["doc_id", "key", "start"], ignore_index=True)
+    whole = rows.duplicated("part", keep="first" if later_only else False)
+    copies, kinds = rows[whole], rows[~rows.duplicated("part")].reset_index(drop=True)
+    sizes = copies["part"].str.len().astype(np.int64)
+    spans = copies[["key", "start"]].assign(end=copies["start"] + (sizes if unit is Bytes else sizes // 8 + length - 1))
+    hashes, part, place = _window_rows(kinds["part"], unit, length)
+    order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     hit = np.zeros(len(hashes), bool)
     hit[order[1:][same]] = True
     if not later_only:
         hit[order[:-1][same]] = True
     at = np.flatnonzero(hit)
-    opens = np.r_[True, (np.diff(at) != 1) | (np.diff(row[at]) != 0)][:len(at)]
+    opens = np.r_[True, (np.diff(at) != 1) | (np.diff(part[at]) != 0)][:len(at)]
     closes = np.r_[opens[1:], True][:len(at)]
-    return pd.DataFrame({"key": rows["key"].to_numpy()[row[at[opens]]], "start": start[at[opens]],
-                         "end": start[at[closes]] + length})
+    start = kinds["start"].to_numpy()[part] + place
+    return pd.concat([spans, pd.DataFrame({"key": kinds["key"].to_numpy()[part[at[opens]]], "start": start[at[opens]],
+                                           "end": start[at[closes]] + length})])
 
 
 def repeated_spans(docs: DataFrame, packed: DataFrame, unit: type, length: int, later_only: bool) -> DataFrame:
     """Spans of tokens covered by repeated windows, gathered by document: ``key, spans``."""
     anchors = _anchors(docs, unit, length)
-    often = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    often = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
     shared = anchors.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
     near = _surroundings(packed.join(shared, "key"), unit, length)
 
