@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -58,8 +57,9 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep checkpoints, stream state and intermediate tables under it.
-    When the session names none (a test or a laptop), a private folder is
-    made and registered so later calls agree.
+    When a local session names none (a test or a laptop), a private folder is
+    made and registered so later calls agree.  On a cluster that would be one
+    machine's disk, so the setting is required there.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -70,6 +70,8 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     root = root or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="mention-analytics-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -79,6 +81,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one job run."""
     path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    file_system(spark, path).mkdirs(spark._jvm.org.apache.hadoop.fs.Path(path))
     return path
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, as Spark's readers and writers see it."""
+    return spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+END_MARK = "\u241fend of value\u241f"
 INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
@@ -18,17 +19,21 @@ def parse(text: Column) -> Column:
     """Variant of the JSON text, NULL when the text does not start with a JSON value.
 
     The parser stops after the first value; ``complete`` tells whether
-    anything but blanks follows an object or a list.
+    anything but blanks follows it.
     """
     return F.try_parse_json(text)
 
 
-def complete(text: Column, top_kind: Column) -> Column:
-    """False when non-blank text follows a parsed top-level object or list."""
-    tail = F.substring(F.regexp_replace(text, r"\s+$", ""), -1, 1)
-    return (F.when(top_kind.startswith("OBJECT"), tail == "}")
-            .when(top_kind.startswith("ARRAY"), tail == "]")
-            .otherwise(F.lit(True)))
+def complete(text: Column) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    The text is parsed again as the first of two list elements; anything after
+    its value breaks the list or leaves another element than the mark behind.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))),
+                             "$", "array<variant>")
+    last = F.try_variant_get(F.get(pair, F.lit(1)), "$", "string")
+    return F.coalesce((F.size(pair) == 2) & (last == END_MARK), F.lit(False))
 
 
 def kind(v: Column, path: str | None = None) -> Column:

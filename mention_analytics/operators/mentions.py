@@ -9,9 +9,9 @@ Two physical paths give the same result:
 * a catalogue of at most ``INLINE_LIMIT`` brands (checked, not assumed) is
   inlined as an array literal and filtered per post: no join, no shuffle,
   catalogue order for free;
-* a larger catalogue is matched with an equi-join on the first ``k``
-  characters of each name against the distinct ``k``-grams of each text,
-  then verified with ``contains``; pairs are regrouped per post.
+* a larger catalogue is matched with an equi-join on the first characters of
+  each name against the distinct runs of characters of each text, then
+  verified with ``contains``; pairs are regrouped per post.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from .joins import bounded_rows
 
 INLINE_LIMIT = 2000
 GRAM = 4
+TEXT_KEY = "xxhash64(post_text)"
 
 
 def catalog(brands: DataFrame) -> DataFrame:
@@ -32,16 +33,15 @@ def catalog(brands: DataFrame) -> DataFrame:
             .where(F.length("brand_lower") > 0))
 
 
-def _inline_matches(text: Column, rows) -> Column:
-    """Matched catalogue entries in catalogue order.
+def _inline_matches(lowered: Column, rows) -> Column:
+    """Matched catalogue entries in catalogue order, from the lower-cased text.
 
     Each brand is a plain ``contains`` test producing its entry or NULL, and
     ``array_compact`` drops the misses.
     """
     empty = F.array().cast("array<struct<brand_id:bigint,brand_name:string,brand_lower:string>>")
     if not rows:
-        return F.when(text.isNotNull(), empty)
-    lowered = F.lower(text)
+        return F.when(lowered.isNotNull(), empty)
     hits = [F.when(F.contains(lowered, F.lit(r.brand_lower)),
                    F.struct(F.lit(r.brand_id).cast("bigint").alias("brand_id"),
                             F.lit(r.brand_name).alias("brand_name"),
@@ -54,23 +54,26 @@ def _inline_rows(brands: DataFrame, limit: int):
 
 
 def _pairs_by_join(posts: DataFrame, cat: DataFrame) -> DataFrame:
-    """(post_id, brand_id, brand_name) for every match, via a k-gram equi-join."""
-    shortest = cat.agg(F.min(F.length("brand_lower"))).first()[0]
-    if shortest is None:
-        return posts.select("post_id").limit(0).select(
-            "post_id", F.lit(None).cast("bigint").alias("brand_id"),
-            F.lit(None).cast("string").alias("brand_name"))
-    k = max(1, min(GRAM, int(shortest)))
-    lowered = posts.select("post_id", F.lower("post_text").alias("_lower"))
-    n = F.length("_lower") - k + 1
-    starts = F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    grams = lowered.select("post_id", F.explode(F.array_distinct(
-        F.transform(starts, lambda i: F.substring("_lower", i, k)))).alias("_gram"))
-    keyed = cat.withColumn("_gram", F.substring("brand_lower", 1, k))
-    candidates = grams.join(keyed, "_gram").select("post_id", "brand_id", "brand_name",
-                                                  "brand_lower").distinct()
-    verified = candidates.join(lowered, "post_id").where(F.contains("_lower", "brand_lower"))
-    return verified.select("post_id", "brand_id", "brand_name")
+    """(post_id, text_key, brand_id, brand_name) for every match, via a k-gram equi-join.
+
+    Each name is looked up by its own first letters, up to ``GRAM``, so short names do not
+    widen the search for others.  Repeated ids are told apart by a hash of their text.
+    """
+    size = F.least(F.length("brand_lower"), F.lit(GRAM))
+    keyed = cat.withColumn("_gram", F.substring("brand_lower", F.lit(1), size))
+    sizes = sorted(r[0] for r in cat.select(size).distinct().collect())
+    lowered = posts.select("post_id", F.expr(TEXT_KEY).alias("text_key"), F.lower("post_text").alias("_lower")).distinct()
+
+    def grams(k: int) -> Column:
+        n = F.length("_lower") - k + 1
+        starts = F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+        return F.array_distinct(F.transform(starts, lambda i: F.substring("_lower", i, F.lit(k))))
+
+    every = F.concat(*map(grams, sizes)) if sizes else F.array().cast("array<string>")
+    found = lowered.select("post_id", "text_key", F.explode(every).alias("_gram"))
+    candidates = found.join(keyed, "_gram").select("post_id", "text_key", "brand_id", "brand_name", "brand_lower")
+    verified = candidates.join(lowered, ["post_id", "text_key"]).where(F.contains("_lower", "brand_lower"))
+    return verified.select("post_id", "text_key", "brand_id", "brand_name")
 
 
 def brand_mentions(staged: DataFrame, brands: DataFrame, inline_limit: int = INLINE_LIMIT,
@@ -80,7 +83,7 @@ def brand_mentions(staged: DataFrame, brands: DataFrame, inline_limit: int = INL
     rows = _inline_rows(brands, inline_limit)
     text = F.col("post_text")
     if rows is not None:
-        lowered = F.lower(text)
+        lowered = F.col("_lower")
         empty = F.array().cast("array<string>")
         unknown = F.lit("unknown")
         hits = [F.when(F.contains(lowered, F.lit(r.brand_lower)), F.struct(
@@ -90,11 +93,13 @@ def brand_mentions(staged: DataFrame, brands: DataFrame, inline_limit: int = INL
                 for r in rows]
         found = (F.array_compact(F.array(*hits)) if hits
                  else F.when(text.isNotNull(), F.array().cast(BRAND_MENTIONS)))
-        return staged.select("post_id", *keep, found.cast(BRAND_MENTIONS).alias("brands"))
+        return staged.withColumn("_lower", F.lower(text)).select(
+            "post_id", *keep, found.cast(BRAND_MENTIONS).alias("brands"))
     pairs = _pairs_by_join(staged.select("post_id", "post_text"), catalog(brands))
-    grouped = pairs.groupBy("post_id").agg(
+    grouped = pairs.groupBy("post_id", "text_key").agg(
         F.sort_array(F.collect_list(F.struct("brand_id", "brand_name"))).alias("_found"))
-    out = staged.select("post_id", "post_text", *keep).join(grouped, "post_id", "left")
+    out = staged.select("post_id", "post_text", F.expr(TEXT_KEY).alias("text_key"), *keep).join(
+        grouped, ["post_id", "text_key"], "left")
     found = F.coalesce(F.col("_found"), F.array().cast("array<struct<brand_id:bigint,brand_name:string>>"))
     return out.select("post_id", *keep, F.transform(
         found, lambda b: mention_record(b["brand_name"], text)).alias("brands"))
@@ -106,12 +111,12 @@ def brand_mention_pairs(staged: DataFrame, brands: DataFrame, inline_limit: int
     rows = _inline_rows(brands, inline_limit)
     cols = ("brand_mentioned", "processing_date", *keep)
     if rows is not None:
-        pairs = staged.select("post_id", *cols,
-                              F.explode(_inline_matches(F.col("post_text"), rows)).alias("_b"))
+        pairs = staged.withColumn("_lower", F.lower("post_text")).select(
+            "post_id", *cols, F.explode(_inline_matches(F.col("_lower"), rows)).alias("_b"))
         pairs = pairs.select("post_id", F.col("_b.brand_id").alias("brand_id"),
                              F.col("_b.brand_name").alias("brand_name"), *cols)
     else:
         found = _pairs_by_join(staged.select("post_id", "post_text"), catalog(brands))
-        pairs = found.join(staged.select("post_id", *cols), "post_id")
+        pairs = found.join(staged.select("post_id", F.expr(TEXT_KEY).alias("text_key"), *cols), ["post_id", "text_key"])
         pairs = pairs.select("post_id", "brand_id", "brand_name", *cols)
     return pairs.withColumn("tag_agrees", F.col("brand_mentioned") == F.upper(F.col("brand_name")))

@@ -13,29 +13,48 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-# Prompts of the three per-post tasks and of the summary report.
-SENTIMENT_PROMPT = ("You are an expert sentiment analyst for social media posts. Analyze the "
-                    "sentiment with nuance, considering context, sarcasm, and emotional tone. "
-                    "Answer with JSON fields sentiment_score, sentiment_label, confidence, emotions, "
-                    "key_phrases, reasoning.\n\nAnalyze the sentiment of this social media post:\n\n%s")
-BRANDS_PROMPT = ("You are an expert at identifying brand mentions in social media posts. Extract all "
-                 "brand names mentioned, the context, and sentiment towards each brand. Answer with a "
-                 "JSON list of objects with brand_name, context, sentiment_towards_brand, "
-                 "comparison_with, purchase_intent.\nKnown brands to look for: %s\n\n%s")
-INSIGHTS_PROMPT = ("You are an expert social media analyst. Provide comprehensive insights about this "
-                   "post including: detailed sentiment analysis, brand mentions with context, main "
-                   "topics and themes, user intent and urgency, whether a brand response is needed. "
-                   "Answer with JSON fields sentiment, brands, topics, user_intent, urgency, "
-                   "requires_response, response_priority.\nKnown brands: %s\n\n%s")
-SUMMARY_PROMPT = ("You are an expert social media analyst creating executive reports. Create a concise, "
-                  "actionable summary report based on the analyzed social media data. Focus on key "
-                  "insights, trends, and recommendations.\n"
-                  "Generate a comprehensive summary report based on this data:\n"
-                  "Total Posts Analyzed: %d\nSentiment Breakdown:\n- Positive: %d\n- Negative: %d\n"
-                  "- Neutral: %d\nHigh Priority Posts: %d\nBrands Mentioned: %s\nCommon Topics: %s\n"
-                  "Provide:\n1. Overall sentiment trend\n2. Key insights\n"
-                  "3. Urgent issues requiring attention\n4. Recommendations for brand response")
-NO_MODEL_REPORT = "Language model not available for report generation"
+from ..sources import sinks
+
+# What each task asks for; the field names are those that reply parsing reads.
+SENTIMENT_PROMPT = """How does the author of the post below feel?  Take irony into account.
+Reply with one JSON object:
+  sentiment_score   number from -1 (hostile) to 1 (delighted)
+  sentiment_label   positive, neutral or negative
+  confidence        number from 0 to 1
+  emotions          list of words
+  key_phrases       list of quotes from the post
+  reasoning         one sentence
+
+Post:
+%s"""
+BRANDS_PROMPT = """Which companies or products does the post below name?  Our catalogue has: %s.
+Reply with a JSON list, empty if there are none, of objects:
+  brand_name               as the catalogue spells it
+  context                  the words around the name
+  sentiment_towards_brand  positive, neutral or negative
+  comparison_with          list of rival names it is held against
+  purchase_intent          high, medium, low or none
+
+Post:
+%s"""
+INSIGHTS_PROMPT = """A support team must decide what to do about the post below.  Catalogue of brands: %s.
+Reply with one JSON object:
+  sentiment          object: sentiment_score, sentiment_label, confidence, emotions, key_phrases, reasoning
+  brands             list of objects: brand_name, context, sentiment_towards_brand, comparison_with, purchase_intent
+  topics             list of short names
+  user_intent        what the author wants, in a few words
+  urgency            low, medium or high
+  requires_response  true if the author waits for an answer
+  response_priority  low, medium or high
+
+Post:
+%s"""
+SUMMARY_PROMPT = """Write one page for the brand managers about %d posts of the day.
+Tone: %d favourable, %d critical, %d neither.  Marked as pressing: %d.
+Brands named: %s
+Subjects: %s
+Say where opinion is heading and why, which cases cannot wait, and what each brand should do next."""
+NO_MODEL_REPORT = "No narrative: this run had no language model."
 ANY_BRANDS = "any brands"
 
 REPLY_SCHEMA = T.StructType([
@@ -44,6 +63,9 @@ REPLY_SCHEMA = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()), T.StructField("reply", T.StringType()),
     T.StructField("error", T.StringType())])
 
+STORED_REPLIES = T.StructType([T.StructField("reply_id", T.LongType()),
+                               *[f for f in REPLY_SCHEMA if f.name != "prompt"]])
+
 
 def post_prompts(staged: DataFrame, tasks=("sentiment", "brands", "insights"),
                  known_brands: str | None = None) -> DataFrame:
@@ -82,7 +104,7 @@ def _caller(model_factory):
         for pdf in batches:
             replies, errors, stamps = [], [], []
             for prompt in pdf["prompt"]:
-                stamps.append(pd.Timestamp(dt.datetime.now()))
+                stamps.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
                 try:
                     replies.append(str(model(prompt)))
                     errors.append(None)
@@ -105,6 +127,20 @@ def request_model_replies(prompts: DataFrame, model_factory, stored: DataFrame |
                            "attempt", "requested_at", "reply", "error")
 
 
+def collect_model_replies(prompts: DataFrame, model_factory, store: str, slices: int = 16) -> DataFrame:
+    """Ask for all pending replies and append them to the table at ``store``, slice by slice.
+
+    Requests are dealt into ``slices`` by post id, and each slice is stored before the next is sent.  A run
+    that fails keeps the slices it finished, so running it again repeats at most one slice of calls.
+    """
+    spark = prompts.sparkSession
+    for part in range(slices):
+        mine = prompts.where(F.pmod(F.xxhash64("post_id"), F.lit(slices)) == part)
+        stored = sinks.read_or_none(spark, store, STORED_REPLIES)
+        sinks.append(request_model_replies(mine, model_factory, stored), store)
+    return sinks.read(spark, store, STORED_REPLIES)
+
+
 def summary_prompt(stats: DataFrame) -> DataFrame:
     return stats.withColumn("prompt", F.format_string(
         SUMMARY_PROMPT, "total_posts", "positive", "negative", "neutral", "high_priority",
@@ -126,7 +162,7 @@ def summary_report(stats: DataFrame, model_factory=None) -> DataFrame:
                 try:
                     out.append(str(model(prompt)))
                 except Exception as exc:
-                    out.append(f"Error generating report: {exc}")
+                    out.append(f"No narrative: the model call failed ({exc})")
             yield pdf.assign(report=out)
 
     return with_prompt.mapInPandas(narrate, schema).drop("prompt")

@@ -11,6 +11,9 @@ from ..schemas import EXECUTION_LOG
 
 LOG_COLUMNS = [f.name for f in EXECUTION_LOG.fields]
 
+# Folders of the stored execution log; an update rewrites those it touches.
+LOG_BUCKETS = 16
+
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from start to end of zone-less timestamps (no time-zone shift)."""
@@ -134,3 +137,8 @@ def raw_survivors(raw: DataFrame, as_of, days: int = 90) -> DataFrame:
     """Raw rows kept by retention: ingested on or after ``as_of - days``, or undated."""
     expired = F.col("ingestion_date") < F.date_sub(F.lit(as_of).cast("date"), days)
     return raw.where(~F.coalesce(expired, F.lit(False)))
+
+
+def with_log_bucket(run_log: DataFrame) -> DataFrame:
+    """Add the ``bucket`` folder in which the stored execution log keeps each run."""
+    return run_log.withColumn("bucket", F.pmod(F.xxhash64("execution_id"), F.lit(LOG_BUCKETS)).cast("bigint"))

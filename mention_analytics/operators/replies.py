@@ -73,7 +73,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     df = replies.select("reply_id", "post_id", "task", "attempt", "requested_at", "error",
                         body.alias("_body"))
     df = df.withColumn("_v", J.parse(F.col("_body")))
-    df = df.withColumn("_v", F.when(J.complete(F.col("_body"), J.kind(F.col("_v"))), F.col("_v")))
+    df = df.withColumn("_v", F.when(J.complete(F.col("_body")), F.col("_v")))
     v = F.col("_v")
     brand_items = F.when(task == "brands", _brand_list(v)).when(
         task == "insights", F.when(J.is_array(v, "$.brands"),

@@ -26,7 +26,7 @@ def load_staging(raw: DataFrame, staging_path: str, rejects_path: str) -> dict:
     """Validate raw posts once; write accepted rows (by processing date) and rejects."""
     validated = staging.validate_posts(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.replace_partitions(staging.accepted(validated), staging_path, ["processing_date"])
+        sinks.replace_table(staging.accepted(validated), staging_path, ["processing_date"])
         staging.rejected(validated).write.mode("overwrite").parquet(rejects_path)
         counts = validated.agg(F.count_if(F.col("accepted")).alias("accepted"),
                                F.count_if(~F.col("accepted")).alias("rejected")).first()
@@ -44,7 +44,7 @@ def load_daily_brand_metrics(spark: SparkSession, staged: DataFrame, mart_path:
     as stored and the status text.
     """
     shared_root(spark)
-    history = existing if existing is not None else _existing_mart(spark, mart_path)
+    history = existing if existing is not None else sinks.read_or_none(spark, mart_path, DAILY_BRAND_SENTIMENT)
     if history is not None:
         history = history.where(F.col("date_key") < F.lit(day))
     rows = marts.daily_brand_sentiment(staged, day=day, history=history)
@@ -54,13 +54,6 @@ def load_daily_brand_metrics(spark: SparkSession, staged: DataFrame, mart_path:
     return stored.select(*marts.DAILY_COLUMNS), f"Daily brand metrics loaded successfully for {day.isoformat()}"
 
 
-def _existing_mart(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return sinks.read(spark, path, DAILY_BRAND_SENTIMENT)
-    except Exception:
-        return None
-
-
 def daily_analysis_rules(spark: SparkSession, staged: DataFrame, run_date: dt.date, out_root: str,
                          now: dt.datetime | None = None) -> DataFrame:
     """Keyword-score the day's posts, write results and the run report."""
@@ -91,7 +84,7 @@ def daily_analysis_model(spark: SparkSession, staged: DataFrame, parsed: DataFra
     sinks.write_json_lines(items, out_root, "action_items", run_date)
     alert = insights.priority_alerts(items).first()
     if alert is not None:
-        log.warning("ALERT: %d high-priority posts require attention", alert["action_count"])
+        log.warning("%d posts are waiting for a reply; the first of them:", alert["action_count"])
         for line in alert["previews"]:
             log.warning("  - %s", line)
     report = insights.run_report(insights.insight_metrics(stored), insights.MODEL_ANALYSIS, run_date, now)
@@ -118,12 +111,12 @@ def purge_run_log(spark: SparkSession, log_path: str, now: dt.datetime) -> DataF
     """Rewrite the run log without rows older than one year (boundary and undated rows stay).
 
     The survivors are checkpointed first, so the overwrite never reads the
-    files it replaces.
+    files it replaces; the bucket folders are those that the streamed log uses.
     """
     shared_root(spark)
     current = sinks.read(spark, log_path, EXECUTION_LOG)
     survivors = monitoring.run_log_survivors(current, now).checkpoint()
-    survivors.write.mode("overwrite").parquet(log_path)
+    sinks.replace_table(monitoring.with_log_bucket(survivors), log_path, ["bucket"])
     return sinks.read(spark, log_path, EXECUTION_LOG)
 
 

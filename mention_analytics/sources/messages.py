@@ -57,7 +57,7 @@ def classify(messages: DataFrame) -> DataFrame:
     blank = F.trim(F.regexp_replace(F.col("payload"), r"\s+", " ")) == ""
     reason = (F.when(F.col("payload").isNull(), F.lit("null_payload"))
               .when(blank, F.lit("empty_payload"))
-              .when(kind.isNull() | ~J.complete(F.col("payload"), kind), F.lit("not_json"))
+              .when(kind.isNull() | ~J.complete(F.col("payload")), F.lit("not_json"))
               .when(~kind.startswith("OBJECT"), F.lit("not_an_object")))
     return df.withColumn("reason", reason).drop("_kind")
 

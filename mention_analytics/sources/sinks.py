@@ -13,6 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from ..config import file_system
+
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+TIME_FORMATS = {"timestampFormat": MICROSECONDS, "timestampNTZFormat": MICROSECONDS}
+
 
 def _value(v) -> str:
     return v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else str(v)
@@ -34,6 +39,12 @@ def replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
      .partitionBy(*columns).parquet(path))
 
 
+def replace_table(df: DataFrame, path: str, columns: list[str]) -> None:
+    """Overwrite the whole table, so partitions that ``df`` lacks are gone afterwards."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*columns).parquet(path))
+
+
 def empty_partition(spark: SparkSession, schema: StructType, path: str, column: str, value) -> None:
     """Leave a partition with no rows (used by retention and empty reloads)."""
     fields = [f for f in schema.fields if f.name != column]
@@ -77,10 +88,17 @@ def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored table, or None if nothing was ever written there; read errors are raised."""
+    if not file_system(spark, path).exists(spark._jvm.org.apache.hadoop.fs.Path(path)):
+        return None
+    return read(spark, path, schema)
+
+
 def write_json_lines(df: DataFrame, root: str, kind: str, run_date: dt.date) -> str:
     """Dated JSON Lines artifact; a rerun for the date replaces it."""
     path = f"{root.rstrip('/')}/{kind}/run_date={run_date.isoformat()}"
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.mode("overwrite").options(ignoreNullFields="false", **TIME_FORMATS).json(path)
     return path
 
 
@@ -91,7 +109,7 @@ def write_text(df: DataFrame, root: str, kind: str, run_date: dt.date) -> str:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).options(**TIME_FORMATS).json(path)
 
 
 def write_clustered(df: DataFrame, path: str, date_col: str, brand_col: str,
@@ -100,10 +118,10 @@ def write_clustered(df: DataFrame, path: str, date_col: str, brand_col: str,
 
     Range partitioning on (date, brand) keeps each brand's rows together
     and Parquet min/max statistics on ``brand_col`` then let a brand filter
-    skip most row groups; a date filter reads one folder.
+    skip most row groups; a date filter reads one folder.  Posts are ranged by
+    id inside a brand as well, so a large brand's day is split over several files.
+    The whole table is replaced.
     """
     n = files_per_date or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = df.repartitionByRange(n, F.col(date_col), F.col(brand_col)).sortWithinPartitions(
-        date_col, brand_col)
-    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+    keys = [date_col, brand_col, *(["post_id"] if "post_id" in df.columns else [])]
+    replace_table(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys), path, [date_col])

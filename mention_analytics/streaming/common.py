@@ -45,15 +45,6 @@ def keep_batch(batch: DataFrame, batch_id: int, consumed_path: str, partition: s
         sinks.replace_partitions(rows, consumed_path, ["batch_id"])
 
 
-def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    try:
-        df = sinks.read(spark, path, schema)
-        df.limit(1).collect()
-        return df
-    except Exception:
-        return None
-
-
 def rewrite_partitions(spark: SparkSession, new_content: DataFrame, path: str, column: str,
                        affected: list, schema: StructType) -> None:
     """Make the ``affected`` partitions of ``path`` hold exactly ``new_content``.

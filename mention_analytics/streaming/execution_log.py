@@ -12,22 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ..operators.monitoring import finish_log, fold_events
+from ..operators.monitoring import finish_log, fold_events, with_log_bucket
 from ..schemas import EXECUTION_LOG, RUN_EVENTS
 from ..sources import sinks
-from .common import file_stream, read_or_none, rewrite_partitions, start
+from .common import file_stream, rewrite_partitions, start
 
-LOG_BUCKETS = 16
 LOG_STORE = StructType(EXECUTION_LOG.fields + [StructField("bucket", LongType())])
 
 
 def upsert_batch(spark: SparkSession, changed: DataFrame, log_path: str) -> None:
-    rows = finish_log(changed).withColumn(
-        "bucket", F.pmod(F.xxhash64("execution_id"), F.lit(LOG_BUCKETS)).cast("bigint")).checkpoint()
+    rows = with_log_bucket(finish_log(changed)).checkpoint()
     buckets = sorted(r[0] for r in rows.select("bucket").distinct().collect())
     if not buckets:
         return
-    existing = read_or_none(spark, log_path, LOG_STORE)
+    existing = sinks.read_or_none(spark, log_path, LOG_STORE)
     content = rows
     if existing is not None:
         keep = existing.where(F.col("bucket").isin(buckets)).join(

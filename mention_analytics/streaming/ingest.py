@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ..schemas import POST_MESSAGES, RAW_POSTS_WITH_SOURCE
 from ..sources import messages as M
 from ..sources import sinks
-from .common import file_stream, read_or_none, start
+from .common import file_stream, start
 
 RAW_STORE = StructType(RAW_POSTS_WITH_SOURCE.fields + [StructField("payload_digest", StringType())])
 QUARANTINE = StructType([StructField("message_id", LongType()), StructField("message_key", StringType()),
@@ -23,10 +23,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, raw_path: str, quarantin
     ingested message) are skipped, so reruns and replays add nothing.
     """
     parsed, quarantine = M.ingest_post_messages(batch)
-    stored = read_or_none(spark, raw_path, RAW_STORE)
+    stored = sinks.read_or_none(spark, raw_path, RAW_STORE)
     fresh = M.new_rows(parsed, stored)
     sinks.append(fresh.select(*RAW_STORE.names), raw_path, ["ingestion_date"])
-    known_q = read_or_none(spark, quarantine_path, QUARANTINE)
+    known_q = sinks.read_or_none(spark, quarantine_path, QUARANTINE)
     if known_q is not None:
         quarantine = quarantine.join(known_q.select("message_id"), "message_id", "left_anti")
     sinks.append(quarantine, quarantine_path)

@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from ..operators import marts as M
 from ..schemas import DAILY_BRAND_SENTIMENT, HOURLY_SENTIMENT_TRENDS, STAGING_POSTS
 from ..sources import sinks
-from .common import file_stream, keep_batch, read_or_none, rewrite_partitions, start
+from .common import file_stream, keep_batch, rewrite_partitions, start
 
 CONSUMED_DAILY = StructType(STAGING_POSTS.fields + [StructField("batch_id", LongType())])
 CONSUMED_HOURLY = StructType(STAGING_POSTS.fields + [StructField("batch_id", LongType()),
@@ -37,7 +37,7 @@ def daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
             .where(F.col("processing_date").isin(touched)).drop("batch_id")
             .dropDuplicates(["post_id"]))
     fresh = M.daily_aggregates(rows)
-    existing = read_or_none(spark, mart_path, DAILY_BRAND_SENTIMENT)
+    existing = sinks.read_or_none(spark, mart_path, DAILY_BRAND_SENTIMENT)
     base = fresh
     affected = set(touched)
     if existing is not None:

@@ -17,7 +17,7 @@ from ..operators import staging as S
 from ..operators.joins import dimension_side
 from ..schemas import SOCIAL_POSTS, STAGING_POSTS, STAGING_REJECTS
 from ..sources import sinks
-from .common import file_stream, keep_batch, read_or_none, rewrite_partitions, start
+from .common import file_stream, keep_batch, rewrite_partitions, start
 
 REJECT_BUCKETS = 16
 CONSUMED = StructType(SOCIAL_POSTS.fields + [StructField("batch_id", LongType())])
@@ -60,7 +60,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     rejected = S.rejected(validated).withColumn("bucket", _bucket("id"))
     ids = dimension_side(touched.withColumnRenamed("id", "post_id"))
 
-    current = read_or_none(spark, staging_path, STAGING_POSTS)
+    current = sinks.read_or_none(spark, staging_path, STAGING_POSTS)
     dates = {r[0] for r in accepted.select("processing_date").distinct().collect()}
     if current is not None:
         dates |= {r[0] for r in current.join(ids, "post_id", "left_semi")
@@ -71,7 +71,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
         content = accepted
     rewrite_partitions(spark, content, staging_path, "processing_date", sorted(dates), STAGING_POSTS)
 
-    old_rejects = read_or_none(spark, rejects_path, REJECT_STORE)
+    old_rejects = sinks.read_or_none(spark, rejects_path, REJECT_STORE)
     buckets = {r[0] for r in rejected.select("bucket").distinct().collect()}
     if old_rejects is not None:
         buckets |= {r[0] for r in old_rejects.join(touched, "id", "left_semi")

@@ -126,3 +126,14 @@ def test_catalogue_edge_names(spark, limit):
     out = mentions.brand_mention_pairs(_posts(spark, texts), brands, inline_limit=limit)
     got = sorted((r.post_id, r.brand_id, r.tag_agrees) for r in out.collect())
     assert got == [("p0", 1, False), ("p0", 2, False), ("p0", 5, False), ("p1", 4, False)]
+
+
+def test_small_and_large_catalogues_find_the_same_brands(spark):
+    """Repeated ids with other texts, and a one-letter name beside longer ones."""
+    posts = spark.createDataFrame([("1", "Nova and x"), ("1", "Novaline"), ("1", "Novaline"), ("2", None), ("3", "q")],
+                                  "post_id string, post_text string")
+    brands = spark.createDataFrame([(1, "X"), (2, "Nova"), (3, "Novaline"), (4, "")], "brand_id long, brand_name string")
+    found = [sorted((r.post_id, [b.brand_name for b in r.brands or []]) for r in
+                    mentions.brand_mentions(posts, brands, inline_limit=limit).collect()) for limit in (2000, 0)]
+    assert found[0] == found[1] == [("1", ["Nova", "Novaline"]), ("1", ["Nova", "Novaline"]), ("1", ["X", "Nova"]),
+                                    ("2", []), ("3", [])]
