@@ -91,10 +91,11 @@ def _surroundings(shared: DataFrame, unit: type, length: int) -> DataFrame:
                 text = unpack.decompress(packed)
                 codes = units.codes(units.split(text.decode("utf-8")))
                 first, count, anchor = anchor_runs(codes, length, unit.gram)
+                hashes = None if unit is Bytes else window_hashes(codes, length)
                 for i in np.flatnonzero(np.isin(anchor.view(np.int64), anchors)):
                     start, end = int(first[i]), int(first[i] + count[i])
                     part = (text[start:end + length - 1] if unit is Bytes
-                            else window_hashes(codes[start:end + length - 1], length).tobytes())
+                            else hashes[start:end].tobytes())
                     rows.append((int(anchor[i].view(np.int64)), doc_id, key, start, part))
                 if len(rows) > 50_000:
                     yield pd.DataFrame(rows, columns=["anchor", "doc_id", "key", "start", "part"])
