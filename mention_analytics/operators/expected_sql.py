@@ -799,3 +799,79 @@ QUERIES.update({
     "stream_hourly_sentiment_trends": HOURLY_SENTIMENT_TRENDS,
     "stream_execution_log": EXECUTION_LOG,
 })
+
+BRAND_SHARE_OF_VOICE = f"""
+WITH counted AS (
+  SELECT processing_date, brand_id, brand_name, count(*) AS mentions
+  FROM ({BRAND_MENTION_PAIRS}) GROUP BY ALL
+),
+totals AS (SELECT processing_date, sum(mentions)::BIGINT AS all_mentions FROM counted GROUP BY 1)
+SELECT processing_date, brand_id, brand_name, mentions, all_mentions, mentions / all_mentions AS share
+FROM counted JOIN totals USING (processing_date)"""
+
+HASHTAG_TRENDS = "WITH " + _CLEANED.strip() + """,
+tags AS (
+  SELECT DISTINCT id, lower(rtrim(ltrim(tag, ' #'), ' ')) AS hashtag
+  FROM (SELECT id, unnest(hashtags) AS tag FROM social_posts) WHERE tag IS NOT NULL
+),
+days AS (
+  SELECT processing_date AS date_key, brand_mentioned AS brand_name, hashtag, count(*) AS posts
+  FROM staged JOIN tags ON post_id = id WHERE hashtag <> '' GROUP BY ALL
+)
+SELECT d.date_key, d.brand_name, d.hashtag, d.posts, coalesce(p.posts, 0) AS previous_posts,
+       d.posts - coalesce(p.posts, 0) AS change
+FROM days d LEFT JOIN days p
+  ON p.brand_name = d.brand_name AND p.hashtag = d.hashtag AND p.date_key = d.date_key - 1"""
+
+BRAND_PERCEPTION = _ANALYZED + """,
+records AS (
+  SELECT post_id, user_intent, requires_response, unnest(brands) AS b FROM insights
+),
+named AS (SELECT *, upper(trim(b.brand_name, ' ')) AS brand FROM records WHERE trim(b.brand_name, ' ') <> '')
+SELECT brand, count(DISTINCT post_id) AS posts,
+       count(DISTINCT post_id) FILTER (WHERE b.sentiment_towards_brand = 'positive') AS positive_towards,
+       count(DISTINCT post_id) FILTER (WHERE b.sentiment_towards_brand = 'negative') AS negative_towards,
+       count(DISTINCT post_id) FILTER (WHERE b.purchase_intent = 'high') AS high_intent,
+       count(DISTINCT post_id) FILTER (WHERE user_intent = 'complaint') AS complaints,
+       count(DISTINCT post_id) FILTER (WHERE requires_response) AS awaiting_response
+FROM named GROUP BY brand"""
+
+FALLBACK_AGREEMENT = f"""
+WITH model AS (
+  SELECT post_id, sentiment.sentiment_label AS model_label FROM ({MODEL_INSIGHTS}) WHERE source = 'model'
+),
+labels AS (
+  SELECT 'keyword' AS scorer, post_id, sentiment AS scorer_label FROM ({KEYWORD_SENTIMENT})
+  UNION ALL SELECT 'lexicon', post_id, sentiment_label FROM ({LEXICON_SENTIMENT})
+  UNION ALL SELECT 'upstream', post_id, sentiment_category FROM ({STAGED_POSTS}) WHERE sentiment_score IS NOT NULL
+),
+counted AS (
+  SELECT scorer, scorer_label, model_label, count(*) AS posts FROM labels JOIN model USING (post_id) GROUP BY ALL
+)
+SELECT *, posts / sum(posts) OVER (PARTITION BY scorer) AS share FROM counted"""
+
+REFRESH_POST_ENGAGEMENT = f"""
+WITH copies AS (
+  SELECT id, retweets, likes, replies, upvotes, comments, user_followers FROM social_posts
+  UNION ALL SELECT id, retweets, likes, replies, upvotes, comments, user_followers FROM ({INGEST_POST_MESSAGES})
+),
+shown AS (
+  SELECT id, coalesce(retweets, 0) + coalesce(likes, 0) + coalesce(replies, 0) AS interactions,
+         interactions + coalesce(upvotes, 0) + coalesce(comments, 0) AS total,
+         CASE WHEN user_followers > 0 THEN interactions::DOUBLE / user_followers ELSE 0.0 END AS rate
+  FROM copies
+),
+largest AS (SELECT id, max(total) AS total, max(rate) AS rate FROM shown GROUP BY id)
+SELECT post_id, brand_mentioned, total_engagement AS first_engagement, total, rate
+FROM ({STAGED_POSTS}) JOIN largest ON post_id = id"""
+
+QUERIES.update({
+    "brand_share_of_voice": BRAND_SHARE_OF_VOICE,
+    "hashtag_trends": HASHTAG_TRENDS,
+    "brand_perception": BRAND_PERCEPTION,
+    "fallback_agreement": FALLBACK_AGREEMENT,
+    "refresh_post_engagement": REFRESH_POST_ENGAGEMENT,
+    "live_brand_sentiment": DAILY_BRAND_SENTIMENT.replace(
+        "FROM social_posts\n", f"FROM ({INGEST_POST_MESSAGES}) WHERE id IS NOT NULL\n", 1).replace(
+        "WHERE id IS NOT NULL\n  WHERE", "WHERE id IS NOT NULL AND"),
+})

@@ -141,3 +141,22 @@ def run_report(metrics: DataFrame, analysis_type: str, run_date: dt.date, now=No
         F.format_string("Analyzed %d posts using %s", F.col("total_analyzed"),
                         F.lit(analysis_type)).alias("summary"),
         _clock(now).alias("generated_at"))
+
+
+def brand_perception(analyzed: DataFrame) -> DataFrame:
+    """Per brand, how many analysed posts praise or criticise it, want to buy, complain or await an answer.
+
+    Names are compared in upper case without surrounding spaces; a post counts once per column.
+    """
+    is_true = lambda condition: F.coalesce(condition, F.lit(False))
+    records = analyzed.select("post_id", "user_intent", "requires_response", F.explode("brands").alias("b"))
+    named = records.select(
+        "post_id", F.upper(F.trim("b.brand_name")).alias("brand"),
+        is_true(F.col("b.sentiment_towards_brand") == "positive").alias("positive_towards"),
+        is_true(F.col("b.sentiment_towards_brand") == "negative").alias("negative_towards"),
+        is_true(F.col("b.purchase_intent") == "high").alias("high_intent"),
+        is_true(F.col("user_intent") == "complaint").alias("complaints"),
+        is_true(F.col("requires_response")).alias("awaiting_response")).where(F.col("brand") != "")
+    flags = named.columns[2:]
+    posts = named.groupBy("post_id", "brand").agg(*[F.max(c).alias(c) for c in flags])
+    return posts.groupBy("brand").agg(F.count(F.lit(1)).alias("posts"), *[F.count_if(F.col(c)).alias(c) for c in flags])

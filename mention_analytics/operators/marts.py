@@ -193,3 +193,23 @@ def brand_rankings(daily: DataFrame) -> DataFrame:
         F.col("engagement_rank").cast("bigint"), F.col("mention_volume_rank").cast("bigint"),
         "composite_score", F.col("previous_rank").cast("bigint"),
         (F.col("previous_rank") - F.col("overall_rank")).cast("bigint").alias("rank_change"))
+
+
+def hashtag_trends(staged: DataFrame, raw: DataFrame) -> DataFrame:
+    """Posts per day, brand and hashtag, with the change from the calendar day before.
+
+    Hashtags are compared in lower case without leading '#' and surrounding spaces.  A post carries
+    every hashtag that any of its raw copies lists, once.
+    """
+    tag = F.lower(F.rtrim(F.ltrim(F.col("tag"), F.lit(" #"))))
+    tags = (raw.select("id", F.explode("hashtags").alias("tag")).select("id", tag.alias("tag"))
+            .where(F.col("tag") != "").groupBy("id").agg(F.collect_set("tag").alias("tags")))
+    carried = staged.select("post_id", "processing_date", "brand_mentioned").join(
+        tags, F.col("post_id") == F.col("id"))
+    daily = carried.select(F.col("processing_date").alias("date_key"), F.col("brand_mentioned").alias("brand_name"),
+                           F.explode("tags").alias("hashtag"))
+    daily = daily.groupBy("date_key", "brand_name", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+    w = Window.partitionBy("brand_name", "hashtag").orderBy("date_key")
+    day_before = F.lag("date_key").over(w) == F.date_sub("date_key", 1)
+    previous = F.when(day_before, F.lag("posts").over(w)).otherwise(F.lit(0))
+    return daily.withColumn("previous_posts", previous).withColumn("change", F.col("posts") - F.col("previous_posts"))

@@ -16,7 +16,7 @@ Two physical paths give the same result:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.text import mention_record
 from ..schemas import BRAND_MENTIONS
@@ -120,3 +120,13 @@ def brand_mention_pairs(staged: DataFrame, brands: DataFrame, inline_limit: int
         pairs = found.join(staged.select("post_id", F.expr(TEXT_KEY).alias("text_key"), *cols), ["post_id", "text_key"])
         pairs = pairs.select("post_id", "brand_id", "brand_name", *cols)
     return pairs.withColumn("tag_agrees", F.col("brand_mentioned") == F.upper(F.col("brand_name")))
+
+
+def share_of_voice(pairs: DataFrame) -> DataFrame:
+    """Each brand's share of all brand mentions of a day, from (post, brand) pairs.
+
+    The day's total is a window over the counted brand-days, never over posts.
+    """
+    counted = pairs.groupBy("processing_date", "brand_id", "brand_name").agg(F.count(F.lit(1)).alias("mentions"))
+    total = F.sum("mentions").over(Window.partitionBy("processing_date"))
+    return counted.withColumn("all_mentions", total).withColumn("share", F.col("mentions") / F.col("all_mentions"))

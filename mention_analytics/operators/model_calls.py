@@ -81,14 +81,17 @@ def post_prompts(staged: DataFrame, tasks=("sentiment", "brands", "insights"),
     return staged.select("post_id", F.explode(rows).alias("r")).select("post_id", "r.task", "r.prompt")
 
 
-def pending_requests(prompts: DataFrame, stored: DataFrame | None) -> DataFrame:
+def pending_requests(prompts: DataFrame, stored: DataFrame | None, retry_failed: bool = True) -> DataFrame:
     """Requests still to send, with their attempt number.
 
     A (post, task) whose latest stored attempt succeeded is skipped; one whose
-    latest attempt failed is retried with the next attempt number.
+    latest attempt failed is retried with the next attempt number, or skipped
+    as well without ``retry_failed``.
     """
     if stored is None:
         return prompts.withColumn("attempt", F.lit(1))
+    if not retry_failed:
+        return prompts.join(stored, ["post_id", "task"], "left_anti").withColumn("attempt", F.lit(1))
     latest = stored.groupBy("post_id", "task").agg(
         F.max_by(F.struct("attempt", F.col("error").isNull().alias("ok")), F.col("attempt")).alias("_l"))
     todo = prompts.join(latest, ["post_id", "task"], "left").where(
@@ -115,11 +118,10 @@ def _caller(model_factory):
     return call
 
 
-def request_model_replies(prompts: DataFrame, model_factory, stored: DataFrame | None = None) -> DataFrame:
+def request_model_replies(prompts: DataFrame, model_factory, stored: DataFrame | None = None,
+                          retry_failed: bool = True) -> DataFrame:
     """Raw replies for every pending request, keyed by a deterministic reply_id."""
-    todo = pending_requests(prompts, stored).select(*[c for c in REPLY_SCHEMA.names
-                                                      if c not in ("requested_at", "reply", "error")])
-    todo = todo.select("post_id", "task", "attempt", "prompt",
+    todo = pending_requests(prompts, stored, retry_failed).select("post_id", "task", "attempt", "prompt",
                        F.lit(None).cast("timestamp_ntz").alias("requested_at"),
                        F.lit(None).cast("string").alias("reply"), F.lit(None).cast("string").alias("error"))
     answered = todo.mapInPandas(_caller(model_factory), REPLY_SCHEMA)
@@ -127,7 +129,8 @@ def request_model_replies(prompts: DataFrame, model_factory, stored: DataFrame |
                            "attempt", "requested_at", "reply", "error")
 
 
-def collect_model_replies(prompts: DataFrame, model_factory, store: str, slices: int = 16) -> DataFrame:
+def collect_model_replies(prompts: DataFrame, model_factory, store: str, slices: int = 16,
+                          retry_failed: bool = True) -> DataFrame:
     """Ask for all pending replies and append them to the table at ``store``, slice by slice.
 
     Requests are dealt into ``slices`` by post id, and each slice is stored before the next is sent.  A run
@@ -137,7 +140,7 @@ def collect_model_replies(prompts: DataFrame, model_factory, store: str, slices:
     for part in range(slices):
         mine = prompts.where(F.pmod(F.xxhash64("post_id"), F.lit(slices)) == part)
         stored = sinks.read_or_none(spark, store, STORED_REPLIES)
-        sinks.append(request_model_replies(mine, model_factory, stored), store)
+        sinks.append(request_model_replies(mine, model_factory, stored, retry_failed), store)
     return sinks.read(spark, store, STORED_REPLIES)
 
 

@@ -10,9 +10,10 @@ attempt is unusable.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions import json_values as J
+from ..functions.text import keyword_label, with_lexicon
 from ..schemas import BRAND_MENTION, BRAND_MENTIONS, SENTIMENT
 from .mentions import brand_mentions
 from .text_rules import lexicon_struct, rule_insights
@@ -192,3 +193,23 @@ def reply_quality_daily(parsed: DataFrame) -> DataFrame:
         F.count_if(r == "missing_field").alias("missing_field"),
         F.count_if(F.col("attempt") == 2).alias("retried"))
     return g.withColumn("usable_ratio", F.col("usable") / F.col("replies"))
+
+
+def fallback_agreement(staged: DataFrame, parsed: DataFrame) -> DataFrame:
+    """How often each rule scorer's label meets each label of the language model.
+
+    Compares posts whose latest insight reply is usable; posts without an upstream score are left out
+    of the ``upstream`` scorer only.
+    """
+    model = latest_replies(parsed, "insights", ["sentiment"]).where("usable").select(
+        "post_id", F.col("sentiment.sentiment_label").alias("model_label"))
+    posts = with_lexicon(staged.select("post_id", "post_text", "sentiment_score", "sentiment_category")
+                         .join(model, "post_id"), "post_text")
+    labels = {"keyword": keyword_label(F.col("post_text")), "lexicon": F.col("lex_label"),
+              "upstream": F.when(F.col("sentiment_score").isNotNull(), F.col("sentiment_category"))}
+    scored = F.array(*[F.struct(F.lit(name).alias("scorer"), label.alias("scorer_label"))
+                       for name, label in labels.items()])
+    pairs = posts.select("model_label", F.explode(scored).alias("s")).select("s.*", "model_label")
+    counted = pairs.where(F.col("scorer_label").isNotNull()).groupBy("scorer", "scorer_label", "model_label").agg(
+        F.count(F.lit(1)).alias("posts"))
+    return counted.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("scorer")))

@@ -7,12 +7,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import shared_root
-from ..operators import insights, marts, monitoring, staging, text_rules
-from ..operators.model_calls import summary_report
+from ..operators import insights, marts, monitoring, replies, staging, text_rules
+from ..operators.model_calls import collect_model_replies, post_prompts, summary_report
 from ..schemas import (ANALYZED_POSTS, DAILY_BRAND_SENTIMENT, EXECUTION_LOG, SOCIAL_POSTS,
                        STAGING_POSTS, STAGING_REJECTS)
 from ..sources import sinks
@@ -24,14 +23,12 @@ KEYWORD_RESULT = "post_id string, text string, brand string, sentiment string, s
 
 def load_staging(raw: DataFrame, staging_path: str, rejects_path: str) -> dict:
     """Validate raw posts once; write accepted rows (by processing date) and rejects."""
-    validated = staging.validate_posts(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.replace_table(staging.accepted(validated), staging_path, ["processing_date"])
-        staging.rejected(validated).write.mode("overwrite").parquet(rejects_path)
-        counts = validated.agg(F.count_if(F.col("accepted")).alias("accepted"),
-                               F.count_if(~F.col("accepted")).alias("rejected")).first()
-    finally:
-        validated.unpersist()
+    shared_root(raw.sparkSession)
+    validated = staging.validate_posts(raw).checkpoint()
+    sinks.replace_table(staging.accepted(validated), staging_path, ["processing_date"])
+    staging.rejected(validated).write.mode("overwrite").parquet(rejects_path)
+    counts = validated.agg(F.count_if(F.col("accepted")).alias("accepted"),
+                           F.count_if(~F.col("accepted")).alias("rejected")).first()
     dropped = raw.where(F.col("text").isNull() | F.col("brand_mentioned").isNull()).count()
     return {"accepted": counts["accepted"], "rejected": counts["rejected"], "dropped": dropped}
 
@@ -92,6 +89,46 @@ def daily_analysis_model(spark: SparkSession, staged: DataFrame, parsed: DataFra
     return sinks.read_json_lines(spark, report_path, report.schema)
 
 
+def model_analysis_run(spark: SparkSession, staged: DataFrame, brands: DataFrame, model_factory, root: str,
+                       slices: int = 16) -> DataFrame:
+    """Ask a language model about every staged post once and write the insights under ``root``.
+
+    Replies and call errors are stored slice by slice, so a run that was stopped goes on where it
+    ended when started again with the same ``root``.  Posts without a usable reply get the rules'
+    insight; ``reply_reason`` says why.  Every request names the whole catalogue.
+    """
+    shared_root(spark)
+    posts = staged.checkpoint()
+    known = brands.agg(F.array_join(F.array_sort(F.collect_set("brand_name")), ", ")).first()[0]
+    stored = collect_model_replies(post_prompts(posts, ("insights",), known), model_factory,
+                                   f"{root}/model_replies", slices, retry_failed=False)
+    parsed = replies.parse_replies(stored)
+    reasons = replies.latest_replies(parsed, "insights", ["reason"]).select("post_id", F.col("reason").alias("reply_reason"))
+    found = replies.model_insights(posts.join(reasons, "post_id", "left"), parsed, brands, keep=("reply_reason",))
+    found.write.mode("overwrite").parquet(f"{root}/insights")
+    return spark.read.schema(found.schema).parquet(f"{root}/insights").select(
+        "post_id", "reply_reason", "source", "sentiment.sentiment_score", "sentiment.sentiment_label",
+        F.col("brands.brand_name").alias("brands"), "requires_response", "response_priority")
+
+
+def refresh_post_engagement(spark: SparkSession, grown: DataFrame, staging_path: str) -> None:
+    """Carry grown counters (see ``repairs.grown_engagement``) into the stored staging table.
+
+    Only dates with a changed post are rewritten, so running it again rewrites nothing.
+    """
+    shared_root(spark)
+    counters = ["total_engagement", "engagement_rate"]
+    latest = grown.select("post_id", *[F.col(c).alias(f"new_{c}") for c in counters])
+    stored = sinks.read(spark, staging_path, STAGING_POSTS).join(latest, "post_id", "left")
+    changed = F.lit(False)
+    for c in counters:
+        changed = changed | (F.col(f"new_{c}") > F.col(c))
+    dates = stored.where(changed).select("processing_date").distinct()
+    updated = stored.withColumns({c: F.greatest(c, f"new_{c}") for c in counters})
+    updated = updated.join(dates, "processing_date", "left_semi").select(*STAGING_POSTS.names).checkpoint()
+    sinks.replace_partitions(updated, staging_path, ["processing_date"])
+
+
 def purge_raw_posts(spark: SparkSession, raw_path: str, as_of: dt.date, days: int = 90) -> DataFrame:
     """Empty every ingestion-date partition older than ``as_of - days``.
 

@@ -1,20 +1,22 @@
 """Materialise the layers once, then serve views from stored tables.
 
 At scale the staging validation (one shuffle over every raw post) should
-run once per load, not once per view.  ``build_layers`` stores staging by
-processing date, the daily mart and viral table laid out by date and brand,
-and the rankings; ``views_from_layers`` then reads only those stored tables,
-so each view scans a small, date-pruned mart instead of the raw posts.
+run once per load, not once per view.  ``build_layers`` stores staging, the
+marts, dimensions and logs, in date folders where they have dates;
+``views_from_layers`` then reads only those stored tables, so each view
+scans a small, date-pruned mart instead of the raw posts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DateType
 
 from .. import config
-from ..operators import marts, views
+from ..operators import dimensions, marts, monitoring, staging, views
 from ..schemas import DAILY_BRAND_SENTIMENT, STAGING_POSTS
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -24,27 +26,59 @@ VIRAL_COLUMNS = ["content_id", "brand_name", "post_text", "platform", "sentiment
                  "sentiment_category", "total_engagement", "engagement_rank", "post_date", "virality_score"]
 
 
+LAYERS = ("raw_sentiment_processed", "staging_social_posts", "staging_brands", "staging_platforms",
+          "pipeline_execution_log", "daily_brand_sentiment", "hourly_sentiment_trends", "viral_content",
+          "sentiment_anomalies", "location_sentiment", "brand_rankings", "data_quality_metrics")
+
+
 def layer_paths(root: str) -> dict[str, str]:
-    return {name: f"{root.rstrip('/')}/{name}" for name in
-            ("staging_social_posts", "staging_rejects", "daily_brand_sentiment", "brand_rankings",
-             "viral_content")}
+    return {name: f"{root.rstrip('/')}/{name}" for name in (*LAYERS, "staging_rejects")}
+
+
+def _contents(name: str, table: DataFrame) -> DataFrame:
+    """One row: how many rows a stored table holds and the span of its date column."""
+    dates = [f.name for f in table.schema.fields if isinstance(f.dataType, DateType)]
+    day = F.col(dates[0]) if dates else F.lit(None).cast("date")
+    return table.agg(F.count(F.lit(1)).alias("row_count"), F.min(day).alias("first_date"),
+                     F.max(day).alias("last_date")).select(F.lit(name).alias("table_name"), "*")
 
 
 def build_layers(spark: SparkSession, base_dir: str, root: str,
-                 as_of_week: dt.date = config.DEFAULT_AS_OF_WEEK) -> dict:
-    """Load staging once and derive the stored marts from it; returns row counts."""
-    paths = layer_paths(root)
-    counts = daily.load_staging(read_table(spark, base_dir, "social_posts"),
-                                paths["staging_social_posts"], paths["staging_rejects"])
-    staged = sinks.read(spark, paths["staging_social_posts"], STAGING_POSTS)
-    sinks.write_clustered(marts.daily_brand_sentiment(staged), paths["daily_brand_sentiment"],
-                          "date_key", "brand_name")
-    mart = sinks.read(spark, paths["daily_brand_sentiment"], DAILY_BRAND_SENTIMENT)
-    marts.brand_rankings(mart).write.mode("overwrite").partitionBy("ranking_date").parquet(
-        paths["brand_rankings"])
-    sinks.write_clustered(marts.viral_content(staged, as_of_week), paths["viral_content"],
-                          "post_date", "brand_name")
-    return counts
+                 as_of_week: dt.date = config.DEFAULT_AS_OF_WEEK,
+                 quality_now: dt.datetime = config.DEFAULT_QUALITY_NOW) -> DataFrame:
+    """Write all layers and the rejected posts under ``root``, replacing what was there.
+
+    Returns one row per layer, read back: ``table_name, row_count, first_date, last_date``.
+    """
+    paths, stored = layer_paths(root), {}
+
+    def store(name: str, table: DataFrame, *folders: str) -> DataFrame:
+        if folders:
+            sinks.replace_table(table.hint("rebalance", *map(F.col, folders)), paths[name], list(folders))
+        else:
+            table.write.mode("overwrite").parquet(paths[name])
+        stored[name] = sinks.read(spark, paths[name], table.schema)
+        return stored[name]
+
+    def source(name: str) -> DataFrame:
+        return read_table(spark, base_dir, name)
+
+    raw = source("social_posts")
+    daily.load_staging(raw, paths["staging_social_posts"], paths["staging_rejects"])
+    staged = stored["staging_social_posts"] = sinks.read(spark, paths["staging_social_posts"], STAGING_POSTS)
+    store("raw_sentiment_processed", staging.processed_sentiment(raw), "ingestion_date")
+    store("staging_brands", dimensions.load_brands(source("brand_master"), source("brand_feed")))
+    store("staging_platforms", dimensions.load_platforms(source("platform_master"), source("platform_feed")))
+    store("pipeline_execution_log",
+          monitoring.with_log_bucket(monitoring.execution_log(source("run_events"))), "bucket")
+    mart = store("daily_brand_sentiment", marts.daily_brand_sentiment(staged), "date_key")
+    store("hourly_sentiment_trends", marts.hourly_sentiment_trends(staged), "date_key")
+    store("viral_content", marts.viral_content(staged, as_of_week), "post_date")
+    store("sentiment_anomalies", marts.sentiment_anomalies(staged), "detection_date")
+    store("location_sentiment", marts.location_sentiment(staged), "date_key")
+    store("brand_rankings", marts.brand_rankings(mart), "ranking_date")
+    store("data_quality_metrics", monitoring.data_quality_metrics(raw, quality_now))
+    return reduce(DataFrame.unionByName, [_contents(name, stored[name]) for name in LAYERS])
 
 
 def views_from_layers(spark: SparkSession, base_dir: str, root: str,

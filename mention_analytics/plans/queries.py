@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import config
-from ..operators import (approx, dimensions, insights, marts, monitoring, replies, staging,
+from ..operators import (approx, dimensions, insights, marts, monitoring, repairs, replies, staging,
                          text_rules, views)
-from ..operators.mentions import brand_mention_pairs as _pairs, brand_mentions as _mentions
+from ..operators.mentions import brand_mention_pairs as _pairs, brand_mentions as _mentions, share_of_voice
 from ..sources import messages, sinks
 from ..sources.tables import read_table
-from . import daily
+from . import daily, layers
 
 
 def _raw(spark, base_dir):
@@ -342,3 +342,46 @@ def staging_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_brand_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct authors per brand and week from merged daily sketches."""
     return approx.weekly_brand_reach(approx.daily_reach_sketches(_staged(spark, base_dir)))
+
+
+def brand_share_of_voice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of every catalogued brand in all brand mentions of a day."""
+    return share_of_voice(brand_mention_pairs(spark, base_dir))
+
+
+def hashtag_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per day, brand and hashtag, with the change from the day before."""
+    return marts.hashtag_trends(_staged(spark, base_dir), _raw(spark, base_dir))
+
+
+def brand_perception(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tone, purchase intent, complaints and open questions towards each brand in analysed posts."""
+    return insights.brand_perception(_analyzed(spark, base_dir))
+
+
+def fallback_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels of the rule scorers against those of the language model."""
+    return replies.fallback_agreement(_staged(spark, base_dir), _parsed(spark, base_dir))
+
+
+def fill_missing_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post's sentiment score, estimated from other posts where it is missing or invalid."""
+    return repairs.fill_missing_scores(_staged(spark, base_dir))
+
+
+def refresh_post_engagement(spark: SparkSession, base_dir: str, staging_path: str | None = None) -> DataFrame:
+    """Carry counters of later deliveries into the staging table (built first when no path is given)."""
+    staged, raw = _staged(spark, base_dir), _raw(spark, base_dir)
+    if staging_path is None:
+        staging_path = config.new_work_dir(spark, "staging")
+        sinks.replace_table(staged, staging_path, ["processing_date"])
+    grown = repairs.grown_engagement(staged, raw, ingest_post_messages(spark, base_dir))
+    config.shared_root(spark)
+    grown = grown.checkpoint()
+    daily.refresh_post_engagement(spark, grown, staging_path)
+    return grown
+
+
+def build_layers(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store every table of the warehouse (default: in a fresh shared folder) and report what each holds."""
+    return layers.build_layers(spark, base_dir, root or config.new_work_dir(spark, "layers"))

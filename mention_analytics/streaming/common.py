@@ -10,8 +10,11 @@ from ..config import shared_root
 from ..sources import sinks
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
+def file_stream(spark: SparkSession, source_dir: str | DataFrame, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the files arriving in a folder; any other stream with these columns is taken as it is."""
+    if isinstance(source_dir, DataFrame):
+        return source_dir.select(*schema.names)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -36,6 +36,11 @@ def daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     rows = (sinks.read(spark, consumed_path, CONSUMED_DAILY)
             .where(F.col("processing_date").isin(touched)).drop("batch_id")
             .dropDuplicates(["post_id"]))
+    refresh_days(spark, rows, touched, mart_path)
+
+
+def refresh_days(spark: SparkSession, rows: DataFrame, touched: list, mart_path: str) -> None:
+    """Rebuild the ``touched`` days (sorted) of the daily mart from ``rows``, and the trends of later days."""
     fresh = M.daily_aggregates(rows)
     existing = sinks.read_or_none(spark, mart_path, DAILY_BRAND_SENTIMENT)
     base = fresh

@@ -49,7 +49,11 @@ def _all_copies(spark: SparkSession, consumed_path: str, batch_id: int, touched:
     return current.unionByName(older)
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> list:
+    """Bring staging and rejects up to date; returns the dates of all copies of the batch's posts.
+
+    These cover every staging date that the batch, or an earlier unfinished try of it, changed.
+    """
     consumed_path, staging_path, rejects_path = (f"{root}/consumed", f"{root}/staging",
                                                  f"{root}/rejects")
     keep_batch(batch, batch_id, consumed_path)
@@ -81,6 +85,8 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     else:
         rejects = rejected
     rewrite_partitions(spark, rejects, rejects_path, "bucket", sorted(buckets), REJECT_STORE)
+    seen = validated.select("processing_date").where(F.col("processing_date").isNotNull()).distinct()
+    return sorted(r[0] for r in seen.collect())
 
 
 def run_staging(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
