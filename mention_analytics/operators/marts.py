@@ -98,20 +98,26 @@ def hourly_sentiment_trends(staged: DataFrame) -> DataFrame:
           F.sum("total_engagement").alias("hourly_engagement"))
 
 
-def viral_content(staged: DataFrame, as_of, days: int = 7) -> DataFrame:
+def viral_content(staged: DataFrame, as_of, days: int = 7, top: int | None = None) -> DataFrame:
     """Recent posts ranked within their brand by engagement, with virality.
 
-    Ranks use ``position_within`` (range-partitioned, skew-safe); the brand
-    mean comes from a map-side-combined aggregate joined back on brand.
+    Full ranks use ``position_within`` (range-partitioned, skew-safe).  With ``top``,
+    only that many posts of each brand are kept, and each task drops the others
+    before the shuffle.  The brand mean comes from a map-side-combined aggregate
+    joined back on brand.
     """
     recent = staged.where(since(F.col("processing_date"), as_of, days)).select(
         F.col("post_id").alias("content_id"), F.col("brand_mentioned").alias("brand_name"),
         "post_text", "platform", "sentiment_score", "sentiment_category", "total_engagement",
         F.to_date("post_timestamp").alias("post_date"))
     means = recent.groupBy("brand_name").agg(F.avg("total_engagement").alias("_mean"))
-    ranked = position_within(recent, ["brand_name"],
-                             [F.col("total_engagement").desc(), F.col("content_id").asc()],
-                             "engagement_rank")
+    order = [F.col("total_engagement").desc(), F.col("content_id").asc()]
+    if top is None:
+        ranked = position_within(recent, ["brand_name"], order, "engagement_rank")
+    else:
+        place = F.row_number().over(Window.partitionBy("brand_name").orderBy(*order))
+        ranked = recent.withColumn("engagement_rank", place).where(F.col("engagement_rank") <= top).withColumn(
+            "engagement_rank", F.col("engagement_rank").cast("bigint"))
     out = ranked.join(means, "brand_name", "left")
     virality = F.when(F.col("_mean") != 0, F.col("total_engagement") / F.col("_mean"))
     return out.select("content_id", "brand_name", "post_text", "platform", "sentiment_score",

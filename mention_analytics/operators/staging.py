@@ -122,6 +122,23 @@ def stage_posts(raw: DataFrame) -> DataFrame:
     return accepted(validate_posts(raw))
 
 
+def stage_days(raw: DataFrame, first, last=None) -> DataFrame:
+    """The rows of ``stage_posts`` whose processing date lies in ``first`` to ``last`` (default: no end).
+
+    Whole posts are shuffled for these dates only.  Of other dates, only the keys that decide which
+    copy of an id comes first take part; copies of different dates never tie on them.
+    """
+    day = F.col("ingestion_date")
+    wanted = day >= F.lit(first) if last is None else day.between(F.lit(first), F.lit(last))
+    timestamp, date = F.col("processing_timestamp"), F.col("processing_date")
+    arrival = F.struct(timestamp.isNull().alias("a"), timestamp.alias("b"), F.col("total_engagement").alias("c"),
+                       date.isNull().alias("d"), date.alias("e"))
+    elsewhere = clean_posts(raw.where(~F.coalesce(wanted, F.lit(False)))).groupBy("post_id").agg(
+        F.min(arrival).alias("_earliest"))
+    days = validate_posts(raw.where(wanted)).where(F.col("accepted")).join(elsewhere, "post_id", "left")
+    return days.where(F.col("_earliest").isNull() | (arrival < F.col("_earliest"))).select(*STAGING_COLUMNS)
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("accepted")).select(*STAGING_COLUMNS)
 

@@ -8,6 +8,8 @@ Date arguments default to fixed values so runs are reproducible; pass
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import config
@@ -27,10 +29,24 @@ def _staged(spark, base_dir):
     return staging.stage_posts(_raw(spark, base_dir))
 
 
+def _staged_since(spark, base_dir, as_of, days):
+    """Staged posts of the last ``days`` days before ``as_of`` and later."""
+    return staging.stage_days(_raw(spark, base_dir), as_of - dt.timedelta(days))
+
+
+def _staged_on(spark, base_dir, day):
+    return staging.stage_days(_raw(spark, base_dir), day, day)
+
+
 def _daily(spark, base_dir):
     return marts.daily_brand_sentiment(_staged(spark, base_dir))
 
 
+def _daily_since(spark, base_dir, as_of, days):
+    """Recent days of the daily mart, for views that do not show the trend against earlier days."""
+    return marts.daily_aggregates(_staged_since(spark, base_dir, as_of, days))
+
+
 # -- staging ---------------------------------------------------------------
 
 def stage_posts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +78,7 @@ def hourly_sentiment_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def viral_content(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
-    return marts.viral_content(_staged(spark, base_dir), as_of)
+    return marts.viral_content(_staged_since(spark, base_dir, as_of, 7), as_of)
 
 
 def sentiment_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,11 +103,12 @@ def brand_sentiment_summary(spark: SparkSession, base_dir: str,
 
 
 def top_viral_content(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
-    return views.top_viral_content(marts.viral_content(_staged(spark, base_dir), as_of), as_of)
+    return views.top_viral_content(
+        marts.viral_content(_staged_since(spark, base_dir, as_of, 7), as_of, top=5), as_of)
 
 
 def weekly_rollup(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
-    return views.weekly_rollup(_daily(spark, base_dir), as_of)
+    return views.weekly_rollup(_daily_since(spark, base_dir, as_of, 7), as_of)
 
 
 def sentiment_dashboard(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
@@ -102,19 +119,19 @@ def sentiment_dashboard(spark: SparkSession, base_dir: str, as_of=config.DEFAULT
 
 def brand_sentiment_trends(spark: SparkSession, base_dir: str,
                            as_of=config.DEFAULT_AS_OF_MONTH) -> DataFrame:
-    return views.brand_sentiment_trends(_daily(spark, base_dir), as_of)
+    return views.brand_sentiment_trends(_daily_since(spark, base_dir, as_of, 30), as_of)
 
 
 def engagement_quadrants(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
-    return views.engagement_quadrants(_daily(spark, base_dir), as_of)
+    return views.engagement_quadrants(_daily_since(spark, base_dir, as_of, 7), as_of)
 
 
 def platform_metrics(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
-    return views.platform_metrics(_staged(spark, base_dir), as_of)
+    return views.platform_metrics(_staged_since(spark, base_dir, as_of, 7), as_of)
 
 
 def platform_analysis(spark: SparkSession, base_dir: str, as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
-    return views.platform_analysis(views.platform_metrics(_staged(spark, base_dir), as_of))
+    return views.platform_analysis(platform_metrics(spark, base_dir, as_of))
 
 
 # -- text rules ------------------------------------------------------------
@@ -282,8 +299,7 @@ def priority_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def basic_metrics(spark: SparkSession, base_dir: str, run_date=config.DEFAULT_RUN_DATE) -> DataFrame:
-    day = _staged(spark, base_dir).where(F.col("processing_date") == F.lit(run_date).cast("date"))
-    return insights.basic_metrics(text_rules.keyword_sentiment(day))
+    return insights.basic_metrics(text_rules.keyword_sentiment(_staged_on(spark, base_dir, run_date)))
 
 
 def daily_analysis_rules(spark: SparkSession, base_dir: str, run_date=config.DEFAULT_RUN_DATE,
@@ -291,14 +307,14 @@ def daily_analysis_rules(spark: SparkSession, base_dir: str, run_date=config.DEF
     """Rule-based daily run; its files go under ``out_root`` (default: a fresh
     folder under the session's shared checkpoint root)."""
     root = out_root or config.new_work_dir(spark, "daily-analysis")
-    return daily.daily_analysis_rules(spark, _staged(spark, base_dir), run_date, root)
+    return daily.daily_analysis_rules(spark, _staged_on(spark, base_dir, run_date), run_date, root)
 
 
 def daily_analysis_model(spark: SparkSession, base_dir: str, run_date=config.DEFAULT_RUN_DATE,
                          out_root: str | None = None, model_factory=None) -> DataFrame:
     """Model-enriched daily run from stored replies; narrative needs ``model_factory``."""
     root = out_root or config.new_work_dir(spark, "daily-analysis")
-    return daily.daily_analysis_model(spark, _staged(spark, base_dir), _parsed(spark, base_dir),
+    return daily.daily_analysis_model(spark, _staged_on(spark, base_dir, run_date), _parsed(spark, base_dir),
                                       read_table(spark, base_dir, "brand_master"), run_date, root,
                                       model_factory)
 

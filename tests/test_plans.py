@@ -34,3 +34,13 @@ def test_ranked_slices_are_read_from_a_checkpoint(spark, sf001):
                              [F.col("total_engagement").desc(), F.col("post_id").asc()], "pos")
     plan = ranked._jdf.queryExecution().optimizedPlan().toString()
     assert "LogicalRDD" in plan
+
+
+def test_week_views_filter_dates_before_the_shuffle(spark, sf001):
+    plan = _plan(q.platform_metrics(spark, sf001))
+    filters = [line for line in plan.split("\n") if "FileScan" in line]
+    assert any("GreaterThanOrEqual(ingestion_date,2025-08-24)" in line for line in filters)
+
+
+def test_top_viral_posts_are_cut_before_the_shuffle(spark, sf001):
+    assert "WindowGroupLimit" in _plan(q.top_viral_content(spark, sf001))

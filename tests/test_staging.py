@@ -84,3 +84,16 @@ def test_table_rules_on_another_table(spark):
     got = {r.arrival: (r.accepted, r.reasons) for r in out.collect()}
     assert got == {1: (True, []), 2: (False, ["duplicate_id"]), 3: (False, ["null_name"]),
                    4: (False, ["long_name"]), 5: (True, [])}
+
+
+def test_days_staged_alone_equal_full_staging(spark, data_dir):
+    for folder in ("odd", "sf0.001"):
+        raw = read_table(spark, f"{data_dir}/{folder}", "social_posts")
+        # Copies of known posts on another date, arriving earlier, at the same time and later.
+        moved = raw.limit(300).withColumn("ingestion_date", F.date_add("ingestion_date", 9)).withColumn(
+            "processing_timestamp", F.expr("processing_timestamp + make_dt_interval(0, cast(likes % 3 as int) - 1)"))
+        raw = raw.unionByName(moved)
+        first, last = raw.select(F.expr("date_add(min(ingestion_date), 5)"), F.expr("date_add(min(ingestion_date), 30)")).first()
+        whole = staging.stage_posts(raw).where(F.col("processing_date").between(first, last))
+        days = staging.stage_days(raw, first, last)
+        assert whole.count() > 0 and whole.exceptAll(days).count() == 0 and days.exceptAll(whole).count() == 0
