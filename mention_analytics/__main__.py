@@ -5,12 +5,17 @@
         --out /lake/reports/brand_sentiment_summary [--format parquet|json|csv] [--master local[8]]
 
 The job's result is written with Spark (never collected); ``--show N``
-prints the first rows instead.
+prints the first rows instead.  ``--set name=value`` passes a job's own
+arguments, dates in ISO form:
+
+    python -m mention_analytics run basic_metrics --tables /data/tables --set run_date=2025-07-15 --show 1
+    python -m mention_analytics run build_layers --tables /data/tables --set root=/lake --show 12
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -23,6 +28,17 @@ def job_names() -> list[str]:
                   if fn.__module__ == queries.__name__ and not name.startswith("_"))
 
 
+def job_argument(text: str) -> tuple[str, object]:
+    """``name=value`` with an ISO date or time read as such."""
+    name, _, value = text.partition("=")
+    for read in (dt.date.fromisoformat, dt.datetime.fromisoformat):
+        try:
+            return name, read(value)
+        except ValueError:
+            pass
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="mention_analytics")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -30,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a named job")
     run.add_argument("job", choices=job_names())
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    run.add_argument("--set", action="append", default=[], type=job_argument, metavar="NAME=VALUE",
+                     help="argument of the job, e.g. as_of=2025-08-31; may be repeated")
     run.add_argument("--out", help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
@@ -40,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
     spark = build_session(args.master)
-    df = getattr(queries, args.job)(spark, args.tables)
+    df = getattr(queries, args.job)(spark, args.tables, **dict(args.set))
     if args.show:
         df.show(args.show, truncate=False)
     elif args.out:

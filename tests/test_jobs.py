@@ -118,3 +118,29 @@ def test_append_with_defaults(spark, scratch):
     r = sinks.read(spark, f"{scratch}/t", STAGING_POSTS).first()
     assert (r.is_verified_user, r.total_engagement, r.engagement_rate, r.data_quality_score) == (False, 0, 0.0, 1.0)
     assert r.user_id is None and r.sentiment_category is None and r.processing_date == DAY
+
+
+def test_command_line_arguments_are_read_as_dates():
+    from mention_analytics.__main__ import job_argument
+    assert job_argument("as_of=2025-08-31") == ("as_of", dt.date(2025, 8, 31))
+    assert job_argument("now=2025-08-31T10:00:00") == ("now", dt.datetime(2025, 8, 31, 10))
+    assert job_argument("root=/lake/a=b") == ("root", "/lake/a=b")
+
+
+def test_stopped_model_run_repeats_no_stored_call(spark, scratch):
+    # Posts and replies are made up for the test.
+    posts = spark.createDataFrame([(f"p{i}", f"post {i}", DAY) for i in range(40)],
+                                  "post_id string, post_text string, processing_date date")
+    brands = spark.createDataFrame([(1, "Nova")], "brand_id long, brand_name string")
+
+    def failing():
+        def model(prompt):
+            assert "Nova" in prompt
+            raise RuntimeError("no service")
+        return model
+
+    first = daily.model_analysis_run(spark, posts.limit(25), brands, failing, scratch, slices=2)
+    assert {(r.source, r.reply_reason) for r in first.collect()} == {("rules", "call_error")}
+    again = daily.model_analysis_run(spark, posts, brands, lambda: lambda prompt: "no answer", scratch, slices=2)
+    assert sorted(r.reply_reason for r in again.collect()) == ["call_error"] * 25 + ["not_json"] * 15
+    assert spark.read.parquet(f"{scratch}/model_replies").count() == 40
