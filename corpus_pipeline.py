@@ -8,31 +8,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mention_analytics.config import new_work_dir
 from mention_analytics.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not listed; the list is broadcast only if Spark finds it small."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents with toxic passages; documents without text stay."""
     return toxicity.drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts; rows without an id stay."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept and doc_id is not null"))
+    """Keep one document of each group of equal texts."""
+    return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group; rows without an id stay."""
-    groups = simhash.near_duplicate_groups(docs, width=3, distance=3)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    """Keep the first document of each near-duplicate group."""
+    return simhash.drop_near_duplicates(docs, width=3, distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mention_analytics.llm.cuckoo import CuckooFilter
@@ -46,10 +46,10 @@ class DigestIndex:
                 del self.content[digest]
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``digest`` of the text without white space, and ``n_points`` of the original."""
+def text_digests(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, ``digest`` of the text without white space, ``n_points`` of the original, and ``more``."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.unhex(F.sha2(F.translate(text, WHITE_SPACE, ""), 256)).alias("digest"),
+    return docs.select("doc_id", *more, F.unhex(F.sha2(F.translate(text, WHITE_SPACE, ""), 256)).alias("digest"),
                        F.length(text).cast("long").alias("n_points"))
 
 
@@ -91,3 +91,18 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     return digests.join(duplicate_groups(digests), "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with exactly one row of each group of equal texts, unchanged.
+
+    That row is the one :func:`exact_duplicates` keeps; of rows repeated under its id, the longest text.
+    Rows without an id stay only if no equal text has one.  Rows are matched by id and digest, so neither
+    a frequent text nor another text under the same id brings many rows together.
+    """
+    owner = lambda id_: F.coalesce(F.col(id_).cast("string"), F.lit("")).alias("owner")
+    rows = text_digests(docs, F.struct("*").alias("row"), owner("doc_id"))
+    place = F.row_number().over(Window.partitionBy("digest", "owner").orderBy(F.desc("n_points"), "row.text"))
+    keepers = duplicate_groups(text_digests(docs)).select("digest", owner("keep_id"))
+    return (rows.withColumn("place", place).where("place = 1")
+            .join(keepers, ["digest", "owner"], "left_semi").select("row.*"))

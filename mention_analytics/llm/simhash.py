@@ -136,19 +136,31 @@ def fingerprint_links(fps: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 3, distance: int = 3) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
+    """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, ``text_hash``, ``kept``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked; ``component_id`` is
     the smallest ``doc_id`` reachable over links.  Null and blank texts have fingerprint zero and are
     linked like any other; repeated rows stay; a null ``doc_id`` takes its group's id, which is null
-    only if the group has no other.  Other columns are ignored, and an empty table gives no rows.
+    only if the group has no other.  ``kept`` marks one text of each group, under its smallest id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shared_root(docs.sparkSession)
-    prints = with_fingerprint(docs.select("doc_id", "text"), width).select("doc_id", "fp").checkpoint()
-    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    prints = with_fingerprint(hashed, width).select("doc_id", "text_hash", "fp").checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    nodes = prints.groupBy("fp").agg(F.min(row).alias("first"))
     members = connected_components(fingerprint_links(nodes.select("fp"), distance)).withColumnRenamed("node", "fp")
     placed = nodes.join(members, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(lowest, "component").select("fp", "component_id")
+    lowest = placed.groupBy("component").agg(F.min("first").alias("lowest"))
+    groups = placed.join(lowest, "component").select("fp", "lowest")
     return prints.join(groups, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
+        F.col("lowest.doc_id").alias("component_id"), "text_hash", row.eqNullSafe(F.col("lowest")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3) -> DataFrame:
+    """``docs`` with one text of each near-duplicate group, unchanged; full copies of that row stay with it."""
+    dropped = near_duplicate_groups(docs, width, distance).where("not kept").select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"))
+    same = (F.xxhash64(docs["text"]) == dropped["dropped_hash"]) & docs["doc_id"].eqNullSafe(dropped["dropped_id"])
+    return docs.join(dropped, same, "left_anti")

@@ -252,3 +252,20 @@ def test_learned_operators_on_odd_and_empty_rows(spark):
                    language_id.identify_languages(none), toxicity.score_toxicity(none, labels),
                    repeats.remove_repeats(none, repeats.Words, 20, True)):
         assert result.count() == 0
+
+
+def test_dropping_duplicates_leaves_one_row_of_each_text(spark):
+    near = " ".join(f"t{i}" for i in range(300))
+    rows = [(1, "a b"), (2, "ab"), (2, "other text"), (2, "other text"), (3, "a  b"), (None, "ab"), (None, "alone here"),
+            (None, "alone here"), (4, None), (5, " "), (6, near), (7, near.replace("t150 ", "u150 ")), (7, "seven")]
+    docs = spark.createDataFrame([(i, t, "en", "d") for i, t in rows], "doc_id long, text string, owner string, digest string")
+    once = exact_dedup.drop_exact_duplicates(docs)
+    assert once.columns == docs.columns
+    texts = lambda frame: sorted(((r.doc_id or 0, r.text or "") for r in frame.collect()))
+    exact = [(0, "alone here"), (2, "other text"), (3, "a  b"), (5, " "), (6, near), (7, rows[11][1]), (7, "seven")]
+    assert texts(once) == sorted(exact)
+    groups = simhash.near_duplicate_groups(docs).where("doc_id in (6, 7)").select("component_id").collect()
+    assert sorted(r[0] for r in groups) == [6, 6, 7]
+    left = simhash.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert [i for i, t in texts(left) if i in (6, 7)] == [6, 7] and (7, "seven") in texts(left)
