@@ -79,22 +79,29 @@ def report_brands(names: DataFrame, k: int = 10) -> DataFrame:
 
 
 def summary_stats(analyzed: DataFrame, k: int = 10) -> DataFrame:
+    """Counts of all posts with the first ``k`` brand names and the ``k`` most frequent topics.
+
+    Posts are read once: each is turned into the entries it adds to, which are counted by kind and name.
+    """
     label = F.col("sentiment.sentiment_label")
-    counts = analyzed.agg(
-        F.count(F.lit(1)).alias("total_posts"),
-        F.count_if(label == "positive").alias("positive"),
-        F.count_if(label == "negative").alias("negative"),
-        F.count_if(label == "neutral").alias("neutral"),
-        F.count_if(F.col("response_priority") == "high").alias("high_priority"))
-    brand_text = report_brands(distinct_brands(analyzed), k)
-    topics = common_topics(topic_counts(analyzed), k).agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("topic_rank", "topic"))),
-                                 lambda t: t["topic"]), ", ").alias("topics"))
-    merged = counts.unionByName(brand_text, allowMissingColumns=True).unionByName(
-        topics, allowMissingColumns=True)
-    return merged.agg(*[F.max(c).alias(c) for c in
-                        ["total_posts", "positive", "negative", "neutral", "high_priority"]],
-                      F.max("brands").alias("brands"), F.max("topics").alias("topics"))
+    flags = {"total_posts": F.lit(True), "positive": label == "positive", "negative": label == "negative",
+             "neutral": label == "neutral", "high_priority": F.col("response_priority") == "high"}
+    entry = lambda kind, name: F.struct(F.lit(kind).alias("kind"), name.alias("name"))
+    none = F.array().cast("array<struct<kind:string,name:string>>")
+    entries = F.concat(
+        F.array(*[F.when(flag, entry(kind, F.lit(""))) for kind, flag in flags.items()]),
+        F.coalesce(F.transform("brands", lambda b: entry("brand", b["brand_name"])), none),
+        F.coalesce(F.transform("topics", lambda t: entry("topic", t)), none))
+    counted = (analyzed.select(F.explode(entries).alias("e")).where(F.col("e.name").isNotNull())
+               .groupBy("e.kind", "e.name").agg(F.count(F.lit(1)).alias("n")))
+    kind = F.col("kind")
+    order = [F.when(kind == "topic", -F.col("n")).otherwise(0), "name"]
+    top = counted.withColumn("place", F.row_number().over(Window.partitionBy("kind").orderBy(*order))).where(
+        F.col("place") <= k)
+    names = lambda wanted: F.array_join(F.transform(F.sort_array(F.collect_list(
+        F.when(kind == wanted, F.struct("place", "name")))), lambda s: s["name"]), ", ")
+    return top.agg(*[F.coalesce(F.sum(F.when(kind == c, F.col("n"))), F.lit(0)).alias(c) for c in flags],
+                   names("brand").alias("brands"), names("topic").alias("topics"))
 
 
 def action_items(analyzed: DataFrame) -> DataFrame:
