@@ -97,13 +97,12 @@ def learn_tagger(docs: DataFrame, labels: DataFrame) -> ChainTagger:
 def _marginals(tagger: ChainTagger) -> Callable:
     """A function from a text to its word count, the words with known features and their probabilities."""
     plain, known = float("nan"), {}
-    prefixes = {f[:3] for f in tagger.features if not f.startswith(b"=")}
-    short = {f[1:] for f in tagger.features if f.startswith(b"=") and len(f) < 4}
+    starts = {f[:3] for f in tagger.features}
 
     def score(word: bytes) -> float:
         if len(known) > REMEMBERED:
             known.clear()
-        found = tagger.score(word) if word[:3] in prefixes or word in short else None
+        found = tagger.score(word) if word[:3] in starts or b"=" + word in tagger.features else None
         known[word] = value = plain if found is None else found
         return value
 

@@ -241,6 +241,24 @@ def test_held_out_languages_and_toxicity(spark, data_dir):
     assert np.mean([r.predicted for r in rated if r.toxic == 0]) < 0.02
 
 
+def made_up_toxicity():
+    """A tagger for the invented toxic word "zork", which begins the harmless "zorkable"."""
+    rand, words = random.Random(5), [f"{a}{b}" for a in "bcdfghklmn" for b in ("ado", "eli", "imu", "oka", "uro")]
+    texts = [rand.choices(words, k=48) for _ in range(240)]
+    for i, text in enumerate(texts):
+        text[i % 40 + 2] = "zorkable" if i % 4 else "zork"
+    return toxicity.fit_tagger([" ".join(t) for t in texts], [i % 4 == 0 for i in range(len(texts))])
+
+
+def test_toxic_word_that_begins_a_harmless_one_is_scored():
+    tagger = made_up_toxicity()
+    assert set(tagger.features) == {b"=zork"}
+    measure = toxicity._marginals(tagger)
+    _, places, chances = measure("bado celi zork dimu foka")
+    assert places.tolist() == [2] and chances[0] > 0.5
+    assert not len(measure("bado celi zorkable dimu foka")[1])
+
+
 def test_learned_operators_on_odd_and_empty_rows(spark):
     docs, none = table(spark, ODD), table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
