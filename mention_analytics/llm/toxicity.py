@@ -100,14 +100,14 @@ def _marginals(tagger: ChainTagger) -> Callable:
     starts = {f[:3] for f in tagger.features}
 
     def score(word: bytes) -> float:
-        if len(known) > REMEMBERED:
-            known.clear()
         found = tagger.score(word) if word[:3] in starts or b"=" + word in tagger.features else None
         known[word] = value = plain if found is None else found
         return value
 
     def measure(text: str | None) -> tuple[int, np.ndarray, np.ndarray]:
         words = words_of(text)
+        if len(known) > REMEMBERED:
+            known.clear()
         for word in set(words).difference(known):
             score(word)
         scores = np.fromiter(map(known.get, words, repeat(plain)), np.float64, len(words))

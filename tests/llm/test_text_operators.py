@@ -259,6 +259,13 @@ def test_toxic_word_that_begins_a_harmless_one_is_scored():
     assert not len(measure("bado celi zorkable dimu foka")[1])
 
 
+def test_forgetting_words_keeps_those_of_the_text_at_hand(monkeypatch):
+    monkeypatch.setattr(toxicity, "REMEMBERED", 3)
+    measure = toxicity._marginals(made_up_toxicity())
+    for text in ("zork bado", "zork celi dimu foka", "zork guro hado", "zork keli limu moka nuro"):
+        assert measure(text)[1].tolist() == [0]
+
+
 def test_learned_operators_on_odd_and_empty_rows(spark):
     docs, none = table(spark, ODD), table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
