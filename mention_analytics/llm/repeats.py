@@ -120,8 +120,10 @@ def _window_rows(parts: pd.Series, unit: type, length: int) -> tuple[np.ndarray,
 def _repeated(rows: pd.DataFrame, unit: type, length: int, later_only: bool) -> pd.DataFrame:
     """Spans of repeated windows among rows that hold all windows of their anchors.
 
-    Equal parts are told apart by their first row only, so many copies cost one comparison.
+    Equal parts are told apart by their first row only, so many copies cost one comparison.  Rows of one
+    place come from repeated documents and count once.
     """
+    rows = rows.drop_duplicates(["key", "start"])
     rows = rows.assign(doc_id=rows["doc_id"].fillna(np.iinfo(np.int64).max).astype(np.int64))
     rows = rows.sort_values(["doc_id", "key", "start"], ignore_index=True)
     whole = rows.duplicated("part", keep="first" if later_only else False)

@@ -180,6 +180,17 @@ def test_repeats_match_direct_search(spark, unit, length, later):
         assert found[i] == (len(p), int(gone[i].sum()), runs, hashlib.sha256(units.join(p, ~gone[i])).hexdigest())
 
 
+@pytest.mark.parametrize("unit, length, later", [(repeats.Words, 20, True), (repeats.Bytes, 200, False)])
+def test_rows_repeated_with_their_id_are_one_document(spark, unit, length, later):
+    alone, shared = (" ".join(f"{c}{i}" for i in range(90)) for c in "ab")
+    rows = [(1, alone), (1, alone), (None, alone[::-1]), (None, alone[::-1]), (2, shared), (2, shared), (3, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeats.remove_repeats(docs, unit, length, later).collect()
+    gone = sorted((r.doc_id or 0, r.n_removed) for r in found)
+    size = len(unit().split(shared))
+    assert gone == [(0, 0), (0, 0), (1, 0), (1, 0), *[(2, 0 if later else size)] * 2, (3, size)]
+
+
 def test_encoding_equals_the_tokenizer_library(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
