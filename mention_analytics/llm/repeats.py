@@ -3,6 +3,9 @@
 Comparing all windows would move many times the text.  Each window is therefore filed under an anchor, a
 short run of tokens inside it that depends on its content alone.  Only anchors that occur more than once
 can hold repeated windows; just their surroundings are partitioned by anchor, sorted and compared.
+
+Surroundings of a very common anchor would all meet in one task.  They are compared where they are cut
+out, some thousands at a time, and only the first of equal windows go on, each dealt out by its own hash.
 """
 
 from __future__ import annotations
@@ -22,6 +25,11 @@ from mention_analytics.llm.windows import anchor_runs, window_hashes
 
 #: Word hashes remembered by a task before it starts afresh.
 REMEMBERED = 1_000_000
+#: Occurrences from which an anchor is crowded, and surroundings of such anchors compared at a time.
+CROWD, CROWD_ROWS = 5_000, 20_000
+#: Columns of surroundings: ``part`` is empty for a single window filed under its own hash, and null
+#: where the tokens from ``start`` to ``end`` are already known to be repeated.
+NEAR = ["anchor", "doc_id", "key", "start", "end", "part"]
 BYTE_CODES = np.random.default_rng(42).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -80,29 +88,37 @@ def _anchors(docs: DataFrame, unit: type, length: int) -> DataFrame:
     return docs.select("key", "text").mapInPandas(find, "key long, anchor long, n long")
 
 
-def _surroundings(shared: DataFrame, unit: type, length: int) -> DataFrame:
-    """Hashes of the windows filed under shared anchors: ``anchor, doc_id, key, start, windows``."""
+def _surroundings(shared: DataFrame, unit: type, length: int, later_only: bool) -> DataFrame:
+    """Hashes or text of the windows filed under shared anchors, with the columns of ``NEAR``."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         units, unpack = unit(), zstandard.ZstdDecompressor()
+        rows, crowd = [], []
         for batch in batches:
-            rows = []
-            for doc_id, key, packed, anchors in zip(batch["doc_id"].astype("Int64"), batch["key"], batch["packed"],
-                                                    batch["anchors"]):
+            for doc_id, key, packed, anchors, crowded in zip(batch["doc_id"].astype("Int64"), batch["key"],
+                                                             batch["packed"], batch["anchors"], batch["crowded"]):
                 text = unpack.decompress(packed)
                 codes = units.codes(units.split(text.decode("utf-8")))
                 first, count, anchor = anchor_runs(codes, length, unit.gram)
+                anchor = anchor.view(np.int64)
                 hashes = None if unit is Bytes else window_hashes(codes, length)
-                for i in np.flatnonzero(np.isin(anchor.view(np.int64), anchors)):
+                at = np.flatnonzero(np.isin(anchor, anchors))
+                for i, is_crowded in zip(at, np.isin(anchor[at], crowded)):
                     start, end = int(first[i]), int(first[i] + count[i])
                     part = (text[start:end + length - 1] if unit is Bytes
                             else hashes[start:end].tobytes())
-                    rows.append((int(anchor[i].view(np.int64)), doc_id, key, start, part))
+                    (crowd if is_crowded else rows).append((int(anchor[i]), doc_id, key, start, end + length - 1, part))
+                    if len(crowd) >= CROWD_ROWS:
+                        yield _repeated(pd.DataFrame(crowd, columns=NEAR), unit, length, later_only, onward=True)
+                        crowd = []
                 if len(rows) > 50_000:
-                    yield pd.DataFrame(rows, columns=["anchor", "doc_id", "key", "start", "part"])
+                    yield pd.DataFrame(rows, columns=NEAR)
                     rows = []
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "key", "start", "part"])
+            yield pd.DataFrame(rows, columns=NEAR)
+            rows = []
+        if crowd:
+            yield _repeated(pd.DataFrame(crowd, columns=NEAR), unit, length, later_only, onward=True)
 
-    return shared.mapInPandas(cut, "anchor long, doc_id long, key long, start long, part binary")
+    return shared.mapInPandas(cut, "anchor long, doc_id long, key long, start long, end long, part binary")
 
 
 def _window_rows(parts: pd.Series, unit: type, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,19 +133,27 @@ def _window_rows(parts: pd.Series, unit: type, length: int) -> tuple[np.ndarray,
     return np.frombuffer(joined, np.uint64), part, place
 
 
-def _repeated(rows: pd.DataFrame, unit: type, length: int, later_only: bool) -> pd.DataFrame:
-    """Spans of repeated windows among rows that hold all windows of their anchors.
+def _merged(spans: pd.DataFrame) -> pd.DataFrame:
+    """The same tokens in as few spans as possible."""
+    spans = spans.sort_values(["key", "start"], ignore_index=True)
+    key, start, end = spans["key"].to_numpy(), spans["start"].to_numpy(), spans.groupby("key")["end"].cummax().to_numpy()
+    opens = np.r_[True, (key[1:] != key[:-1]) | (start[1:] > end[:-1])][:len(key)]
+    closes = np.r_[opens[1:], True][:len(key)]
+    return pd.DataFrame({"key": key[opens], "start": start[opens], "end": end[closes]})
+
+
+def _repeated(rows: pd.DataFrame, unit: type, length: int, later_only: bool, onward: bool = False) -> pd.DataFrame:
+    """Spans of windows that repeat among the given surroundings: ``key, start, end``.
 
     Equal parts are told apart by their first row only, so many copies cost one comparison.  Rows of one
-    place come from repeated documents and count once.
+    place come from repeated documents and count once.  With ``onward``, the result has the columns of
+    ``NEAR``, and the first of equal windows follow the spans, to be compared with those of other tasks.
     """
     rows = rows.drop_duplicates(["key", "start"])
     rows = rows.assign(doc_id=rows["doc_id"].fillna(np.iinfo(np.int64).max).astype(np.int64))
     rows = rows.sort_values(["doc_id", "key", "start"], ignore_index=True)
-    whole = rows.duplicated("part", keep="first" if later_only else False)
-    copies, kinds = rows[whole], rows[~rows.duplicated("part")].reset_index(drop=True)
-    sizes = copies["part"].str.len().astype(np.int64)
-    spans = copies[["key", "start"]].assign(end=copies["start"] + (sizes if unit is Bytes else sizes // 8 + length - 1))
+    spans = rows.loc[rows.duplicated(["anchor", "part"], keep="first" if later_only else False), ["key", "start", "end"]]
+    kinds = rows[(rows["part"] != b"") & ~rows.duplicated(["anchor", "part"])].reset_index(drop=True)
     hashes, part, place = _window_rows(kinds["part"], unit, length)
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
@@ -140,17 +164,29 @@ def _repeated(rows: pd.DataFrame, unit: type, length: int, later_only: bool) ->
     at = np.flatnonzero(hit)
     opens = np.r_[True, (np.diff(at) != 1) | (np.diff(part[at]) != 0)][:len(at)]
     closes = np.r_[opens[1:], True][:len(at)]
-    start = kinds["start"].to_numpy()[part] + place
-    return pd.concat([spans, pd.DataFrame({"key": kinds["key"].to_numpy()[part[at[opens]]], "start": start[at[opens]],
-                                           "end": start[at[closes]] + length})])
+    keys, start = kinds["key"].to_numpy()[part], kinds["start"].to_numpy()[part] + place
+    spans = pd.concat([spans, pd.DataFrame({"key": keys[at[opens]], "start": start[at[opens]],
+                                            "end": start[at[closes]] + length})])
+    if not onward:
+        return spans
+    spans, first = _merged(spans), order[np.r_[True, ~same]]
+    windows = pd.DataFrame({"anchor": hashes[first].view(np.int64), "doc_id": kinds["doc_id"].to_numpy()[part[first]],
+                            "key": keys[first], "start": start[first], "end": start[first] + length, "part": b""})
+    return pd.concat([spans.assign(anchor=spans["key"], doc_id=0, part=None)[NEAR], windows])
 
 
 def repeated_spans(docs: DataFrame, packed: DataFrame, unit: type, length: int, later_only: bool) -> DataFrame:
     """Spans of tokens covered by repeated windows, gathered by document: ``key, spans``."""
     anchors = _anchors(docs, unit, length)
-    often = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor")
-    shared = anchors.join(often, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    near = _surroundings(packed.join(shared, "key"), unit, length)
+    often = anchors.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1")
+    shared = anchors.join(often, "anchor").groupBy("key").agg(
+        F.collect_set("anchor").alias("anchors"),
+        F.collect_set(F.when(F.col("total") >= CROWD, F.col("anchor"))).alias("crowded"))
+    near = _surroundings(packed.join(shared, "key"), unit, length, later_only)
+
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        known = rows["part"].isna()
+        return pd.concat([rows.loc[known, ["key", "start", "end"]], _repeated(rows[~known], unit, length, later_only)])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -162,10 +198,10 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, unit: type, length: int,
             if cut or (held and held[-1]["anchor"].iloc[-1] != last):
                 ready = pd.concat([*held, batch[:cut]], ignore_index=True)
                 held = []
-                yield _repeated(ready, unit, length, later_only)
+                yield judge(ready)
             held.append(batch[cut:])
         if held:
-            yield _repeated(pd.concat(held, ignore_index=True), unit, length, later_only)
+            yield judge(pd.concat(held, ignore_index=True))
 
     return (unit.deal(near, "anchor").sortWithinPartitions("anchor")
             .mapInPandas(compare, "key long, start long, end long")

@@ -161,9 +161,7 @@ def test_packing_opens_few_bins_and_never_overfills():
     assert packing.pack([("big", 900), ("a", 10), ("b", 10)], bins=3) == {"big": 0, "a": 1, "b": 2}
 
 
-@pytest.mark.parametrize("unit, length, later", [(repeats.Words, 20, True), (repeats.Bytes, 200, False)])
-def test_repeats_match_direct_search(spark, unit, length, later):
-    texts = [*sample_texts(), "again and " * 60, "y" * 500, "z" * 199]
+def assert_repeats_match_direct_search(spark, texts, unit, length, later):
     found = by_id(repeats.remove_repeats(table(spark, texts), unit, length, later), "n_units", "n_removed", "n_spans",
                   "kept_sha256")
     units, places = unit(), defaultdict(list)
@@ -180,6 +178,30 @@ def test_repeats_match_direct_search(spark, unit, length, later):
         assert found[i] == (len(p), int(gone[i].sum()), runs, hashlib.sha256(units.join(p, ~gone[i])).hexdigest())
 
 
+@pytest.mark.parametrize("unit, length, later", [(repeats.Words, 20, True), (repeats.Bytes, 200, False)])
+def test_repeats_match_direct_search(spark, unit, length, later):
+    texts = [*sample_texts(), "again and " * 60, "y" * 500, "z" * 199]
+    assert_repeats_match_direct_search(spark, texts, unit, length, later)
+
+
+@pytest.mark.parametrize("unit, length, later", [(repeats.Words, 20, True), (repeats.Bytes, 200, False)])
+def test_surroundings_of_a_common_passage_do_not_meet_in_one_task(spark, monkeypatch, unit, length, later):
+    rand, most = random.Random(3), []
+    some = lambda n: " ".join(f"w{rand.randrange(400)}" for _ in range(n))
+    passage, line = some(70), some(12)
+    texts = [f"{some(30)} {(passage, line)[i % 2]} {some(30)}" for i in range(300)] + [passage, passage, "y" * 500, None]
+
+    def deal(near, by):
+        most.append(max(r["count"] for r in near.groupBy(by).count().collect()))
+        return near.repartition(by)
+
+    monkeypatch.setattr(repeats, "CROWD", 30, raising=False)
+    monkeypatch.setattr(repeats, "CROWD_ROWS", 100, raising=False)
+    monkeypatch.setattr(unit, "deal", deal)
+    assert_repeats_match_direct_search(spark, texts, unit, length, later)
+    assert most[0] < 100
+
+
 @pytest.mark.parametrize("unit, length, later", [(repeats.Words, 20, True), (repeats.Bytes, 200, False)])
 def test_rows_repeated_with_their_id_are_one_document(spark, unit, length, later):
     alone, shared = (" ".join(f"{c}{i}" for i in range(90)) for c in "ab")
