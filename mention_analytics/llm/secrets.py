@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mention_analytics.llm.spans import let, matches
+
 #: Kinds with a fixed shape: pattern, and the shortest length of the value (group 2) or whole match.
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12)
 ACCESS = (r"AKIA[A-Z0-9]{14,}", 0, 18)
@@ -15,6 +17,8 @@ HEX = (r"[0-9a-f]{16,}", 0, 16)
 #: Whole runs of 20 or more key characters with at least one digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
+#: Characters of a candidate whose windows are measured in one go.
+BLOCK = 256
 #: Bits per character that a window must reach, by the characters the candidate consists of.
 CLASSES = ((r"^[0-9]+$", 3.2), (r"^[0-9A-Fa-f-]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.5), (r"", 3.8))
 #: Harmless strings: UUIDs, dates and times, and placeholders.
@@ -22,54 +26,44 @@ ALLOWED = (r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"^[0-9]{4}-[0-9]
 
 
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """``(start, kind, end, value)`` of all matches whose group is long enough.
-
-    The text between matches and the matches themselves alternate, so their lengths give the offsets.
-    """
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-
-    def step(state: Column, row: Column) -> Column:
-        start = state["at"] + F.length(row["gap"])
-        end = start + F.coalesce(F.length(row["whole"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), row["value"].alias("value"))
-        good = F.coalesce(F.length(row["value"]) >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(span)))
-                        .otherwise(state["found"]).alias("found"))
-
-    found = F.aggregate(rows, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    """``(start, kind, end, value)`` of all matches whose group is long enough."""
+    long_enough = F.filter(matches(text, pattern, group), lambda m: F.length(m["value"]) >= least)
+    return F.transform(long_enough, lambda m: F.struct(
+        m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"), m["value"].alias("value")))
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
-    """Highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
+    """Highest Shannon entropy, in bits per character, of any ``window`` characters of an ASCII string in a row.
 
-    Moving the window by one changes two counts ``c`` in the sum of ``c * log2(c)``; only those two
-    terms are computed anew.
+    The string is cut into blocks that overlap by a window.  Within a block, ``counts`` holds one
+    character for each of the 128 codes, whose own code is the number of its occurrences in the window plus
+    32; a character that enters or leaves changes one count ``c`` and its term in the sum of ``c * log2(c)``.
     """
-    term = lambda c: c * F.log2(F.greatest(c, F.lit(1)))
-    count = lambda part, char: (F.length(part) - F.length(F.replace(part, char, F.lit("")))).cast("double")
-
-    def enter(total: Column, part: Column, char: Column) -> Column:
-        c = count(part, char)
-        return total + term(c + 1) - term(c)
-
-    first = F.aggregate(F.sequence(F.lit(1), F.lit(window)), F.lit(0.0),
-                        lambda s, i: enter(s, value.substr(F.lit(1), i - 1), value.substr(i, F.lit(1))))
-
-    def move(state: Column, i: Column) -> Column:
-        stay, gone, new = value.substr(i + 1, F.lit(window - 1)), value.substr(i, F.lit(1)), value.substr(
-            i + window, F.lit(1))
-        c = count(stay, gone)
-        total = enter(state["total"] - term(c + 1) + term(c), stay, new)
-        return F.struct(total.alias("total"), F.least(state["low"], total).alias("low"))
-
-    steps = F.when(F.length(value) > window, F.sequence(F.lit(1), F.length(value) - window)).otherwise(
-        F.array().cast("array<int>"))
-    low = F.aggregate(steps, F.struct(first.alias("total"), first.alias("low")), move, lambda s: s["low"])
-    return F.log2(F.lit(float(window))) - low / window
+    term = lambda c: c * F.log2(F.greatest(c, F.lit(1)).cast("double"))
+    blocks = f"(.{{1,{BLOCK}}})(?=(.{{0,{window - 1}}}))"
+    parts = F.zip_with(F.regexp_extract_all(value, F.lit(blocks), F.lit(1)),
+                       F.regexp_extract_all(value, F.lit(blocks), F.lit(2)), lambda a, b: F.concat(a, b))
+
+    def count(state: Column, char: Column, change: int) -> Column:
+        def changed(known: Column) -> Column:
+            c = known["code"] - 32
+            return F.struct(
+                F.overlay(state["counts"], F.char(known["code"] + change), known["place"], F.lit(1)).alias("counts"),
+                (state["total"] + term(c + change) - term(c)).alias("total"))
+        return let(let(F.ascii(char) + 1, lambda at: F.struct(
+            at.alias("place"), F.ascii(state["counts"].substr(at, F.lit(1))).alias("code"))), changed)
+
+    def lowest(part: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            entered = count(state, part.substr(i, F.lit(1)), 1)
+            moved = let(entered, lambda s: F.when(i > window, count(s, part.substr(i - window, F.lit(1)), -1)).otherwise(s))
+            return let(moved, lambda s: F.struct(s["counts"].alias("counts"), s["total"].alias("total"), F.when(
+                i >= window, F.least(state["low"], s["total"])).otherwise(state["low"]).alias("low")))
+        start = F.struct(F.lit(" " * 128).alias("counts"), F.lit(0.0).alias("total"),
+                         F.lit(float("inf")).alias("low"))
+        return F.aggregate(F.sequence(F.lit(1), F.length(part)), start, step, lambda s: s["low"])
+
+    return F.log2(F.lit(float(window))) - F.array_min(F.transform(parts, lowest)) / window
 
 
 def _random_looking(value: Column) -> Column:

@@ -264,6 +264,17 @@ def test_window_entropy_equals_direct_counts(spark):
         assert found == pytest.approx(direct)
 
 
+def test_long_strings_are_scanned_whole(spark):
+    """Made-up random strings: the work must not grow with the square of their length."""
+    rand = random.Random(3)
+    letters = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)]))
+    texts = ["".join(rand.choices(letters, k=200_000)), "aA" * 2000 + "1" + "".join(rand.sample(letters, 30)) + "bB" * 2000,
+             " ".join("".join(rand.choices("0123456789abcdef", k=17)) for _ in range(20_000))]
+    found = by_id(secrets.find_secrets(table(spark, texts)), "n_hex", "spans")
+    assert found[0][1].endswith("entropy:0:200000") and found[1][1] == "entropy:0:8031"
+    assert found[2][0] == 20_000 and found[2][1].endswith("hex:359982:359999")
+
+
 def test_held_out_languages_and_toxicity(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
