@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mention_analytics.llm import (bpe, decontaminate, exact_dedup, language_id, repeats, secrets, sharding,
-                                   simhash, toxicity)
+from mention_analytics.llm import (bpe, decontaminate, exact_dedup, language_id, personal_data, repeats, secrets,
+                                   sharding, simhash, toxicity)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -42,6 +42,11 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return secrets.find_secrets(_table(spark, base_dir, "documents"))
 
 
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mail addresses, telephone numbers and other personal data in every document, as spans."""
+    return personal_data.find_personal_data(_table(spark, base_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text decoded from them."""
     return bpe.encoding_digests(_table(spark, base_dir, "documents"))
