@@ -26,7 +26,7 @@ def load_staging(raw: DataFrame, staging_path: str, rejects_path: str) -> dict:
     shared_root(raw.sparkSession)
     validated = staging.validate_posts(raw).checkpoint()
     sinks.replace_table(staging.accepted(validated), staging_path, ["processing_date"])
-    staging.rejected(validated).write.mode("overwrite").parquet(rejects_path)
+    sinks.replace_table(staging.rejected(validated), rejects_path)
     counts = validated.agg(F.count_if(F.col("accepted")).alias("accepted"),
                            F.count_if(~F.col("accepted")).alias("rejected")).first()
     dropped = raw.where(F.col("text").isNull() | F.col("brand_mentioned").isNull()).count()
@@ -45,8 +45,7 @@ def load_daily_brand_metrics(spark: SparkSession, staged: DataFrame, mart_path:
     if history is not None:
         history = history.where(F.col("date_key") < F.lit(day))
     rows = marts.daily_brand_sentiment(staged, day=day, history=history)
-    rows = rows.checkpoint() if history is not None else rows
-    sinks.replace_partition(rows, mart_path, "date_key", day)
+    sinks.replace_partitions(rows, mart_path, ["date_key"], [day])
     stored = sinks.read(spark, mart_path, DAILY_BRAND_SENTIMENT).where(F.col("date_key") == F.lit(day))
     return stored.select(*marts.DAILY_COLUMNS), f"Daily brand metrics loaded successfully for {day.isoformat()}"
 
@@ -105,8 +104,8 @@ def model_analysis_run(spark: SparkSession, staged: DataFrame, brands: DataFrame
     parsed = replies.parse_replies(stored)
     reasons = replies.latest_replies(parsed, "insights", ["reason"]).select("post_id", F.col("reason").alias("reply_reason"))
     found = replies.model_insights(posts.join(reasons, "post_id", "left"), parsed, brands, keep=("reply_reason",))
-    found.write.mode("overwrite").parquet(f"{root}/insights")
-    return spark.read.schema(found.schema).parquet(f"{root}/insights").select(
+    sinks.replace_table(found, f"{root}/insights")
+    return sinks.read(spark, f"{root}/insights", found.schema).select(
         "post_id", "reply_reason", "source", "sentiment.sentiment_score", "sentiment.sentiment_label",
         F.col("brands.brand_name").alias("brands"), "requires_response", "response_priority")
 
@@ -125,12 +124,12 @@ def refresh_post_engagement(spark: SparkSession, grown: DataFrame, staging_path:
         changed = changed | (F.col(f"new_{c}") > F.col(c))
     dates = stored.where(changed).select("processing_date").distinct()
     updated = stored.withColumns({c: F.greatest(c, f"new_{c}") for c in counters})
-    updated = updated.join(dates, "processing_date", "left_semi").select(*STAGING_POSTS.names).checkpoint()
-    sinks.replace_partitions(updated, staging_path, ["processing_date"])
+    updated = updated.join(dates, "processing_date", "left_semi").select(*STAGING_POSTS.names)
+    sinks.replace_partitions(updated, staging_path, ["processing_date"], [r[0] for r in dates.collect()])
 
 
 def purge_raw_posts(spark: SparkSession, raw_path: str, as_of: dt.date, days: int = 90) -> DataFrame:
-    """Empty every ingestion-date partition older than ``as_of - days``.
+    """Drop every ingestion-date partition older than ``as_of - days``.
 
     The raw table is partitioned by ingestion_date, so whole days are
     dropped without reading their rows; boundary and undated rows stay.
@@ -139,20 +138,17 @@ def purge_raw_posts(spark: SparkSession, raw_path: str, as_of: dt.date, days: in
     raw = sinks.read(spark, raw_path, SOCIAL_POSTS)
     expired = [r[0] for r in raw.select("ingestion_date").where(F.col("ingestion_date") < F.lit(cutoff))
                .distinct().collect()]
-    for day in expired:
-        sinks.empty_partition(spark, SOCIAL_POSTS, raw_path, "ingestion_date", day)
+    if expired:
+        sinks.drop_partitions(spark, SOCIAL_POSTS, raw_path, "ingestion_date", expired)
     return sinks.read(spark, raw_path, SOCIAL_POSTS)
 
 
 def purge_run_log(spark: SparkSession, log_path: str, now: dt.datetime) -> DataFrame:
     """Rewrite the run log without rows older than one year (boundary and undated rows stay).
 
-    The survivors are checkpointed first, so the overwrite never reads the
-    files it replaces; the bucket folders are those that the streamed log uses.
+    The bucket folders are those that the streamed log uses.
     """
-    shared_root(spark)
-    current = sinks.read(spark, log_path, EXECUTION_LOG)
-    survivors = monitoring.run_log_survivors(current, now).checkpoint()
+    survivors = monitoring.run_log_survivors(sinks.read(spark, log_path, EXECUTION_LOG), now)
     sinks.replace_table(monitoring.with_log_bucket(survivors), log_path, ["bucket"])
     return sinks.read(spark, log_path, EXECUTION_LOG)
 
@@ -176,4 +172,4 @@ def recluster_marts(spark: SparkSession, staged: DataFrame, daily_mart: DataFram
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
-    rejects.select(*STAGING_REJECTS.names).write.mode("overwrite").parquet(path)
+    sinks.replace_table(rejects.select(*STAGING_REJECTS.names), path)

@@ -53,10 +53,7 @@ def build_layers(spark: SparkSession, base_dir: str, root: str,
     paths, stored = layer_paths(root), {}
 
     def store(name: str, table: DataFrame, *folders: str) -> DataFrame:
-        if folders:
-            sinks.replace_table(table.hint("rebalance", *map(F.col, folders)), paths[name], list(folders))
-        else:
-            table.write.mode("overwrite").parquet(paths[name])
+        sinks.replace_table(table.hint("rebalance", *map(F.col, folders)) if folders else table, paths[name], folders)
         stored[name] = sinks.read(spark, paths[name], table.schema)
         return stored[name]
 

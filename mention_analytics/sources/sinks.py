@@ -1,55 +1,42 @@
 """Writers of the layered tables and dated run artifacts.
 
-Tables are Parquet folders partitioned by a date column.  Replacing a day
-overwrites that day's partition folder only (an empty result leaves the
-day empty), so reruns are idempotent and other days are never rewritten.
-Several days at once use dynamic partition overwrite.
+Tables are Parquet folders, mostly partitioned by a date column, that change in one step (see ``versions``):
+a failed rewrite leaves the old rows, reruns are idempotent, and other days are never rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from ..config import file_system
+from . import versions
 
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 TIME_FORMATS = {"timestampFormat": MICROSECONDS, "timestampNTZFormat": MICROSECONDS}
 
 
-def _value(v) -> str:
-    return v.isoformat() if isinstance(v, (dt.date, dt.datetime)) else str(v)
+def replace_partitions(df: DataFrame, path: str, columns: list[str], values: Iterable | None = None) -> None:
+    """Make the partitions of ``values`` (of the first column) hold exactly ``df``; others are untouched.
 
-
-def partition_path(path: str, column: str, value) -> str:
-    return f"{path.rstrip('/')}/{column}={_value(value)}"
-
-
-def replace_partition(df: DataFrame, path: str, column: str, value) -> None:
-    """Write ``df`` (rows of one ``column`` value) as that value's partition."""
-    (df.where(F.col(column) == F.lit(value)).drop(column)
-     .write.mode("overwrite").parquet(partition_path(path, column, value)))
-
-
-def replace_partitions(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Overwrite exactly the partitions present in ``df``; others are untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*columns).parquet(path))
+    Without ``values``, those present in ``df`` are replaced.  A value that ``df`` lacks is left empty.
+    """
+    if values is None:
+        values = [r[0] for r in df.select(columns[0]).distinct().collect()]
+    versions.change(df, path, columns, values)
 
 
-def replace_table(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Overwrite the whole table, so partitions that ``df`` lacks are gone afterwards."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*columns).parquet(path))
+def replace_table(df: DataFrame, path: str, columns: Iterable[str] = ()) -> None:
+    """Replace the whole table, so partitions that ``df`` lacks are gone afterwards."""
+    versions.change(df, path, list(columns), None)
 
 
-def empty_partition(spark: SparkSession, schema: StructType, path: str, column: str, value) -> None:
-    """Leave a partition with no rows (used by retention and empty reloads)."""
-    fields = [f for f in schema.fields if f.name != column]
-    (spark.createDataFrame([], StructType(fields))
-     .write.mode("overwrite").parquet(partition_path(path, column, value)))
+def drop_partitions(spark: SparkSession, schema: StructType, path: str, column: str, values: Iterable) -> None:
+    """Remove all rows of some partitions without reading any."""
+    versions.change(spark.createDataFrame([], schema), path, [column], values)
 
 
 def with_defaults(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
@@ -70,22 +57,20 @@ def with_defaults(df: DataFrame, schema: StructType, defaults: dict | None = Non
 
 
 def append_table(df: DataFrame, schema: StructType, path: str, defaults: dict | None = None,
-                 partition_by: list[str] | None = None) -> None:
+                 partition_by: Iterable[str] = ()) -> None:
     """Insert rows given for some columns; the rest take their defaults or NULL."""
     append(with_defaults(df, schema, defaults), path, partition_by)
 
 
-def append(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if columns:
-        writer = writer.partitionBy(*columns)
-    writer.parquet(path)
+def append(df: DataFrame, path: str, columns: Iterable[str] = ()) -> None:
+    versions.change(df, path, list(columns))
 
 
 def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a layered table with its declared schema, in declared column order
     (partition columns included, wherever they are declared)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    stored = versions.read(spark, path, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names) if stored is None else stored
 
 
 def read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:

@@ -42,23 +42,4 @@ def start(stream: DataFrame, handler, checkpoint: str, trigger: str | None = Non
 def keep_batch(batch: DataFrame, batch_id: int, consumed_path: str, partition: str | None = None) -> None:
     """Store the batch's rows under ``batch_id=<id>``; a replay overwrites them."""
     rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if partition:
-        sinks.replace_partitions(rows, consumed_path, ["batch_id", partition])
-    else:
-        sinks.replace_partitions(rows, consumed_path, ["batch_id"])
-
-
-def rewrite_partitions(spark: SparkSession, new_content: DataFrame, path: str, column: str,
-                       affected: list, schema: StructType) -> None:
-    """Make the ``affected`` partitions of ``path`` hold exactly ``new_content``.
-
-    The content is checkpointed first (it usually reads the partitions it
-    replaces); affected values with no rows left become empty partitions.
-    """
-    content = new_content.checkpoint()
-    present = {r[0] for r in content.select(column).distinct().collect()}
-    if present:
-        sinks.replace_partitions(content, path, [column])
-    for value in affected:
-        if value not in present:
-            sinks.empty_partition(spark, schema, path, column, value)
+    sinks.replace_partitions(rows, consumed_path, ["batch_id", *([partition] if partition else [])], [batch_id])

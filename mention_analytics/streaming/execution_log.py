@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..operators.monitoring import finish_log, fold_events, with_log_bucket
 from ..schemas import EXECUTION_LOG, RUN_EVENTS
 from ..sources import sinks
-from .common import file_stream, rewrite_partitions, start
+from .common import file_stream, start
 
 LOG_STORE = StructType(EXECUTION_LOG.fields + [StructField("bucket", LongType())])
 
@@ -31,7 +31,7 @@ def upsert_batch(spark: SparkSession, changed: DataFrame, log_path: str) -> None
         keep = existing.where(F.col("bucket").isin(buckets)).join(
             rows.select("execution_id"), "execution_id", "left_anti")
         content = keep.unionByName(rows)
-    rewrite_partitions(spark, content, log_path, "bucket", buckets, LOG_STORE)
+    sinks.replace_partitions(content, log_path, ["bucket"], buckets)
 
 
 def run_execution_log(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str,

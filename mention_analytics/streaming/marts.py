@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from ..operators import marts as M
 from ..schemas import DAILY_BRAND_SENTIMENT, HOURLY_SENTIMENT_TRENDS, STAGING_POSTS
 from ..sources import sinks
-from .common import file_stream, keep_batch, rewrite_partitions, start
+from .common import file_stream, keep_batch, start
 
 CONSUMED_DAILY = StructType(STAGING_POSTS.fields + [StructField("batch_id", LongType())])
 CONSUMED_HOURLY = StructType(STAGING_POSTS.fields + [StructField("batch_id", LongType()),
@@ -51,7 +51,7 @@ def refresh_days(spark: SparkSession, rows: DataFrame, touched: list, mart_path:
         affected |= {d for d in _dates(existing, "date_key") if d >= touched[0]}
     content = M.with_sentiment_trend(base).select(*M.DAILY_COLUMNS).where(
         F.col("date_key") >= F.lit(touched[0]))
-    rewrite_partitions(spark, content, mart_path, "date_key", sorted(affected), DAILY_BRAND_SENTIMENT)
+    sinks.replace_partitions(content, mart_path, ["date_key"], sorted(affected))
 
 
 def hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -65,7 +65,7 @@ def hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
             .where(F.col("post_date").isin(touched)).drop("batch_id", "post_date")
             .dropDuplicates(["post_id"]))
     content = M.hourly_sentiment_trends(rows)
-    rewrite_partitions(spark, content, mart_path, "date_key", touched, HOURLY_SENTIMENT_TRENDS)
+    sinks.replace_partitions(content, mart_path, ["date_key"], touched)
 
 
 def run_daily(spark: SparkSession, source_dir: str, root: str, checkpoint: str,

@@ -17,7 +17,7 @@ from ..operators import staging as S
 from ..operators.joins import dimension_side
 from ..schemas import SOCIAL_POSTS, STAGING_POSTS, STAGING_REJECTS
 from ..sources import sinks
-from .common import file_stream, keep_batch, rewrite_partitions, start
+from .common import file_stream, keep_batch, start
 
 REJECT_BUCKETS = 16
 CONSUMED = StructType(SOCIAL_POSTS.fields + [StructField("batch_id", LongType())])
@@ -73,7 +73,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
         content = keep.unionByName(accepted)
     else:
         content = accepted
-    rewrite_partitions(spark, content, staging_path, "processing_date", sorted(dates), STAGING_POSTS)
+    sinks.replace_partitions(content, staging_path, ["processing_date"], sorted(dates))
 
     old_rejects = sinks.read_or_none(spark, rejects_path, REJECT_STORE)
     buckets = {r[0] for r in rejected.select("bucket").distinct().collect()}
@@ -84,7 +84,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
         rejects = keep_r.unionByName(rejected)
     else:
         rejects = rejected
-    rewrite_partitions(spark, rejects, rejects_path, "bucket", sorted(buckets), REJECT_STORE)
+    sinks.replace_partitions(rejects, rejects_path, ["bucket"], sorted(buckets))
     seen = validated.select("processing_date").where(F.col("processing_date").isNotNull()).distinct()
     return sorted(r[0] for r in seen.collect())
 

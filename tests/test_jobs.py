@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def test_recluster_layout(spark, sf001, scratch):
     out = q.recluster_marts(spark, sf001, out_root=scratch)
     staged = q.stage_posts(spark, sf001)
     assert _same(out.select(*staged.columns), staged)
-    folders = [d for d in os.listdir(f"{scratch}/staging_social_posts") if d.startswith("processing_date=")]
+    folders = list(Path(f"{scratch}/staging_social_posts").glob("*/processing_date=*"))
     assert len(folders) == staged.select("processing_date").distinct().count()
     plan = out.where(F.col("processing_date") == F.lit(DAY))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(processing_date" in plan
