@@ -8,6 +8,8 @@ that survives the NULL filter.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.columns import (engagement_rate, sentiment_category, total_engagement,
@@ -32,11 +34,11 @@ REJECT_REASONS = ["duplicate_id", "null_timestamp", "null_platform", "null_proce
     r for r, _, _ in LENGTH_LIMITS]
 
 
-def clean_posts(raw: DataFrame) -> DataFrame:
+def clean_posts(raw: DataFrame, more: Iterable[str] = ()) -> DataFrame:
     """Drop NULL text or brand (blank passes) and normalise every column.
 
     Besides the staging columns the result keeps ``processing_timestamp``,
-    used to pick the first copy of a repeated id.
+    used to pick the first copy of a repeated id, and the columns ``more``.
     """
     followers = F.col("user_followers")
     cleaned = raw.where(F.col("text").isNotNull() & F.col("brand_mentioned").isNotNull())
@@ -56,7 +58,7 @@ def clean_posts(raw: DataFrame) -> DataFrame:
         F.col("original_sentiment_score").alias("sentiment_score"),
         sentiment_category(F.col("original_sentiment_score")).alias("sentiment_category"),
         F.col("ingestion_date").alias("processing_date"),
-        F.col("processing_timestamp"),
+        F.col("processing_timestamp"), *more,
     )
     quality = (F.when(F.col("post_text") == "", F.lit(0.5))
                .when(F.col("brand_mentioned") == "", F.lit(0.6))
@@ -65,19 +67,22 @@ def clean_posts(raw: DataFrame) -> DataFrame:
     return cleaned.withColumn("data_quality_score", quality)
 
 
+# Which copy of a repeated id is kept: earliest arrival, then smallest engagement, then earliest ingestion date;
+# the rest only make the choice deterministic between copies that differ elsewhere.  Missing values come last.
+ARRIVAL = ["processing_timestamp", "total_engagement", "processing_date"]
+OTHERWISE = ["post_timestamp", "post_text", "brand_mentioned", "platform", "user_id", "location_clean",
+             "sentiment_score", "user_followers", "language_code", "is_verified_user", "engagement_rate"]
+
+
 def first_copy_order() -> list[Column]:
-    """Which copy of a repeated id is kept: earliest arrival, then smallest
-    engagement, then earliest ingestion date; the rest only make the choice
-    deterministic between copies that differ elsewhere."""
-    return [F.col("processing_timestamp").asc_nulls_last(),
-            F.col("total_engagement").asc(),
-            F.col("processing_date").asc_nulls_last(),
-            F.col("post_timestamp").asc_nulls_last(),
-            F.col("post_text").asc(), F.col("brand_mentioned").asc(),
-            F.col("platform").asc_nulls_last(), F.col("user_id").asc_nulls_last(),
-            F.col("location_clean").asc_nulls_last(), F.col("sentiment_score").asc_nulls_last(),
-            F.col("user_followers").asc(), F.col("language_code").asc(),
-            F.col("is_verified_user").asc(), F.col("engagement_rate").asc()]
+    return [F.col(c).asc_nulls_last() for c in ARRIVAL + OTHERWISE]
+
+
+def first_copy_key(*ties: str) -> Column:
+    """One value that sorts copies as ``first_copy_order`` does, with the columns ``ties`` deciding equal arrivals."""
+    columns = [*ARRIVAL, *ties, *OTHERWISE]
+    return F.struct(*[part for i, c in enumerate(columns)
+                      for part in (F.col(c).isNull().alias(f"no_{i}"), F.col(c).alias(f"value_{i}"))])
 
 
 def check_table_rules(df: DataFrame, key: str, first_copy: list[Column],
@@ -94,15 +99,21 @@ def check_table_rules(df: DataFrame, key: str, first_copy: list[Column],
     """
     w = Window.partitionBy(key).orderBy(*first_copy)
     ranked = df.withColumn("_copy", F.row_number().over(w))
-    rules = ([(duplicate_reason, F.col("_copy") > 1)]
-             + [(reason, F.col(col).isNull()) for col, reason in not_null]
-             + [(reason, F.coalesce(F.length(F.col(col)) > limit, F.lit(False)))
-                for reason, col, limit in max_lengths])
+    rules = [(duplicate_reason, F.col("_copy") > 1), *row_rules(not_null, max_lengths)]
     any_failed = rules[0][1]
     for _, failed in rules[1:]:
         any_failed = any_failed | failed
-    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for reason, failed in rules]))
-    return ranked.withColumns({"reasons": reasons, "accepted": ~any_failed}).drop("_copy")
+    return ranked.withColumns({"reasons": failed_rules(rules), "accepted": ~any_failed}).drop("_copy")
+
+
+def row_rules(not_null: list[tuple[str, str]], max_lengths: list[tuple[str, str, int]]) -> list[tuple[str, Column]]:
+    """``(reason, failed)`` of the rules that a row breaks whatever the other rows are."""
+    return ([(reason, F.col(col).isNull()) for col, reason in not_null]
+            + [(reason, F.coalesce(F.length(F.col(col)) > limit, F.lit(False))) for reason, col, limit in max_lengths])
+
+
+def failed_rules(rules: list[tuple[str, Column]]) -> Column:
+    return F.array_compact(F.array(*[F.when(failed, F.lit(reason)) for reason, failed in rules]))
 
 
 # NOT NULL columns of the staging table beyond the key, with their reasons.
@@ -110,6 +121,11 @@ STAGING_NOT_NULL = [("post_timestamp", "null_timestamp"), ("platform", "null_pla
                     ("processing_date", "null_processing_date")]
 
 
+def own_faults() -> Column:
+    """Reasons against a cleaned post that do not depend on other copies of its id."""
+    return failed_rules(row_rules(STAGING_NOT_NULL, LENGTH_LIMITS))
+
+
 def validate_posts(raw: DataFrame) -> DataFrame:
     """Cleaned rows with ``reasons`` (array<string>) listing contract failures
     and ``accepted`` (no failure)."""

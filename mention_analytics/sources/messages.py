@@ -91,6 +91,11 @@ def ingest_post_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return to_raw_posts(usable.withColumn("_v", J.parse(F.col("payload")))), quarantine
 
 
+def parsed_posts(messages: DataFrame) -> DataFrame:
+    """Raw posts of all usable messages, re-sent ones included; works on a stream."""
+    return to_raw_posts(classify(messages.withColumn("payload_digest", payload_digest())).where(F.col("reason").isNull()))
+
+
 def new_rows(parsed: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Rows not yet stored: unseen message ids whose content was not ingested before."""
     if stored is None:

@@ -43,3 +43,9 @@ def keep_batch(batch: DataFrame, batch_id: int, consumed_path: str, partition: s
     """Store the batch's rows under ``batch_id=<id>``; a replay overwrites them."""
     rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     sinks.replace_partitions(rows, consumed_path, ["batch_id", *([partition] if partition else [])], [batch_id])
+
+
+def store_batch(rows: DataFrame, path: str, batch_id: int, *folders: str) -> None:
+    """Write rows as the batch's own folder, in place of an earlier try of the same batch."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders)
+     .parquet(f"{path}/batch_id={batch_id}"))

@@ -1,42 +1,47 @@
-"""Broker messages to an always current daily brand mart, in one stream.
+"""Broker messages to an always current daily brand mart.
 
-Each micro-batch is parsed into raw posts, staged with all earlier copies of
-its posts, and the days it touched are rebuilt in the mart.  Every step
-overwrites or skips what an earlier try of the batch stored, so a replay
-changes nothing.
+One query files the messages as raw posts or into quarantine.  A second one parses the same messages, stages their
+posts with keyed state (see ``staging``) and rebuilds the days that a micro-batch touched in the mart.  Both
+overwrite or skip what an earlier try of a batch stored, so a replay changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from ..schemas import POST_MESSAGES, SOCIAL_POSTS, STAGING_POSTS
-from ..sources import sinks
-from .common import file_stream, keep_batch, start
-from .ingest import RAW_STORE, ingest_batch
+from ..schemas import POST_MESSAGES
+from ..sources import messages as M
+from .common import file_stream, start, store_batch
+from .ingest import ingest_batch
 from .marts import read_daily, refresh_days
-from .staging import stage_batch
-
-
-def live_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    raw_path = f"{root}/raw"
-    ingest_batch(spark, batch, raw_path, f"{root}/quarantine")
-    arrived = [r[0] for r in batch.select(F.to_date("received_at")).distinct().collect()]
-    posts = (sinks.read(spark, raw_path, RAW_STORE).where(F.col("ingestion_date").isin(arrived))
-             .join(batch.select("message_id"), "message_id", "left_semi").select(*SOCIAL_POSTS.names))
-    nameless = posts.where(F.col("id").isNull()).withColumn("reasons", F.array(F.lit("null_id")))
-    keep_batch(nameless, batch_id, f"{root}/rejects_without_id")
-    touched = stage_batch(spark, posts.where(F.col("id").isNotNull()), batch_id, root)
+from .staging import post_states, read_staging, stage_batch
+
+
+def file_messages(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    ingest_batch(spark, batch, f"{root}/raw", f"{root}/quarantine")
+    posts, _ = M.ingest_post_messages(batch)
+    nameless = posts.where(F.col("id").isNull()).select(
+        "id", "processing_timestamp", F.array(F.lit("null_id")).alias("reasons"))
+    store_batch(nameless, f"{root}/rejects_without_id", batch_id)
+
+
+def refresh_mart(spark: SparkSession, states: DataFrame, batch_id: int, root: str) -> None:
+    touched = stage_batch(spark, states, batch_id, root)
     if touched:
-        staged = sinks.read(spark, f"{root}/staging", STAGING_POSTS).where(F.col("processing_date").isin(touched))
+        staged = read_staging(spark, root).where(F.col("processing_date").isin(touched))
         refresh_days(spark, staged, touched, f"{root}/daily_brand_sentiment")
 
 
-def run_live(spark: SparkSession, source: str | DataFrame, root: str, checkpoint: str,
-             trigger: str | None = None, max_files_per_trigger: int | None = None):
-    """Start the stream from a folder of message files or any stream of messages; tables go under ``root``."""
+def run_live(spark: SparkSession, source: str | DataFrame, root: str, checkpoint: str, trigger: str | None = None,
+             max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both queries from a folder of message files or any stream of messages; tables go under ``root``."""
     stream = file_stream(spark, source, POST_MESSAGES, max_files_per_trigger)
-    return start(stream, lambda df, bid: live_batch(spark, df, bid, root), checkpoint, trigger, "live_brand_sentiment")
+    posts = M.parsed_posts(stream).where(F.col("id").isNotNull()).withColumnRenamed("payload_digest", "content")
+    return (start(stream, lambda df, bid: file_messages(spark, df, bid, root), f"{checkpoint}/messages", trigger,
+                  "live_messages"),
+            start(post_states(posts, ties=("message_id",)), lambda df, bid: refresh_mart(spark, df, bid, root),
+                  f"{checkpoint}/mart", trigger, "live_brand_sentiment", output_mode="update"))
 
 
 read_live = read_daily

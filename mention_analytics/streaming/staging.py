@@ -1,11 +1,12 @@
 """Continuous staging of raw posts, equal to the batch staging at all times.
 
-A post's staging outcome depends on every copy of its id seen so far (the
-earliest copy wins, even when it arrives later).  Each micro-batch keeps
-its raw rows, re-validates only the ids it touched from all their
-consumed copies (found through a narrow scan of the id column), and
-rewrites only the staging date partitions and reject buckets those ids
-occupy.
+A post's outcome depends on every copy of its id: the earliest copy wins, even when it arrives last.  Spark's
+streaming aggregation keeps the earliest copy of each id and the faults of all its copies as keyed state, so a
+micro-batch costs its own size, however much was staged before.
+
+Each batch states anew what holds for the posts it touched, in a folder of its own.  Posts with an earlier
+statement are listed as restated, and readers skip what older batches said about them.  A batch that Spark
+repeats after a failure overwrites its own folder and nothing else.
 """
 
 from __future__ import annotations
@@ -14,97 +15,70 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import staging as S
-from ..operators.joins import dimension_side
 from ..schemas import SOCIAL_POSTS, STAGING_POSTS, STAGING_REJECTS
-from ..sources import sinks
-from .common import file_stream, keep_batch, start
-
-REJECT_BUCKETS = 16
-CONSUMED = StructType(SOCIAL_POSTS.fields + [StructField("batch_id", LongType())])
-REJECT_STORE = StructType(STAGING_REJECTS.fields + [StructField("bucket", LongType())])
+from .common import file_stream, start, store_batch
 
+BATCH = StructField("batch_id", LongType())
+RESTATED = StructType([STAGING_POSTS["post_id"], BATCH])
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(REJECT_BUCKETS)).cast("bigint")
 
+def post_states(raw: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
+    """Per post id: its ``first`` copy, all ``copies`` in order of arrival, and when batches ``began`` and ``last`` told of it.
 
-def _all_copies(spark: SparkSession, consumed_path: str, batch_id: int, touched: DataFrame) -> DataFrame:
-    """Every consumed copy of the touched ids.
-
-    Only the ``id`` column of earlier batches is scanned to find ids seen
-    before; full rows are then read from just the batches holding them
-    (partition pruning on batch_id), so a batch costs its own size plus one
-    narrow column scan, not a full reread of the consumed posts.
-    """
-    consumed = sinks.read(spark, consumed_path, CONSUMED)
-    current = consumed.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
-    earlier = (consumed.where(F.col("batch_id") != F.lit(batch_id)).select("id", "batch_id")
-               .join(dimension_side(touched), "id", "left_semi"))
-    batches = [r[0] for r in earlier.select("batch_id").distinct().collect()]
-    if not batches:
-        return current
-    seen_before = earlier.select("id").distinct()
-    older = (consumed.where(F.col("batch_id").isin(batches)).drop("batch_id")
-             .join(dimension_side(seen_before), "id", "left_semi"))
-    return current.unionByName(older)
-
-
-def stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> list:
-    """Bring staging and rejects up to date; returns the dates of all copies of the batch's posts.
-
-    These cover every staging date that the batch, or an earlier unfinished try of it, changed.
+    ``ties`` are further columns of ``raw`` that decide between copies of equal arrival.  Copies that agree in
+    ``content``, if there is such a column, are deliveries of one message and count once.
     """
-    consumed_path, staging_path, rejects_path = (f"{root}/consumed", f"{root}/staging",
-                                                 f"{root}/rejects")
-    keep_batch(batch, batch_id, consumed_path)
-    touched = batch.select(F.col("id")).where(F.col("id").isNotNull()).distinct()
-    copies = _all_copies(spark, consumed_path, batch_id, touched)
-    validated = S.validate_posts(copies).checkpoint()
-    accepted = S.accepted(validated)
-    rejected = S.rejected(validated).withColumn("bucket", _bucket("id"))
-    ids = dimension_side(touched.withColumnRenamed("id", "post_id"))
-
-    current = sinks.read_or_none(spark, staging_path, STAGING_POSTS)
-    dates = {r[0] for r in accepted.select("processing_date").distinct().collect()}
-    if current is not None:
-        dates |= {r[0] for r in current.join(ids, "post_id", "left_semi")
-                  .select("processing_date").distinct().collect()}
-        keep = current.where(F.col("processing_date").isin(list(dates))).join(ids, "post_id", "left_anti")
-        content = keep.unionByName(accepted)
-    else:
-        content = accepted
-    sinks.replace_partitions(content, staging_path, ["processing_date"], sorted(dates))
-
-    old_rejects = sinks.read_or_none(spark, rejects_path, REJECT_STORE)
-    buckets = {r[0] for r in rejected.select("bucket").distinct().collect()}
-    if old_rejects is not None:
-        buckets |= {r[0] for r in old_rejects.join(touched, "id", "left_semi")
-                    .select("bucket").distinct().collect()}
-        keep_r = old_rejects.where(F.col("bucket").isin(list(buckets))).join(touched, "id", "left_anti")
-        rejects = keep_r.unionByName(rejected)
-    else:
-        rejects = rejected
-    sinks.replace_partitions(rejects, rejects_path, ["bucket"], sorted(buckets))
-    seen = validated.select("processing_date").where(F.col("processing_date").isNotNull()).distinct()
-    return sorted(r[0] for r in seen.collect())
-
-
-def run_staging(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+    more = [c for c in (*ties, "content") if c in raw.columns]
+    cleaned = S.clean_posts(raw, more).withColumns({"faults": S.own_faults(), "at": F.current_timestamp()})
+    cleaned = cleaned.withColumn("place", F.struct(S.first_copy_key(*ties).alias("key"), "at"))
+    content = F.col("content") if "content" in more else F.lit(None).cast("string")
+    copy = F.struct("place", content.alias("content"), "processing_timestamp", "processing_date", "faults")
+    return cleaned.groupBy("post_id").agg(
+        F.min_by(F.struct(*STAGING_POSTS.names[1:], "faults"), "place").alias("first"),
+        F.array_sort(F.collect_list(copy)).alias("copies"), F.min("at").alias("began"), F.max("at").alias("last"))
+
+
+def stage_batch(spark: SparkSession, states: DataFrame, batch_id: int, root: str) -> list:
+    """Store the staged and rejected rows of the posts in ``states``; returns the dates of all their copies."""
+    states = states.checkpoint()
+    accepted = states.where(F.size("first.faults") == 0).select("post_id", "first.*").drop("faults")
+    store_batch(accepted, f"{root}/staging", batch_id, "processing_date")
+    messages = F.transform("copies", lambda c: c["content"])
+    once = F.filter("copies", lambda c, i: c["content"].isNull() | (F.array_position(messages, c["content"]) == i + 1))
+    rejects = states.select("post_id", F.posexplode(once).alias("place", "copy")).select(
+        F.col("post_id").alias("id"), "copy.processing_timestamp", F.concat(
+            F.when(F.col("place") > 0, F.array(F.lit("duplicate_id"))).otherwise(F.array().cast("array<string>")),
+            "copy.faults").alias("reasons"))
+    store_batch(rejects.where(F.size("reasons") > 0), f"{root}/rejects", batch_id)
+    store_batch(states.where("began < last").select("post_id"), f"{root}/restated", batch_id)
+    dates = states.select(F.explode("copies.processing_date").alias("day")).where("day is not null").distinct()
+    return sorted(r[0] for r in dates.collect())
+
+
+def _current(spark: SparkSession, root: str, table: str, schema: StructType, key: str) -> DataFrame:
+    rows = spark.read.schema(StructType(schema.fields + [BATCH])).parquet(f"{root}/{table}")
+    latest = (spark.read.schema(RESTATED).parquet(f"{root}/restated").groupBy(F.col("post_id").alias(key))
+              .agg(F.max("batch_id").alias("since")))
+    return rows.join(latest, key, "left").where(F.col("since").isNull() | (F.col("batch_id") >= F.col("since"))).select(
+        *schema.names)
+
+
+def run_staging(spark: SparkSession, source_dir: str | DataFrame, root: str, checkpoint: str,
                 trigger: str | None = None, max_files_per_trigger: int | None = None):
-    """Stream raw post files into staging (``<root>/staging``) and rejects (``<root>/rejects``).
+    """Stream raw post files into staging and rejects under ``root``; read them with the functions below.
 
     ``trigger="5 minutes"`` runs every five minutes and skips intervals
     without new files; only newly arrived files (inserts) are consumed, so
     a retention purge of raw files never removes staged rows.
     """
     stream = file_stream(spark, source_dir, SOCIAL_POSTS, max_files_per_trigger)
-    return start(stream, lambda df, bid: stage_batch(spark, df, bid, root), checkpoint, trigger,
-                 "stage_posts")
+    return start(post_states(stream), lambda df, bid: stage_batch(spark, df, bid, root), checkpoint, trigger,
+                 "stage_posts", output_mode="update")
 
 
 def read_staging(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read(spark, f"{root}/staging", STAGING_POSTS).select(*STAGING_POSTS.names)
+    return _current(spark, root, "staging", STAGING_POSTS, "post_id")
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.read(spark, f"{root}/rejects", REJECT_STORE).select(*STAGING_REJECTS.names)
+    return _current(spark, root, "rejects", STAGING_REJECTS, "id")
