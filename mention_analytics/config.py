@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 DEFAULT_AS_OF_WEEK = dt.date(2025, 8, 31)
 DEFAULT_AS_OF_MONTH = dt.date(2025, 9, 5)
 DEFAULT_RUN_DATE = dt.date(2025, 7, 15)
+DEFAULT_LOAD_DATES = (dt.date(2025, 6, 10), dt.date(2025, 7, 31), dt.date(2025, 9, 10), dt.date(2025, 9, 30))
 DEFAULT_QUALITY_DATE = dt.date(2025, 7, 15)
 DEFAULT_QUALITY_NOW = dt.datetime(2025, 9, 21, 0, 0, 0)
 DEFAULT_RAW_PURGE_DATE = dt.date(2025, 10, 1)

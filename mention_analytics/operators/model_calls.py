@@ -2,14 +2,20 @@
 
 ``model_factory`` is a picklable callable returning ``model(prompt) -> str``;
 it is invoked once per partition on the executor, so each task opens one
-client.  Calls run on Arrow batches (``mapInPandas``), errors are caught
+client.  Calls run on Arrow batches (``mapInPandas``), several at a time, errors are caught
 per row and stored with the reply, and requests already answered are
 skipped, so a rerun never calls twice for the same post and task.
+
+A service that answers whole tables, such as a batch interface, takes the place of ``calls`` as an ``ask``
+function from requests to the same rows with ``reply`` or ``error``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
@@ -55,6 +61,7 @@ Brands named: %s
 Subjects: %s
 Say where opinion is heading and why, which cases cannot wait, and what each brand should do next."""
 NO_MODEL_REPORT = "No narrative: this run had no language model."
+FAILED_REPORT = "No narrative: the model call failed"
 ANY_BRANDS = "any brands"
 
 REPLY_SCHEMA = T.StructType([
@@ -81,66 +88,99 @@ def post_prompts(staged: DataFrame, tasks=("sentiment", "brands", "insights"),
     return staged.select("post_id", F.explode(rows).alias("r")).select("post_id", "r.task", "r.prompt")
 
 
-def pending_requests(prompts: DataFrame, stored: DataFrame | None, retry_failed: bool = True) -> DataFrame:
+def pending_requests(prompts: DataFrame, stored: DataFrame | None, attempts: int | None = None) -> DataFrame:
     """Requests still to send, with their attempt number.
 
     A (post, task) whose latest stored attempt succeeded is skipped; one whose
-    latest attempt failed is retried with the next attempt number, or skipped
-    as well without ``retry_failed``.
+    latest attempt failed is retried with the next attempt number, up to ``attempts``.
     """
     if stored is None:
         return prompts.withColumn("attempt", F.lit(1))
-    if not retry_failed:
-        return prompts.join(stored, ["post_id", "task"], "left_anti").withColumn("attempt", F.lit(1))
     latest = stored.groupBy("post_id", "task").agg(
         F.max_by(F.struct("attempt", F.col("error").isNull().alias("ok")), F.col("attempt")).alias("_l"))
-    todo = prompts.join(latest, ["post_id", "task"], "left").where(
-        F.col("_l").isNull() | ~F.col("_l.ok"))
+    failed = ~F.col("_l.ok") & (F.lit(True) if attempts is None else F.col("_l.attempt") < attempts)
+    todo = prompts.join(latest, ["post_id", "task"], "left").where(F.col("_l").isNull() | failed)
     return todo.select("post_id", "task", "prompt",
                        F.coalesce(F.col("_l.attempt") + 1, F.lit(1)).cast("int").alias("attempt"))
 
 
-def _caller(model_factory):
-    def call(batches):
-        import pandas as pd
-        model = model_factory()
-        for pdf in batches:
-            replies, errors, stamps = [], [], []
-            for prompt in pdf["prompt"]:
-                stamps.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
-                try:
-                    replies.append(str(model(prompt)))
-                    errors.append(None)
-                except Exception as exc:
-                    replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pdf.assign(requested_at=stamps, reply=replies, error=errors)[REPLY_SCHEMA.names]
-    return call
+LONGEST_PAUSE = 60.0
+
 
+def _answer(model: Callable[[str], str], prompts: list[str], limit: float) -> list[tuple]:
+    """``(time, reply, error)`` of every prompt, asked side by side; calls past the time limit are given up."""
+    out = [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), None, f"TimeoutError: no reply within {limit:g} s")
+           for _ in prompts]
+    given_up = threading.Event()
 
-def request_model_replies(prompts: DataFrame, model_factory, stored: DataFrame | None = None,
-                          retry_failed: bool = True) -> DataFrame:
+    def ask(i: int, prompt: str) -> None:
+        try:
+            result = str(model(prompt)), None
+        except Exception as exc:
+            result = None, f"{type(exc).__name__}: {exc}"
+        if not given_up.is_set():
+            out[i] = (out[i][0], *result)
+
+    threads = [threading.Thread(target=ask, args=call, daemon=True) for call in enumerate(prompts)]
+    for thread in threads:
+        thread.start()
+    end = time.monotonic() + limit
+    for thread in threads:
+        thread.join(max(0.0, end - time.monotonic()))
+    given_up.set()
+    return list(out)
+
+
+def calls(model_factory: Callable[[], Callable[[str], str]], together: int = 8, limit: float = 120.0,
+          pause: float = 1.0) -> Callable[[DataFrame], DataFrame]:
+    """An ``ask`` function that calls a model once per request.
+
+    Each task has up to ``together`` calls under way, so the model must bear being called from several threads;
+    a call gets ``limit`` seconds.  When all of them fail, the service is taken to be down or overrun, and the task
+    waits ``pause`` seconds, twice as long each time in a row.
+    """
+    def run(batches):
+        model, wait = model_factory(), pause
+        for pdf in batches:
+            answers, prompts = [], pdf["prompt"].tolist()
+            for at in range(0, len(prompts), together):
+                answers += _answer(model, prompts[at:at + together], limit)
+                if any(error is None for _, _, error in answers[at:]):
+                    wait = pause
+                elif at + together < len(prompts):
+                    time.sleep(wait)
+                    wait = min(2 * wait, LONGEST_PAUSE)
+            stamps, replies, errors = zip(*answers) if answers else ((), (), ())
+            yield pdf.assign(requested_at=list(stamps), reply=list(replies), error=list(errors))[REPLY_SCHEMA.names]
+
+    return lambda requests: requests.mapInPandas(run, REPLY_SCHEMA)
+
+
+def request_model_replies(prompts: DataFrame, ask: Callable[[DataFrame], DataFrame], stored: DataFrame | None = None,
+                          attempts: int | None = None) -> DataFrame:
     """Raw replies for every pending request, keyed by a deterministic reply_id."""
-    todo = pending_requests(prompts, stored, retry_failed).select("post_id", "task", "attempt", "prompt",
+    todo = pending_requests(prompts, stored, attempts).select("post_id", "task", "attempt", "prompt",
                        F.lit(None).cast("timestamp_ntz").alias("requested_at"),
                        F.lit(None).cast("string").alias("reply"), F.lit(None).cast("string").alias("error"))
-    answered = todo.mapInPandas(_caller(model_factory), REPLY_SCHEMA)
-    return answered.select(F.xxhash64("post_id", "task", "attempt").alias("reply_id"), "post_id", "task",
-                           "attempt", "requested_at", "reply", "error")
+    return ask(todo).select(F.xxhash64("post_id", "task", "attempt").alias("reply_id"), "post_id", "task",
+                            "attempt", "requested_at", "reply", "error")
 
 
 def collect_model_replies(prompts: DataFrame, model_factory, store: str, slices: int = 16,
-                          retry_failed: bool = True) -> DataFrame:
+                          attempts: int | None = None, ask: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Ask for all pending replies and append them to the table at ``store``, slice by slice.
 
     Requests are dealt into ``slices`` by post id, and each slice is stored before the next is sent.  A run
-    that fails keeps the slices it finished, so running it again repeats at most one slice of calls.
+    that fails keeps the slices it finished, so running it again repeats at most one slice of calls.  With
+    ``attempts``, failed calls are repeated in the same run until each was made that often; without, the next
+    run repeats them.  ``ask`` replaces :func:`calls` of the ``model_factory``.
     """
-    spark = prompts.sparkSession
-    for part in range(slices):
-        mine = prompts.where(F.pmod(F.xxhash64("post_id"), F.lit(slices)) == part)
-        stored = sinks.read_or_none(spark, store, STORED_REPLIES)
-        sinks.append(request_model_replies(mine, model_factory, stored, retry_failed), store)
+    spark, ask = prompts.sparkSession, ask or calls(model_factory)
+    for _ in range(attempts or 1):
+        for part in range(slices):
+            mine = prompts.where(F.pmod(F.xxhash64("post_id"), F.lit(slices)) == part)
+            stored = sinks.read_or_none(spark, store, STORED_REPLIES)
+            sinks.append(request_model_replies(mine, ask, stored, attempts), store)
     return sinks.read(spark, store, STORED_REPLIES)
 
 
@@ -165,7 +205,7 @@ def summary_report(stats: DataFrame, model_factory=None) -> DataFrame:
                 try:
                     out.append(str(model(prompt)))
                 except Exception as exc:
-                    out.append(f"No narrative: the model call failed ({exc})")
+                    out.append(f"{FAILED_REPORT} ({exc})")
             yield pdf.assign(report=out)
 
     return with_prompt.mapInPandas(narrate, schema).drop("prompt")

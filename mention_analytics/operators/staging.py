@@ -129,8 +129,11 @@ def own_faults() -> Column:
 def validate_posts(raw: DataFrame) -> DataFrame:
     """Cleaned rows with ``reasons`` (array<string>) listing contract failures
     and ``accepted`` (no failure)."""
-    return check_table_rules(clean_posts(raw), "post_id", first_copy_order(), STAGING_NOT_NULL,
-                             LENGTH_LIMITS)
+    return check_posts(clean_posts(raw))
+
+
+def check_posts(cleaned: DataFrame) -> DataFrame:
+    return check_table_rules(cleaned, "post_id", first_copy_order(), STAGING_NOT_NULL, LENGTH_LIMITS)
 
 
 def stage_posts(raw: DataFrame) -> DataFrame:

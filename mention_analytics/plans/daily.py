@@ -6,12 +6,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..config import shared_root
 from ..operators import insights, marts, monitoring, replies, staging, text_rules
-from ..operators.model_calls import collect_model_replies, post_prompts, summary_report
+from ..operators.model_calls import (FAILED_REPORT, collect_model_replies, post_prompts, summary_prompt,
+                                     summary_report)
 from ..schemas import (ANALYZED_POSTS, DAILY_BRAND_SENTIMENT, EXECUTION_LOG, SOCIAL_POSTS,
                        STAGING_POSTS, STAGING_REJECTS)
 from ..sources import sinks
@@ -62,30 +65,83 @@ def daily_analysis_rules(spark: SparkSession, staged: DataFrame, run_date: dt.da
     return sinks.read_json_lines(spark, report_path, report.schema)
 
 
-def daily_analysis_model(spark: SparkSession, staged: DataFrame, parsed: DataFrame, brands: DataFrame,
-                         run_date: dt.date, out_root: str, model_factory=None,
-                         now: dt.datetime | None = None) -> DataFrame:
-    """Enrich the day's posts, then write insights, narrative, action items and report.
+def _write_analysis(spark: SparkSession, analyzed: DataFrame, narrate: Callable[[DataFrame], DataFrame],
+                    run_date: dt.date, out_root: str, now: dt.datetime | None) -> dict[str, DataFrame]:
+    """Write a day's insights, narrative, action items and report, and log an alert if posts await a reply.
 
     Everything after enrichment reads the stored insight table back, so the
-    metrics, queue and alert describe exactly what was written.
+    metrics, queue and alert describe exactly what was written.  A rerun replaces all of the date.
     """
-    day = staged.where(F.col("processing_date") == F.lit(run_date))
-    analyzed = insights.analyze_posts(day, parsed, brands, now)
     path = sinks.write_json_lines(analyzed, out_root, "insights", run_date)
     stored = sinks.read_json_lines(spark, path, ANALYZED_POSTS)
-    narrative = summary_report(insights.summary_stats(stored), model_factory)
-    sinks.write_text(narrative.select("report"), out_root, "narrative", run_date)
+    narrative = narrate(insights.summary_stats(stored)).select("report").checkpoint()
+    sinks.write_text(narrative, out_root, "narrative", run_date)
     items = insights.action_items(stored)
-    sinks.write_json_lines(items, out_root, "action_items", run_date)
-    alert = insights.priority_alerts(items).first()
+    items = sinks.read_json_lines(spark, sinks.write_json_lines(items, out_root, "action_items", run_date), items.schema)
+    alerts = insights.priority_alerts(items).checkpoint()
+    alert = alerts.first()
     if alert is not None:
         log.warning("%d posts are waiting for a reply; the first of them:", alert["action_count"])
         for line in alert["previews"]:
             log.warning("  - %s", line)
     report = insights.run_report(insights.insight_metrics(stored), insights.MODEL_ANALYSIS, run_date, now)
     report_path = sinks.write_json_lines(report, out_root, "reports", run_date)
-    return sinks.read_json_lines(spark, report_path, report.schema)
+    return {"insights": stored, "narrative": narrative, "alerts": alerts,
+            "report": sinks.read_json_lines(spark, report_path, report.schema)}
+
+
+def daily_analysis_model(spark: SparkSession, staged: DataFrame, parsed: DataFrame, brands: DataFrame,
+                         run_date: dt.date, out_root: str, model_factory=None,
+                         now: dt.datetime | None = None) -> DataFrame:
+    """Enrich the day's posts from stored replies, then write insights, narrative, action items and report."""
+    shared_root(spark)
+    day = staged.where(F.col("processing_date") == F.lit(run_date))
+    analyzed = insights.analyze_posts(day, parsed, brands, now)
+    return _write_analysis(spark, analyzed, lambda stats: summary_report(stats, model_factory), run_date, out_root, now)["report"]
+
+
+def catalogue_names(brands: DataFrame) -> str:
+    """All brand names in one text, for requests to a model."""
+    return brands.agg(F.array_join(F.array_sort(F.collect_set("brand_name")), ", ")).first()[0]
+
+
+def daily_model_briefing(spark: SparkSession, staged: DataFrame, brands: DataFrame, run_date: dt.date, root: str,
+                         model_factory=None, ask: Callable[[DataFrame], DataFrame] | None = None, slices: int = 4,
+                         now: dt.datetime | None = None) -> DataFrame:
+    """Ask a language model about the day's posts, then write all that :func:`daily_analysis_model` writes.
+
+    Each post is asked about once, and once more if the call fails; posts without a usable reply get the rules'
+    insight.  The narrative is the reply to a request with the day's summary.  All replies and call errors are
+    stored under ``root``, so a rerun repeats no call.  ``model_factory`` or ``ask`` is the model (see
+    ``model_calls``).  Returns one row: ``run_date, from_model, from_rules, metrics, action_count, previews, narrative``.
+    """
+    shared_root(spark)
+    store = f"{root}/model_replies"
+    day = staged.where(F.col("processing_date") == F.lit(run_date)).checkpoint()
+
+    def reply_to(prompts: DataFrame, parts: int) -> DataFrame:
+        stored = collect_model_replies(prompts, model_factory, store, parts, attempts=2, ask=ask)
+        return stored.join(prompts.select("post_id", "task"), ["post_id", "task"], "left_semi").select(*stored.columns)
+
+    def narrate(stats: DataFrame) -> DataFrame:
+        # Filed under a digest of the request: the same summary is never sent twice, a new one is.
+        prompt = summary_prompt(stats).select(
+            F.concat(F.lit("summary-"), F.sha2("prompt", 256)).alias("post_id"), F.lit("summary").alias("task"), "prompt").checkpoint()
+        last = reply_to(prompt, 1).agg(F.max_by("reply", "attempt").alias("reply"), F.max_by("error", "attempt").alias("error"))
+        return last.select(F.coalesce("reply", F.concat(F.lit(FAILED_REPORT), F.lit(" ("), "error", F.lit(")"))).alias("report"))
+
+    replied = replies.parse_replies(reply_to(post_prompts(day, ("insights",), catalogue_names(brands)), slices))
+    made = _write_analysis(spark, insights.analyze_posts(day, replied, brands, now), narrate, run_date, root, now)
+    found = made["insights"]
+    sources = found.agg(F.count_if(F.col("source") == "model").alias("from_model"),
+                        F.count_if(F.col("source") == "rules").alias("from_rules"))
+    metrics = insights.insight_metrics(found)
+    parts = [sources, metrics.select(F.struct("*").alias("metrics")), made["narrative"].select(F.col("report").alias("narrative")),
+             made["alerts"]]
+    row = reduce(lambda a, b: a.join(b, how="left"), parts)
+    return row.select(F.lit(run_date).alias("run_date"), "from_model", "from_rules", "metrics",
+                      F.coalesce("action_count", F.lit(0)).alias("action_count"),
+                      F.coalesce("previews", F.array().cast("array<string>")).alias("previews"), "narrative")
 
 
 def model_analysis_run(spark: SparkSession, staged: DataFrame, brands: DataFrame, model_factory, root: str,
@@ -98,9 +154,8 @@ def model_analysis_run(spark: SparkSession, staged: DataFrame, brands: DataFrame
     """
     shared_root(spark)
     posts = staged.checkpoint()
-    known = brands.agg(F.array_join(F.array_sort(F.collect_set("brand_name")), ", ")).first()[0]
-    stored = collect_model_replies(post_prompts(posts, ("insights",), known), model_factory,
-                                   f"{root}/model_replies", slices, retry_failed=False)
+    stored = collect_model_replies(post_prompts(posts, ("insights",), catalogue_names(brands)), model_factory,
+                                   f"{root}/model_replies", slices, attempts=1)
     parsed = replies.parse_replies(stored)
     reasons = replies.latest_replies(parsed, "insights", ["reason"]).select("post_id", F.col("reason").alias("reply_reason"))
     found = replies.model_insights(posts.join(reasons, "post_id", "left"), parsed, brands, keep=("reply_reason",))

@@ -18,7 +18,7 @@ from ..operators import (approx, dimensions, insights, marts, monitoring, repair
 from ..operators.mentions import brand_mention_pairs as _pairs, brand_mentions as _mentions, share_of_voice
 from ..sources import messages, sinks
 from ..sources.tables import read_table
-from . import daily, layers
+from . import daily, layers, warehouse
 
 
 def _raw(spark, base_dir):
@@ -401,3 +401,21 @@ def refresh_post_engagement(spark: SparkSession, base_dir: str, staging_path: st
 def build_layers(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store every table of the warehouse (default: in a fresh shared folder) and report what each holds."""
     return layers.build_layers(spark, base_dir, root or config.new_work_dir(spark, "layers"))
+
+
+def publish_report_views(spark: SparkSession, base_dir: str, root: str | None = None, out_root: str | None = None,
+                         as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
+    """Publish the reporting views from the stored tables under ``root`` (built first when none is given)."""
+    if root is None:
+        root = config.new_work_dir(spark, "layers")
+        layers.build_layers(spark, base_dir, root, as_of)
+    return layers.publish_views(spark, root, out_root or config.new_work_dir(spark, "views"), as_of)
+
+
+def successive_warehouse_runs(spark: SparkSession, base_dir: str, root: str | None = None,
+                              run_dates=config.DEFAULT_LOAD_DATES) -> DataFrame:
+    """Load the warehouse in one run per date, the last of which takes all that is left, and count its rows by day."""
+    root = root or config.new_work_dir(spark, "warehouse")
+    for day in run_dates:
+        warehouse.run_load(spark, base_dir, root, day, final=day == run_dates[-1])
+    return warehouse.contents(spark, root)

@@ -55,6 +55,7 @@ INPUT_SCHEMAS = {
     "social_posts": SOCIAL_POSTS,
     "post_messages": POST_MESSAGES,
     "model_replies": MODEL_REPLIES,
+    "daily_model_replies": MODEL_REPLIES,
     "run_events": RUN_EVENTS,
     "brand_master": BRAND_MASTER,
     "brand_feed": BRAND_FEED,
@@ -85,6 +86,18 @@ HOURLY_SENTIMENT_TRENDS = struct(
     ("date_key", DATE), ("hour_of_day", L), ("brand_name", S), ("mentions_count", L),
     ("avg_sentiment", D), ("hourly_engagement", L))
 
+VIRAL_CONTENT = struct(
+    ("content_id", S), ("brand_name", S), ("post_text", S), ("platform", S), ("sentiment_score", D),
+    ("sentiment_category", S), ("total_engagement", L), ("engagement_rank", L), ("post_date", DATE), ("virality_score", D))
+
+BRAND_RANKINGS = struct(
+    ("ranking_date", DATE), ("brand_name", S), ("overall_rank", L), ("sentiment_rank", L), ("engagement_rank", L),
+    ("mention_volume_rank", L), ("composite_score", D), ("previous_rank", L), ("rank_change", L))
+
+DATA_QUALITY_METRICS = struct(
+    ("check_date", DATE), ("table_name", S), ("total_records", L), ("null_sentiment_count", L), ("invalid_scores", L),
+    ("duplicate_records", L), ("data_freshness_hours", D), ("quality_score", D), ("quality_status", S))
+
 EXECUTION_LOG = struct(
     ("execution_id", S), ("pipeline_name", S), ("execution_date", DATE), ("start_time", TS),
     ("end_time", TS), ("duration_seconds", L), ("status", S), ("records_processed", L),
