@@ -4,25 +4,26 @@ A post mentions a catalogued brand when the lower-cased brand name occurs
 anywhere in the lower-cased text (inside longer words too).  Empty
 catalogue names name no brand and never match.
 
-Two physical paths give the same result:
-
-* a catalogue of at most ``INLINE_LIMIT`` brands (checked, not assumed) is
-  inlined as an array literal and filtered per post: no join, no shuffle,
-  catalogue order for free;
-* a larger catalogue is matched with an equi-join on the first characters of
-  each name against the distinct runs of characters of each text, then
-  verified with ``contains``; pairs are regrouped per post.
+Names are compiled into one automaton that reads each text once, so a post
+costs the same with ten brands as with a hundred thousand, and nothing is shuffled.
+Every task holds the automaton; a catalogue of more than ``AUTOMATON_LIMIT`` names
+(checked, not assumed) would not fit there, and is matched with an equi-join on the
+first characters of each name instead, with the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.text import mention_record
 from ..schemas import BRAND_MENTIONS
 from .joins import bounded_rows
 
-INLINE_LIMIT = 2000
+AUTOMATON_LIMIT = 500_000
 GRAM = 4
 TEXT_KEY = "xxhash64(post_text)"
 
@@ -33,24 +34,36 @@ def catalog(brands: DataFrame) -> DataFrame:
             .where(F.length("brand_lower") > 0))
 
 
-def _inline_matches(lowered: Column, rows) -> Column:
-    """Matched catalogue entries in catalogue order, from the lower-cased text.
+FOUND = "array<struct<brand_id:bigint,brand_name:string>>"
 
-    Each brand is a plain ``contains`` test producing its entry or NULL, and
-    ``array_compact`` drops the misses.
-    """
-    empty = F.array().cast("array<struct<brand_id:bigint,brand_name:string,brand_lower:string>>")
-    if not rows:
-        return F.when(lowered.isNotNull(), empty)
-    hits = [F.when(F.contains(lowered, F.lit(r.brand_lower)),
-                   F.struct(F.lit(r.brand_id).cast("bigint").alias("brand_id"),
-                            F.lit(r.brand_name).alias("brand_name"),
-                            F.lit(r.brand_lower).alias("brand_lower"))) for r in rows]
-    return F.array_compact(F.array(*hits))
 
-
-def _inline_rows(brands: DataFrame, limit: int):
-    return bounded_rows(catalog(brands).orderBy("brand_id"), limit)
+def _name_finder(brands: DataFrame, limit: int) -> Callable[[Column], Column] | None:
+    """Function from a text column to the catalogued brands in it, in catalogue order; None beyond ``limit`` names."""
+    rows = bounded_rows(catalog(brands), limit)
+    if rows is None:
+        return None
+    rows.sort(key=lambda r: r.brand_id)
+    if not rows:
+        return lambda text: F.when(text.isNotNull(), F.array().cast(FOUND))
+    shared = brands.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
+
+    def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids, names, lowered = zip(*shared.value)
+        entries = pa.StructArray.from_arrays([pa.array(ids, pa.int64()), pa.array(names)], ["brand_id", "brand_name"])
+        automaton, places = ahocorasick.Automaton(), {}
+        for place, name in enumerate(lowered):
+            places.setdefault(name, []).append(place)
+        for name, same in places.items():
+            automaton.add_word(name, same)
+        automaton.make_automaton()
+        for part in texts:
+            hits, ends = [], [0]
+            for text in part.to_pylist():
+                hits += sorted({place for _, same in automaton.iter(text or "") for place in same})
+                ends.append(len(hits))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries.take(pa.array(hits, pa.int64())))
+
+    return lambda text: F.arrow_udf(find, FOUND)(F.lower(text))
 
 
 def _pairs_by_join(posts: DataFrame, cat: DataFrame) -> DataFrame:
@@ -76,25 +89,14 @@ def _pairs_by_join(posts: DataFrame, cat: DataFrame) -> DataFrame:
     return verified.select("post_id", "text_key", "brand_id", "brand_name")
 
 
-def brand_mentions(staged: DataFrame, brands: DataFrame, inline_limit: int = INLINE_LIMIT,
+def brand_mentions(staged: DataFrame, brands: DataFrame, automaton_limit: int = AUTOMATON_LIMIT,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """post_id, the ``keep`` columns and the array of mention records in
     catalogue (brand_id) order."""
-    rows = _inline_rows(brands, inline_limit)
     text = F.col("post_text")
-    if rows is not None:
-        lowered = F.col("_lower")
-        empty = F.array().cast("array<string>")
-        unknown = F.lit("unknown")
-        hits = [F.when(F.contains(lowered, F.lit(r.brand_lower)), F.struct(
-                    F.lit(r.brand_name).alias("brand_name"), text.alias("context"),
-                    unknown.alias("sentiment_towards_brand"), empty.alias("comparison_with"),
-                    unknown.alias("purchase_intent")))
-                for r in rows]
-        found = (F.array_compact(F.array(*hits)) if hits
-                 else F.when(text.isNotNull(), F.array().cast(BRAND_MENTIONS)))
-        return staged.withColumn("_lower", F.lower(text)).select(
-            "post_id", *keep, found.cast(BRAND_MENTIONS).alias("brands"))
+    if find := _name_finder(brands, automaton_limit):
+        return staged.withColumn("_found", find(text)).select("post_id", *keep, F.transform(
+            "_found", lambda b: mention_record(b["brand_name"], text)).alias("brands"))
     pairs = _pairs_by_join(staged.select("post_id", "post_text"), catalog(brands))
     grouped = pairs.groupBy("post_id", "text_key").agg(
         F.sort_array(F.collect_list(F.struct("brand_id", "brand_name"))).alias("_found"))
@@ -105,16 +107,13 @@ def brand_mentions(staged: DataFrame, brands: DataFrame, inline_limit: int = INL
         found, lambda b: mention_record(b["brand_name"], text)).alias("brands"))
 
 
-def brand_mention_pairs(staged: DataFrame, brands: DataFrame, inline_limit: int = INLINE_LIMIT,
+def brand_mention_pairs(staged: DataFrame, brands: DataFrame, automaton_limit: int = AUTOMATON_LIMIT,
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (post, catalogued brand) whose name occurs in the text."""
-    rows = _inline_rows(brands, inline_limit)
     cols = ("brand_mentioned", "processing_date", *keep)
-    if rows is not None:
-        pairs = staged.withColumn("_lower", F.lower("post_text")).select(
-            "post_id", *cols, F.explode(_inline_matches(F.col("_lower"), rows)).alias("_b"))
-        pairs = pairs.select("post_id", F.col("_b.brand_id").alias("brand_id"),
-                             F.col("_b.brand_name").alias("brand_name"), *cols)
+    if find := _name_finder(brands, automaton_limit):
+        pairs = staged.select("post_id", *cols, F.explode(find(F.col("post_text"))).alias("_b"))
+        pairs = pairs.select("post_id", "_b.*", *cols)
     else:
         found = _pairs_by_join(staged.select("post_id", "post_text"), catalog(brands))
         pairs = found.join(staged.select("post_id", F.expr(TEXT_KEY).alias("text_key"), *cols), ["post_id", "text_key"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,9 +72,9 @@ def _empty(spark: SparkSession, path: str, gone: set[str], kept: Iterable[str],
     none = spark.createDataFrame([], schema)
     for version in whole:
         none.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*columns).parquet(f"{path}/{version}")
-    for folder in gone:
-        if folder.split("/")[0] not in whole:
-            none.drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}")
+    single = [folder for folder in gone if folder.split("/")[0] not in whole]
+    with ThreadPoolExecutor(8) as together:
+        list(together.map(lambda folder: none.drop(*columns).write.mode("overwrite").parquet(f"{path}/{folder}"), single))
 
 
 def change(df: DataFrame, path: str, columns: list[str], replaced: Iterable | None = ()) -> None:

@@ -61,11 +61,11 @@ def test_lexicon_null_text_gives_nulls(spark):
     assert (r.p, r.n, r.score, r.label) == (None, None, None, None)
 
 
-@pytest.mark.parametrize("limit", [mentions.INLINE_LIMIT, 0])
+@pytest.mark.parametrize("limit", [mentions.AUTOMATON_LIMIT, 0])
 def test_brand_mentions_catalogue_order(spark, limit):
     texts = ["Apple and Microsoft both", "Microsoft then apple", "pineapple juice", "nothing here",
              "Google is the worst", "AMAZON amazing"]
-    out = mentions.brand_mentions(_posts(spark, texts), _brands(spark, DEFAULT_BRANDS), inline_limit=limit)
+    out = mentions.brand_mentions(_posts(spark, texts), _brands(spark, DEFAULT_BRANDS), automaton_limit=limit)
     got = {r.post_id: [b.brand_name for b in r.brands] for r in out.collect()}
     assert got["p0"] == ["Apple", "Microsoft"]
     assert got["p1"] == ["Apple", "Microsoft"]
@@ -84,7 +84,7 @@ def test_mention_paths_agree_on_real_posts(spark, sf001):
     staged = staging.stage_posts(read_table(spark, sf001, "social_posts"))
     brands = read_table(spark, sf001, "brand_master")
     inline = mentions.brand_mention_pairs(staged, brands)
-    joined = mentions.brand_mention_pairs(staged, brands, inline_limit=0)
+    joined = mentions.brand_mention_pairs(staged, brands, automaton_limit=0)
     assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
     assert inline.count() > 0
 
@@ -117,13 +117,13 @@ def test_engagement_rules(spark):
     assert [(r.t, r.r) for r in out] == [(15, 0.0), (10, 0.0), (10, 0.0)]
 
 
-@pytest.mark.parametrize("limit", [mentions.INLINE_LIMIT, 0])
+@pytest.mark.parametrize("limit", [mentions.AUTOMATON_LIMIT, 0])
 def test_catalogue_edge_names(spark, limit):
     # Catalogue rows made up for this test: an empty name, a name inside another, a repeated name.
     brands = spark.createDataFrame([(1, "Nova"), (2, "Novaline"), (3, ""), (4, "Café Orla"), (5, "nova")],
                                    "brand_id bigint, brand_name string")
     texts = ["NOVALINE rocks", "café orla!", "nothing", "n"]
-    out = mentions.brand_mention_pairs(_posts(spark, texts), brands, inline_limit=limit)
+    out = mentions.brand_mention_pairs(_posts(spark, texts), brands, automaton_limit=limit)
     got = sorted((r.post_id, r.brand_id, r.tag_agrees) for r in out.collect())
     assert got == [("p0", 1, False), ("p0", 2, False), ("p0", 5, False), ("p1", 4, False)]
 
@@ -134,6 +134,6 @@ def test_small_and_large_catalogues_find_the_same_brands(spark):
                                   "post_id string, post_text string")
     brands = spark.createDataFrame([(1, "X"), (2, "Nova"), (3, "Novaline"), (4, "")], "brand_id long, brand_name string")
     found = [sorted((r.post_id, [b.brand_name for b in r.brands or []]) for r in
-                    mentions.brand_mentions(posts, brands, inline_limit=limit).collect()) for limit in (2000, 0)]
+                    mentions.brand_mentions(posts, brands, automaton_limit=limit).collect()) for limit in (2000, 0)]
     assert found[0] == found[1] == [("1", ["Nova", "Novaline"]), ("1", ["Nova", "Novaline"]), ("1", ["X", "Nova"]),
                                     ("2", []), ("3", [])]
