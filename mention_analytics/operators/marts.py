@@ -101,7 +101,7 @@ def hourly_sentiment_trends(staged: DataFrame) -> DataFrame:
 def viral_content(staged: DataFrame, as_of, days: int = 7, top: int | None = None) -> DataFrame:
     """Recent posts ranked within their brand by engagement, with virality.
 
-    Full ranks use ``position_within`` (range-partitioned, skew-safe).  With ``top``,
+    Full ranks use ``position_within`` (range-partitioned, skew-safe) on ids and engagement alone.  With ``top``,
     only that many posts of each brand are kept, and each task drops the others
     before the shuffle.  The brand mean comes from a map-side-combined aggregate
     joined back on brand.
@@ -110,11 +110,14 @@ def viral_content(staged: DataFrame, as_of, days: int = 7, top: int | None = Non
         F.col("post_id").alias("content_id"), F.col("brand_mentioned").alias("brand_name"),
         "post_text", "platform", "sentiment_score", "sentiment_category", "total_engagement",
         F.to_date("post_timestamp").alias("post_date"))
-    means = recent.groupBy("brand_name").agg(F.avg("total_engagement").alias("_mean"))
     order = [F.col("total_engagement").desc(), F.col("content_id").asc()]
     if top is None:
-        ranked = position_within(recent, ["brand_name"], order, "engagement_rank")
+        narrow = position_within(recent.select("content_id", "brand_name", "total_engagement"), ["brand_name"], order,
+                                 "engagement_rank")
+        means = narrow.groupBy("brand_name").agg(F.avg("total_engagement").alias("_mean"))
+        ranked = recent.join(narrow.select("content_id", "engagement_rank"), "content_id")
     else:
+        means = recent.groupBy("brand_name").agg(F.avg("total_engagement").alias("_mean"))
         place = F.row_number().over(Window.partitionBy("brand_name").orderBy(*order))
         ranked = recent.withColumn("engagement_rank", place).where(F.col("engagement_rank") <= top).withColumn(
             "engagement_rank", F.col("engagement_rank").cast("bigint"))

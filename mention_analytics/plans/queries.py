@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import config
 from ..operators import (approx, dimensions, insights, marts, monitoring, repairs, replies, staging,
-                         text_rules, views)
+                         text_rules, triage, views)
 from ..operators.mentions import brand_mention_pairs as _pairs, brand_mentions as _mentions, share_of_voice
 from ..sources import messages, sinks
 from ..sources.tables import read_table
-from . import daily, layers, warehouse
+from . import daily, erasure, layers, warehouse
 
 
 def _raw(spark, base_dir):
@@ -419,3 +419,16 @@ def successive_warehouse_runs(spark: SparkSession, base_dir: str, root: str | No
     for day in run_dates:
         warehouse.run_load(spark, base_dir, root, day, final=day == run_dates[-1])
     return warehouse.contents(spark, root)
+
+
+def forget_authors(spark: SparkSession, base_dir: str, root: str | None = None, as_of=config.DEFAULT_AS_OF_WEEK) -> DataFrame:
+    """Erase authors who asked for it from the tables under ``root`` (stored first when none is given)."""
+    if root is None:
+        root = config.new_work_dir(spark, "posts")
+        erasure.store_posts(spark, base_dir, root, as_of)
+    return erasure.forget_authors(spark, root, read_table(spark, base_dir, "erasure_requests"), as_of)
+
+
+def triage_model_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each post needs a response, and the order in which to ask the model about the unanswered ones."""
+    return triage.triage_posts(_staged(spark, base_dir), replies.parse_replies(read_table(spark, base_dir, "daily_model_replies")))

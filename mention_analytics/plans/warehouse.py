@@ -36,7 +36,7 @@ TABLES = {"raw_social_posts": SOCIAL_POSTS, "staging_social_posts": STAGING_POST
 NO_END = dt.date(9999, 12, 31)
 
 
-def _among(column: str, values: list) -> Column:
+def among(column: str, values: list) -> Column:
     """Whether a date is one of ``values``, which may include None."""
     given = F.col(column).isin([v for v in values if v is not None])
     return F.coalesce(given, F.lit(None in values))
@@ -52,7 +52,7 @@ def merge_quality_checks(checks: DataFrame, path: str) -> None:
     stored = sinks.read_or_none(checks.sparkSession, path, DATA_QUALITY_METRICS)
     if stored is not None:
         same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("check_date", "table_name")]
-        others = stored.where(_among("check_date", days)).alias("a").join(checks.alias("b"), same, "left_anti")
+        others = stored.where(among("check_date", days)).alias("a").join(checks.alias("b"), same, "left_anti")
         checks = others.unionByName(checks)
     sinks.replace_partitions(checks, path, ["check_date"], days)
 
@@ -69,7 +69,7 @@ def stage_new_posts(spark: SparkSession, posts: DataFrame, root: str, loaded: dt
     later = F.array_contains("reasons", "duplicate_id")
     added, displaced = checked.where(~F.col("stored") & ~later), checked.where(F.col("stored") & later)
     days = _dates(added.select("processing_date"), displaced.select("processing_date"))
-    untouched = firsts.where(_among("processing_date", days)).join(displaced.select("post_id"), "post_id", "left_anti")
+    untouched = firsts.where(among("processing_date", days)).join(displaced.select("post_id"), "post_id", "left_anti")
     now = untouched.unionByName(added.select(*FIRST_COPIES.names))
 
     # A displaced copy that was rejected before gets its reasons anew, in this run's rejects.
@@ -85,7 +85,7 @@ def stage_new_posts(spark: SparkSession, posts: DataFrame, root: str, loaded: dt
     sinks.replace_partitions(rejects, path, ["loaded"], [loaded, *runs])
 
     dated = sorted(day for day in days if day is not None)
-    staged = now.where((F.size("reasons") == 0) & _among("processing_date", dated)).select(*STAGING_POSTS.names)
+    staged = now.where((F.size("reasons") == 0) & among("processing_date", dated)).select(*STAGING_POSTS.names)
     sinks.replace_partitions(staged, f"{root}/staging_social_posts", ["processing_date"], dated)
     if dated:
         fresh = sinks.read(spark, f"{root}/staging_social_posts", STAGING_POSTS).where(F.col("processing_date").isin(dated))

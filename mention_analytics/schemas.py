@@ -49,6 +49,8 @@ PLATFORM_MASTER = struct(
 PLATFORM_FEED = struct(
     ("feed_id", L), ("platform_name", S), ("platform_type", S), ("received_at", TS))
 
+ERASURE_REQUESTS = struct(("request_id", L), ("user_id", S), ("requested_at", TS))
+
 DOCUMENTS = struct(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L))
 
 INPUT_SCHEMAS = {
@@ -57,6 +59,7 @@ INPUT_SCHEMAS = {
     "model_replies": MODEL_REPLIES,
     "daily_model_replies": MODEL_REPLIES,
     "run_events": RUN_EVENTS,
+    "erasure_requests": ERASURE_REQUESTS,
     "brand_master": BRAND_MASTER,
     "brand_feed": BRAND_FEED,
     "platform_master": PLATFORM_MASTER,
@@ -125,3 +128,7 @@ INSIGHT = struct(
 ANALYZED_POSTS = T.StructType(INSIGHT.fields + struct(
     ("original_text", S), ("platform", S), ("processing_date", DATE), ("processed_at", TS),
     ("analyzed_at", TS), ("error", S)).fields)
+
+SENTIMENT_ANOMALIES = struct(
+    ("anomaly_id", S), ("brand_name", S), ("post_id", S), ("post_text", S), ("sentiment_score", D), ("z_score", D),
+    ("total_engagement", L), ("anomaly_type", S), ("detection_date", DATE))
