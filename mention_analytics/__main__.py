@@ -10,6 +10,13 @@ arguments, dates in ISO form:
 
     python -m mention_analytics run basic_metrics --tables /data/tables --set run_date=2025-07-15 --show 1
     python -m mention_analytics run build_layers --tables /data/tables --set root=/lake --show 12
+
+Streaming jobs read arriving files, keep their tables under ``--root`` and go on where they stopped:
+
+    python -m mention_analytics stream stage_posts --source /landing/raw_posts --root /lake/staging \\
+        --checkpoint /lake/checkpoints/staging --trigger "5 minutes"
+
+Without ``--trigger`` they process what has arrived and stop.
 """
 
 from __future__ import annotations
@@ -21,6 +28,17 @@ import sys
 
 from .config import build_session
 from .plans import queries
+from .streaming import execution_log, ingest, live, marts, staging
+
+# Each takes (spark, source, root, checkpoint, trigger) and returns one or more running queries.
+STREAMS = {
+    "ingest_messages": lambda spark, source, root, *how: ingest.run_ingest(spark, source, f"{root}/raw", f"{root}/quarantine", *how),
+    "stage_posts": staging.run_staging,
+    "daily_brand_sentiment": marts.run_daily,
+    "hourly_sentiment_trends": marts.run_hourly,
+    "execution_log": lambda spark, source, root, *how: execution_log.run_execution_log(spark, source, f"{root}/execution_log", *how),
+    "live_brand_sentiment": live.run_live,
+}
 
 
 def job_names() -> list[str]:
@@ -52,10 +70,22 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
+    stream = sub.add_parser("stream", help="run a streaming job")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("--source", required=True, help="folder in which input files arrive")
+    stream.add_argument("--root", required=True, help="folder of the job's tables")
+    stream.add_argument("--checkpoint", required=True, help="folder of the job's progress")
+    stream.add_argument("--trigger", default=None, help='interval such as "5 minutes"')
+    stream.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(job_names()))
+        print("\n".join([*job_names(), *(f"stream {name}" for name in sorted(STREAMS))]))
+        return 0
+    if args.command == "stream":
+        started = STREAMS[args.job](build_session(args.master), args.source, args.root, args.checkpoint, args.trigger)
+        for query in started if isinstance(started, tuple) else (started,):
+            query.awaitTermination()
         return 0
     spark = build_session(args.master)
     df = getattr(queries, args.job)(spark, args.tables, **dict(args.set))

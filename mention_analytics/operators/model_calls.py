@@ -104,7 +104,7 @@ def pending_requests(prompts: DataFrame, stored: DataFrame | None, attempts: int
                        F.coalesce(F.col("_l.attempt") + 1, F.lit(1)).cast("int").alias("attempt"))
 
 
-LONGEST_PAUSE = 60.0
+LONGEST_PAUSE = 10.0
 
 
 def _answer(model: Callable[[str], str], prompts: list[str], limit: float) -> list[tuple]:

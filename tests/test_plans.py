@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from mention_analytics.operators import mentions
 from mention_analytics.plans import queries as q
 
 
@@ -10,12 +13,23 @@ def _plan(df) -> str:
 
 
 def test_rule_scorers_run_without_python(spark, sf001):
-    for job in (q.keyword_sentiment, q.lexicon_sentiment, q.rule_insights, q.brand_mentions,
-                q.parse_replies, q.ingest_post_messages):
+    for job in (q.keyword_sentiment, q.lexicon_sentiment, q.parse_replies, q.ingest_post_messages):
         plan = _plan(job(spark, sf001))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
 
 
+def test_names_are_found_in_one_pass_whatever_their_number(spark, sf001):
+    """Brand names take one Arrow step over the text and no join, with the same plan for few and many names."""
+    staged, shapes = q.stage_posts(spark, sf001), []
+    for count in (10, 20_000):
+        brands = spark.range(count).selectExpr("id AS brand_id", "concat('name', id) AS brand_name")
+        plan = _plan(mentions.brand_mentions(staged, brands))
+        assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+        assert plan.count("Exchange") == _plan(staged).count("Exchange")
+        shapes.append(re.sub(r"#\d+|id=\d+|x_\d+", "", plan))
+    assert shapes[0] == shapes[1]
+
+
 def test_dimension_join_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(q.brand_sentiment_summary(spark, sf001))
 

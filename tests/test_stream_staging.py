@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from mention_analytics.__main__ import main
 from mention_analytics.operators import staging as S
 from mention_analytics.schemas import POST_MESSAGES, SOCIAL_POSTS
 from mention_analytics.streaming import live, staging
@@ -68,3 +69,9 @@ def test_smallest_message_is_first_among_equal_arrivals(spark, scratch):
     for query in live.run_live(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/checkpoint"):
         query.awaitTermination()
     assert [r.avg_sentiment_score for r in live.read_live(spark, f"{scratch}/out").collect()] == [0.1]
+
+
+def test_streams_start_from_the_command_line(spark, scratch):
+    spark.createDataFrame([post("a", 5), post("b", 5)], SOCIAL_POSTS).write.parquet(f"{scratch}/source")
+    main(["stream", "stage_posts", "--source", f"{scratch}/source", "--root", f"{scratch}/out", "--checkpoint", f"{scratch}/checkpoint"])
+    assert staging.read_staging(spark, f"{scratch}/out").count() == 2
