@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.text import mention_record
-from ..schemas import BRAND_MENTIONS
 from .joins import bounded_rows
 
 AUTOMATON_LIMIT = 500_000

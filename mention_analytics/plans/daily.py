@@ -16,7 +16,7 @@ from ..operators import insights, marts, monitoring, replies, staging, text_rule
 from ..operators.model_calls import (FAILED_REPORT, collect_model_replies, post_prompts, summary_prompt,
                                      summary_report)
 from ..schemas import (ANALYZED_POSTS, DAILY_BRAND_SENTIMENT, EXECUTION_LOG, SOCIAL_POSTS,
-                       STAGING_POSTS, STAGING_REJECTS)
+                       STAGING_POSTS)
 from ..sources import sinks
 
 log = logging.getLogger("mention_analytics")
@@ -224,7 +224,3 @@ def recluster_marts(spark: SparkSession, staged: DataFrame, daily_mart: DataFram
     sinks.write_clustered(daily_mart, f"{root}/daily_brand_sentiment", "date_key", "brand_name")
     sinks.write_clustered(viral, f"{root}/viral_content", "post_date", "brand_name")
     return recluster_staging(spark, staged, f"{root}/staging_social_posts")
-
-
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    sinks.replace_table(rejects.select(*STAGING_REJECTS.names), path)

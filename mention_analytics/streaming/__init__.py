@@ -1,7 +1,7 @@
 """Structured Streaming jobs over file sources with checkpointed progress.
 
-Every job follows one pattern: ``foreachBatch`` hands each micro-batch to a
-handler that first stores the batch's rows under ``batch_id=<id>``
+Staging and the execution log keep keyed state (see their modules).  The marts follow one pattern:
+``foreachBatch`` hands each micro-batch to a handler that first stores the batch's rows under ``batch_id=<id>``
 (overwritten if Spark replays the batch after a failure), then recomputes
 only the keys or days the batch touched from what has been consumed, and
 rewrites just those partitions of the target table.  Because the targets

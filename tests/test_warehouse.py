@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from mention_analytics.config import DEFAULT_LOAD_DATES
-from mention_analytics.operators import staging
 from mention_analytics.plans import layers, queries as q, warehouse
 from mention_analytics.schemas import STAGING_REJECTS
 from mention_analytics.sources import sinks
