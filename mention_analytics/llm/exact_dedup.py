@@ -3,47 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mention_analytics.llm.cuckoo import CuckooFilter
+from mention_analytics.llm.cuckoo import CuckooIndex
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Parts in which the copies of one digest are counted before they meet.
 SALTS = 16
-FIRST_CAPACITY = 1024
+#: Groups returned at a time.
+ROWS = 50_000
 
 
 class DigestIndex:
-    """Live digests of one bucket range: a cuckoo filter in front of the stored entries.
-
-    An entry is ``[documents, best]`` where ``best`` is the smallest rank tuple seen.
-    """
+    """Documents and best rank of every live digest, found through a cuckoo filter alone."""
 
     def __init__(self):
-        self.content: dict[bytes, list] = {}
-        self.capacity = FIRST_CAPACITY
-        self.filter = CuckooFilter(self.capacity)
+        self.filter, self.documents, self.best = CuckooIndex(), [], []
 
     def add(self, digest: bytes, documents: int, best: tuple) -> None:
-        if digest in self.filter and (entry := self.content.get(digest)):
-            entry[0] += documents
-            entry[1] = min(entry[1], best)
+        entry = self.filter.find(digest)
+        if entry >= 0:
+            self.documents[entry] += documents
+            self.best[entry] = min(self.best[entry], best)
             return
-        self.content[digest] = [documents, best]
-        if not self.filter.insert(digest):
-            self.capacity *= 2
-            self.filter = CuckooFilter.from_keys(self.content, self.capacity)
+        entry = self.filter.insert(digest)
+        if entry == len(self.best):
+            self.documents.append(documents)
+            self.best.append(best)
+        else:
+            self.documents[entry], self.best[entry] = documents, best
+
+    def withdraw(self, digest: bytes) -> bool:
+        """Forget a text with all its documents; its place is given to the next new one."""
+        return self.filter.delete(digest) >= 0
 
-    def withdraw(self, digest: bytes, documents: int) -> None:
-        """Take back documents; the digest leaves the index with its last one."""
-        if digest in self.filter and (entry := self.content.get(digest)):
-            entry[0] -= documents
-            if entry[0] <= 0:
-                self.filter.delete(digest)
-                del self.content[digest]
+    def groups(self) -> Iterator[tuple[bytes, int, tuple]]:
+        """Digest, number of documents and best rank of every live text."""
+        for entry, digest in self.filter.live():
+            yield digest, self.documents[entry], self.best[entry]
 
 
 def text_digests(docs: DataFrame, *more: Column) -> DataFrame:
@@ -71,9 +72,10 @@ def duplicate_groups(digests: DataFrame) -> DataFrame:
             for digest, documents, n, doc_id in zip(batch["digest"], batch["documents"], batch["n"], ids):
                 missing = doc_id is pd.NA
                 live.add(bytes(digest), documents, (n, missing, 0 if missing else doc_id))
-        if live.content:
-            sizes, best = zip(*live.content.values())
-            yield pd.DataFrame({"digest": list(live.content), "group_size": sizes,
+        groups = live.groups()
+        while rows := list(islice(groups, ROWS)):
+            digests, sizes, best = zip(*rows)
+            yield pd.DataFrame({"digest": digests, "group_size": sizes,
                                 "keep_id": pd.array([None if b[1] else b[2] for b in best], "Int64")})
 
     return parts.mapInPandas(index, "digest binary, group_size long, keep_id long")

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from mention_analytics.llm import (bpe, cuckoo, decontaminate, exact_dedup, language_id, lexicon, packing, repeats,
+from mention_analytics.llm import (bpe, decontaminate, exact_dedup, language_id, lexicon, packing, repeats,
                                    secrets, sharding, simhash, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, key string, score double"
@@ -96,17 +96,23 @@ def test_exact_duplicates_keep_the_longest_original(spark):
         assert found[i] == (keep, len(copies), i == keep, hashlib.sha256(p.encode()).hexdigest())
 
 
-def test_cuckoo_filter_grows_and_forgets():
-    keys = [hashlib.sha256(str(i).encode()).digest() for i in range(5000)]
-    index = exact_dedup.DigestIndex()
-    for key in keys:
-        index.add(key, 1, (0, False, 1))
-    assert all(k in index.filter for k in keys) and index.capacity > exact_dedup.FIRST_CAPACITY
-    for key in keys[:2500]:
-        index.withdraw(key, 1)
-    assert all(k in index.filter for k in keys[2500:])
-    assert sum(k in index.filter for k in keys[:2500]) < 50
-    assert not cuckoo.CuckooFilter(4).delete(keys[0])
+def test_digest_index_equals_a_dictionary_through_growth_and_deletion():
+    rand, index, plain = random.Random(8), exact_dedup.DigestIndex(), {}
+    # Digests with few different beginnings share buckets and tags, so that hits need verification.
+    keys = [bytes([i % 7]) * 10 + hashlib.sha256(str(i).encode()).digest()[:22] for i in range(40)]
+    keys += [hashlib.sha256(str(i).encode()).digest() for i in range(6000)]
+    first = index.filter.buckets
+    for step in range(30_000):
+        key = rand.choice(keys)
+        if rand.random() < 0.2:
+            assert index.withdraw(key) == (plain.pop(key, None) is not None)
+        else:
+            best = (-rand.randint(0, 9), False, step)
+            index.add(key, 1, best)
+            documents, old = plain.get(key, (0, best))
+            plain[key] = documents + 1, min(old, best)
+    assert {digest: (n, best) for digest, n, best in index.groups()} == plain
+    assert index.filter.buckets > first and index.filter.find(bytes(32)) == -1
 
 
 def test_contamination_matches_direct_search(spark, monkeypatch):
