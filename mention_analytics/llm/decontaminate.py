@@ -16,6 +16,8 @@ from mention_analytics.llm.batches import filter_texts, map_texts
 
 #: Benchmark text held in one broadcast set; larger benchmarks are scanned in several blocks.
 BLOCK_BYTES = 32 << 20
+#: Odd factor of the window hashes.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that separate words become spaces and capital letters small ones.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -25,32 +27,61 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(FOLD).split()
 
 
+def window_hashes(codes: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``n`` word codes."""
+    hashes = np.zeros(max(0, len(codes) - n + 1), np.uint64)
+    for at in range(n if len(hashes) else 0):
+        hashes = hashes * FACTOR + codes[at:at + len(hashes)]
+    return hashes
+
+
 class WindowSet:
-    """All n-word windows of some test items, by length; shorter items are one window each."""
+    """All n-word windows of some test items, by length; shorter items are one window each.
+
+    Windows are kept as sorted hashes that point into the items' words, 12 bytes each.  A hit counts only
+    if the words there are the same.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], size: int):
         self.ids: dict[bytes, int] = {}
-        self.windows: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            words = words_of(text)
-            codes = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words], np.uint32)
-            n = min(size, len(codes))
-            for at in range(len(codes) - n + 1 if n else 0):
-                self.windows[n][codes[at:at + n].tobytes()].add(item)
-        self.windows = {n: dict(found) for n, found in self.windows.items()}
+        self.items = [item for item, _ in items]
+        words = [np.fromiter((self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(text)), np.uint32)
+                 for _, text in items]
+        self.codes = np.concatenate([np.zeros(0, np.uint32), *words])
+        self.ends = np.cumsum([len(w) for w in words])
+        starts = defaultdict(list)
+        for own, end in zip(words, self.ends):
+            if n := min(size, len(own)):
+                starts[n].append(np.arange(end - len(own), end - n + 1, dtype=np.uint32))
+        self.windows = {}
+        for n, places in starts.items():
+            places = np.concatenate(places)
+            hashes = window_hashes(self.codes, n)[places]
+            order = np.argsort(hashes)
+            self.windows[n] = hashes[order], places[order]
 
     def scan(self, words: list[bytes]) -> tuple[np.ndarray, set]:
         """Which words lie in an occurrence of a window, and the items those windows come from."""
         codes = np.fromiter(map(self.ids.get, words, repeat(0)), np.uint32, len(words))
         known = np.concatenate([[0], np.cumsum(codes > 0)])
         edges, items = np.zeros(len(words) + 1, np.int64), set()
-        for n, windows in self.windows.items():
-            for at in np.flatnonzero(known[n:] - known[:-n] == n) if len(words) >= n else ():
-                if found := windows.get(codes[at:at + n].tobytes()):
-                    edges[at] += 1
-                    edges[at + n] -= 1
-                    items |= found
-        return np.cumsum(edges[:-1]) > 0, items
+        for n, (hashes, places) in self.windows.items():
+            at = np.flatnonzero(known[n:] - known[:-n] == n) if len(words) >= n else known[:0]
+            if not len(at):
+                continue
+            own = window_hashes(codes, n)[at]
+            first = np.searchsorted(hashes, own)
+            found = hashes[np.minimum(first, len(hashes) - 1)] == own
+            at, first, own = at[found], first[found], own[found]
+            many = np.searchsorted(hashes, own, "right") - first
+            while len(at):
+                same = (self.codes[places[first][:, None] + np.arange(n)] == codes[at[:, None] + np.arange(n)]).all(1)
+                np.add.at(edges, at[same], 1)
+                np.add.at(edges, at[same] + n, -1)
+                items.update(np.unique(np.searchsorted(self.ends, places[first[same]], "right")).tolist())
+                more = many > 1
+                at, first, many = at[more], first[more] + 1, many[more] - 1
+        return np.cumsum(edges[:-1]) > 0, {self.items[i] for i in items}
 
 
 def window_blocks(benchmark: DataFrame, size: int) -> list:
@@ -101,7 +132,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 10, share: float = 0.0) -> DataFrame:
-    """Documents of which at most ``share`` of the words lie in benchmark windows, unchanged."""
+    """Documents of which at most ``share`` of the words lie in benchmark windows, unchanged.
+
+    Texts without words (null and empty ones too) stay, repeated rows stay or go together, and an empty
+    benchmark removes nothing.
+    """
     blocks = window_blocks(benchmark, size)
 
     def build() -> Callable:

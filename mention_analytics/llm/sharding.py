@@ -22,7 +22,7 @@ def assign_shards(docs: DataFrame, shards: int | None = 24, capacity: int | None
     Groups of equal texts are indivisible and packed by best fit, largest first: into ``shards`` shards
     of equal bytes, or into as few shards of ``capacity`` bytes as that takes if ``shards`` is None.
     Only groups above 1/400 of a shard are packed alone; the rest are bundled by hash, so the list to
-    pack depends on the number of shards, not of documents.  A group larger than a shard gets its own.
+    pack, and to broadcast, depends on the number of shards, not of documents.  A group larger than a shard gets its own.
     ``slot`` numbers a shard's rows from 0.  Null texts form one group of rows with no text bytes and
     checksum 0; repeated rows are placed each; an empty table gives no rows.
     """
@@ -31,18 +31,18 @@ def assign_shards(docs: DataFrame, shards: int | None = 24, capacity: int | None
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES).alias("size"),
         F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).cast("long").alias("text_crc32"),
         F.coalesce(F.sha2("text", 256), F.lit("")).alias("text_key")).checkpoint()
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    parts = max(1, ITEMS_PER_SHARD * (shards or -(-total // capacity)))
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"))
-    total = groups.agg(F.sum("bytes")).first()[0] or 0
-    parts = ITEMS_PER_SHARD * (shards or -(-total // capacity))
-    alone = F.col("bytes") * parts >= total
-    bundled = groups.withColumn("item", F.when(alone, F.col("text_key")).otherwise(
-        F.pmod(F.xxhash64("text_key"), F.lit(max(1, parts))).cast("string")))
-    sizes = bundled.groupBy("item").agg(F.sum("bytes").alias("bytes")).collect()
+    large = groups.where(F.col("bytes") * parts >= total).select("text_key", F.col("text_key").alias("item")).collect()
+    alone = docs.sparkSession.createDataFrame(large, "text_key string, item string")
+    bundle = F.pmod(F.xxhash64("text_key"), F.lit(parts)).cast("string")
+    items = rows.join(F.broadcast(alone), "text_key", "left").withColumn("item", F.coalesce("item", bundle))
+    sizes = items.groupBy("item").agg(F.sum("size").alias("bytes")).collect()
     placed = pack([tuple(r) for r in sizes], capacity, shards)
     plan = docs.sparkSession.createDataFrame(list(placed.items()), "item string, shard int")
-    homes = bundled.join(F.broadcast(plan), "item").select("text_key", "shard")
 
-    sliced = rows.join(homes, "text_key").withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)))
+    sliced = items.join(F.broadcast(plan), "item").withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)))
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy("shard", "slice").agg(F.count("*").alias("n")).select(
         "shard", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))

@@ -142,6 +142,14 @@ def test_contamination_matches_direct_search(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {i for i, f in found.items() if not f[4]}
 
 
+def test_windows_with_equal_hashes_are_told_apart(monkeypatch):
+    monkeypatch.setattr(decontaminate, "FACTOR", np.uint64(1))
+    windows = decontaminate.WindowSet([("x", "a b c d"), ("y", "d c b a"), ("z", "a b c d e"), (None, "b a d c"), ("v", None)], 4)
+    for text, hit, items in (("a b c d", 4, {"x", "z"}), ("d c b a q", 4, {"y"}), ("b a d c", 4, {None}), ("a c b d", 0, set())):
+        covered, found = windows.scan(decontaminate.words_of(text))
+        assert (covered.sum(), found) == (hit, items)
+
+
 def test_shards_are_even_whole_and_numbered(spark):
     texts = sample_texts(count=400)
     rows = sharding.assign_shards(table(spark, texts), shards=5).collect()
@@ -157,6 +165,15 @@ def test_shards_are_even_whole_and_numbered(spark):
     assert len(size) == 5 and max(size.values()) - min(size.values()) < 100
 
 
+def test_sharding_joins_rows_only_with_broadcast_lists(spark):
+    texts = ["copied text"] * 300 + [f"text {i}" for i in range(600)] + [None, None]
+    placed = sharding.assign_shards(table(spark, texts), shards=4)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(text_key" not in plan
+    rows = placed.collect()
+    assert len(rows) == len(texts) and len({r.shard for r in rows if r.doc_id < 300}) == 1
+
+
 def test_packing_opens_few_bins_and_never_overfills():
     rand = random.Random(5)
     items = [(i, rand.randint(1, 60)) for i in range(500)]
