@@ -26,7 +26,9 @@ def daily_aggregates(staged: DataFrame, ids_unique: bool = True) -> DataFrame:
     Staged post ids are unique (the staging contract rejects repeats), so
     ``unique_posts`` is a plain count unless ``ids_unique`` is False; that
     keeps a single distinct aggregate and avoids doubling rows in ``Expand``.
+    Works on a stream too, which keeps the set of a brand-day's places, as streams have no distinct counts.
     """
+    places = F.size(F.collect_set("location_clean")).cast("bigint") if staged.isStreaming else F.count_distinct("location_clean")
     n = F.count(F.lit(1))
     unique_posts = F.count("post_id") if ids_unique else F.count_distinct("post_id")
     cat = F.col("sentiment_category")
@@ -42,7 +44,7 @@ def daily_aggregates(staged: DataFrame, ids_unique: bool = True) -> DataFrame:
         F.avg("total_engagement").alias("avg_engagement_per_post"),
         F.max("total_engagement").alias("max_engagement"),
     ] + [F.count_if(F.col("platform") == p).alias(f"{p}_mentions") for p in PIVOT_PLATFORMS] + [
-        F.count_distinct("location_clean").alias("unique_locations"),
+        places.alias("unique_locations"),
         F.avg("engagement_rate").alias("engagement_rate"),
     ]
     daily = staged.groupBy(F.col("processing_date").alias("date_key"),

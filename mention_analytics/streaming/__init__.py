@@ -1,10 +1,7 @@
 """Structured Streaming jobs over file sources with checkpointed progress.
 
-Staging and the execution log keep keyed state (see their modules).  The marts follow one pattern:
-``foreachBatch`` hands each micro-batch to a handler that first stores the batch's rows under ``batch_id=<id>``
-(overwritten if Spark replays the batch after a failure), then recomputes
-only the keys or days the batch touched from what has been consumed, and
-rewrites just those partitions of the target table.  Because the targets
-are recomputed rather than incremented, a replayed batch or a re-delivered
-row changes nothing.
+Staging, the marts and the execution log keep keyed state, so a micro-batch costs its own size (see their modules).
+``foreachBatch`` hands the rows that a batch changed to a handler, which writes them to a folder of the batch or
+merges them into the partitions they belong to.  A batch that Spark repeats after a failure hands over the same
+rows, so it changes nothing.
 """

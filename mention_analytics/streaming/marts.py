@@ -1,85 +1,88 @@
 """Continuous daily and hourly brand marts over streamed staged posts.
 
-Late posts change days (or hours) already written.  Each batch keeps its
-rows partitioned by the date the mart groups on, recomputes only the dates
-the batch touched from all consumed rows of those dates (a re-delivered
-post counts once), and rewrites those date partitions.  Daily trends of
-later days follow: every stored date from the earliest touched one on is
-re-derived from the small aggregated mart.
+Late posts change days (or hours) already written.  Spark's streaming aggregation keeps the partial sums, counts
+and places of each brand-day (or brand-hour) as keyed state, and the ids of the posts counted so far, so a late
+post updates its day without any earlier post being read again and a re-delivered one counts once.  Each batch
+merges the rows it changed into the stored mart.  Daily trends of later days follow: every stored date from
+the earliest changed one on is re-derived from the small aggregated mart.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ..operators import marts as M
 from ..schemas import DAILY_BRAND_SENTIMENT, HOURLY_SENTIMENT_TRENDS, STAGING_POSTS
 from ..sources import sinks
-from .common import file_stream, keep_batch, start
-
-CONSUMED_DAILY = StructType(STAGING_POSTS.fields + [StructField("batch_id", LongType())])
-CONSUMED_HOURLY = StructType(STAGING_POSTS.fields + [StructField("batch_id", LongType()),
-                                                     StructField("post_date", DateType())])
+from .common import file_stream, start
 
 
 def _dates(df: DataFrame, col: str) -> list:
     return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
-def daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    consumed_path, mart_path = f"{root}/consumed", f"{root}/daily_brand_sentiment"
-    keep_batch(batch, batch_id, consumed_path, "processing_date")
-    touched = _dates(batch, "processing_date")
-    if not touched:
-        return
-    rows = (sinks.read(spark, consumed_path, CONSUMED_DAILY)
-            .where(F.col("processing_date").isin(touched)).drop("batch_id")
-            .dropDuplicates(["post_id"]))
-    refresh_days(spark, rows, touched, mart_path)
+def with_updates(stored: DataFrame | None, updated: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows, those with the keys of an updated row replaced by it; null keys are equal."""
+    if stored is None:
+        return updated
+    same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(updated[k]) for k in keys])
+    return stored.join(updated, same, "left_anti").unionByName(updated)
 
 
 def refresh_days(spark: SparkSession, rows: DataFrame, touched: list, mart_path: str) -> None:
     """Rebuild the ``touched`` days (sorted) of the daily mart from ``rows``, and the trends of later days."""
-    fresh = M.daily_aggregates(rows)
     existing = sinks.read_or_none(spark, mart_path, DAILY_BRAND_SENTIMENT)
-    base = fresh
+    fresh = M.daily_aggregates(rows)
+    if existing is not None:
+        fresh = existing.where(~F.col("date_key").isin(touched)).drop("sentiment_trend").unionByName(fresh)
+    _store_days(fresh, existing, touched, mart_path)
+
+
+def _store_days(base: DataFrame, existing: DataFrame | None, touched: list, mart_path: str) -> None:
+    """Write the days of ``base`` from the first touched one on, each with its trend."""
     affected = set(touched)
     if existing is not None:
-        others = existing.where(~F.col("date_key").isin(touched)).drop("sentiment_trend")
-        base = others.unionByName(fresh)
         affected |= {d for d in _dates(existing, "date_key") if d >= touched[0]}
     content = M.with_sentiment_trend(base).select(*M.DAILY_COLUMNS).where(
         F.col("date_key") >= F.lit(touched[0]))
     sinks.replace_partitions(content, mart_path, ["date_key"], sorted(affected))
 
 
-def hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    consumed_path, mart_path = f"{root}/consumed", f"{root}/hourly_sentiment_trends"
-    keep_batch(batch.withColumn("post_date", F.to_date("post_timestamp")), batch_id, consumed_path,
-               "post_date")
-    touched = _dates(batch.select(F.to_date("post_timestamp").alias("d")), "d")
-    if not touched:
-        return
-    rows = (sinks.read(spark, consumed_path, CONSUMED_HOURLY)
-            .where(F.col("post_date").isin(touched)).drop("batch_id", "post_date")
-            .dropDuplicates(["post_id"]))
-    content = M.hourly_sentiment_trends(rows)
-    sinks.replace_partitions(content, mart_path, ["date_key"], touched)
+def daily_batch(spark: SparkSession, updated: DataFrame, root: str) -> None:
+    """Merge changed brand-days into the stored mart; a replay merges the same rows again."""
+    mart_path, updated = f"{root}/daily_brand_sentiment", updated.where("date_key is not null").checkpoint()
+    touched = _dates(updated, "date_key")
+    if touched:
+        existing = sinks.read_or_none(spark, mart_path, DAILY_BRAND_SENTIMENT)
+        stored = None if existing is None else existing.drop("sentiment_trend")
+        _store_days(with_updates(stored, updated, ["date_key", "brand_name"]), existing, touched, mart_path)
+
+
+def hourly_batch(spark: SparkSession, updated: DataFrame, root: str) -> None:
+    """Merge changed brand-hours into the stored mart; only the dates they lie on are rewritten."""
+    mart_path, updated = f"{root}/hourly_sentiment_trends", updated.where("date_key is not null").checkpoint()
+    touched = _dates(updated, "date_key")
+    if touched:
+        stored = sinks.read_or_none(spark, mart_path, HOURLY_SENTIMENT_TRENDS)
+        stored = None if stored is None else stored.where(F.col("date_key").isin(touched))
+        sinks.replace_partitions(with_updates(stored, updated, ["date_key", "hour_of_day", "brand_name"]), mart_path,
+                                 ["date_key"], touched)
 
 
-def run_daily(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+def run_daily(spark: SparkSession, source_dir: str | DataFrame, root: str, checkpoint: str,
               trigger: str | None = None, max_files_per_trigger: int | None = None):
-    stream = file_stream(spark, source_dir, STAGING_POSTS, max_files_per_trigger)
-    return start(stream, lambda df, bid: daily_batch(spark, df, bid, root), checkpoint, trigger,
-                 "daily_brand_sentiment")
+    posts = file_stream(spark, source_dir, STAGING_POSTS, max_files_per_trigger).dropDuplicates(["post_id"])
+    return start(M.daily_aggregates(posts), lambda df, _bid: daily_batch(spark, df, root), checkpoint, trigger,
+                 "daily_brand_sentiment", output_mode="update")
 
 
-def run_hourly(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+def run_hourly(spark: SparkSession, source_dir: str | DataFrame, root: str, checkpoint: str,
                trigger: str | None = None, max_files_per_trigger: int | None = None):
-    stream = file_stream(spark, source_dir, STAGING_POSTS, max_files_per_trigger)
-    return start(stream, lambda df, bid: hourly_batch(spark, df, bid, root), checkpoint, trigger,
-                 "hourly_sentiment_trends")
+    posts = file_stream(spark, source_dir, STAGING_POSTS, max_files_per_trigger).dropDuplicates(["post_id"])
+    return start(M.hourly_sentiment_trends(posts), lambda df, _bid: hourly_batch(spark, df, root), checkpoint, trigger,
+                 "hourly_sentiment_trends", output_mode="update")
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
