@@ -28,16 +28,18 @@ class ChainTagger:
         """The word and its beginnings of three to eight bytes."""
         return b"=" + word, *(word[:n] for n in range(3, min(len(word), PREFIX) + 1))
 
-    def fit(self, windows: np.ndarray, tags: np.ndarray, steps: int = 80, rate: float = 0.5, decay: float = 1e-4) -> None:
+    def fit(self, windows: np.ndarray, tags: np.ndarray, sizes: np.ndarray, steps: int = 80, rate: float = 0.5,
+            decay: float = 1e-4) -> None:
         """Maximise the likelihood of tagged windows.
 
         ``windows`` has the feature numbers of each word (windows, words, features; -1 for none), and
-        ``tags`` the 0 or 1 of each word.
+        ``tags`` the 0 or 1 of each word.  Only the first ``sizes`` words of a window exist; the rest is padding.
         """
         pad = np.where(windows < 0, len(self.weights), windows)
         squares, turn_squares = np.full(len(self.weights), 1e-12), np.full((2, 2), 1e-12)
         count, length = tags.shape
-        seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+        real = np.arange(length) < sizes[:, None]
+        seen = np.array([[((tags[:, :-1] == a) & (tags[:, 1:] == b) & real[:, 1:]).sum() for b in (0, 1)] for a in (0, 1)])
         for _ in range(steps):
             scores = np.append(self.weights, 0.0)[pad].sum(-1) + self.weights[-1]
             emit, turn = np.stack([np.ones_like(scores), np.exp(np.clip(scores, -30, 30))], -1), np.exp(self.turns)
@@ -50,11 +52,11 @@ class ChainTagger:
             for i in range(length - 2, -1, -1):
                 later = emit[:, i + 1] * behind[:, i + 1]
                 joint = ahead[:, i, :, None] * turn * later[:, None]
-                pairs += (joint / joint.sum((1, 2), keepdims=True)).sum(0)
+                pairs += (joint / joint.sum((1, 2), keepdims=True))[real[:, i + 1]].sum(0)
                 step = later @ turn.T
-                behind[:, i] = step / step.sum(-1, keepdims=True)
+                behind[:, i] = np.where(real[:, i + 1, None], step / step.sum(-1, keepdims=True), 1.0)
             both = ahead * behind
-            miss = tags - both[..., 1] / both.sum(-1)
+            miss = (tags - both[..., 1] / both.sum(-1)) * real
             slope = np.bincount(pad.ravel(), np.repeat(miss.ravel(), pad.shape[-1]), len(self.weights) + 1)[:-1]
             slope[-1] = miss.sum()
             slope = slope / count - decay * self.weights

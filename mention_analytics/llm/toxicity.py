@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable
 from itertools import repeat
@@ -20,8 +21,12 @@ TOXIC_SAMPLE, CLEAN_SAMPLE, SAMPLE_CHARS = 1200, 3600, 30_000
 TRAINING_WINDOWS = 12_000
 #: Word features that may mark toxic documents by chance alone.
 CHANCE_FEATURES = 2.0
+#: Share of toxic documents among those with a feature, from which it may mark toxic words.
+MOSTLY = 0.8
 THRESHOLD = 0.3
 REMEMBERED = 1_000_000
+#: Weights by which a text is as toxic as its likeliest word (see ``document_score``).
+PLAIN_TRUST = np.array([0.0, 1.0, 0.0])
 
 
 def training_fold(folds: int = 4, test_fold: int = 2) -> Column:
@@ -32,9 +37,9 @@ def training_fold(folds: int = 4, test_fold: int = 2) -> Column:
 def label_words(texts: list[list[bytes]], toxic: list[bool]) -> set[bytes]:
     """Features that mark toxic words, found from document labels.
 
-    A feature counts if all (or 98 % of many) of the documents that have it are toxic, more often than
-    chance would bring about among features of that frequency, and if it follows as many different
-    words: what only copies of one document share is no sign.
+    A feature counts if most of the documents that have it are toxic, more often than chance would bring
+    about among features of that frequency, and if it follows enough different words: what only copies of
+    one document share is no sign.  How much a feature says about a word is then learned by the chain.
     """
     bad, all_ = Counter(), Counter()
     for words, is_toxic in zip(texts, toxic):
@@ -42,11 +47,19 @@ def label_words(texts: list[list[bytes]], toxic: list[bool]) -> set[bytes]:
         all_.update(found)
         if is_toxic:
             bad.update(found)
-    share = max(sum(toxic), 1) / max(len(toxic), 1)
+    share = min(max(sum(toxic), 1) / max(len(toxic), 1), 0.99)
     spread = Counter(min(n, 200) for n in all_.values())
     at_least = np.cumsum([spread.get(n, 0) for n in range(200, -1, -1)])[::-1]
     enough = next((n for n in range(2, 201) if share ** n * at_least[n] < CHANCE_FEATURES), 201)
-    before = {f: set() for f, n in bad.items() if n >= enough and n >= (0.98 if n >= 50 else 1.0) * all_[f]}
+
+    def by_chance(n: int, total: int) -> float:
+        """Upper bound of the number of features that reach ``n`` toxic of ``total`` documents by chance."""
+        part = n / total
+        surprise = part * math.log(part / share) + (1 - part) * math.log((1 - part) / (1 - share) if n < total else 1)
+        return math.exp(-total * surprise) * at_least[min(total, 200)]
+
+    before = {f: set() for f, n in bad.items() if n >= enough and n >= max(MOSTLY, share) * all_[f]
+              and by_chance(n, all_[f]) < CHANCE_FEATURES}
     for words in (ws for ws, is_toxic in zip(texts, toxic) if is_toxic):
         for last, word in zip([b"", *words], words):
             for feature in before.keys() & ChainTagger.features_of(word):
@@ -59,14 +72,15 @@ def fit_tagger(texts: list[str], toxic: list[bool], seed: int = 7) -> ChainTagge
     words = [words_of(t) for t in texts]
     marks = label_words(words, toxic)
     is_marked = lambda word: not marks.isdisjoint(ChainTagger.features_of(word))
-    tags = [np.fromiter(map(is_marked, ws), np.int8, len(ws)) if bad else np.zeros(len(ws), np.int8)
-            for ws, bad in zip(words, toxic)]
+    marked = [np.fromiter(map(is_marked, ws), np.int8, len(ws)) for ws in words]
     features = {f: i for i, f in enumerate(sorted(marks))}
     tagger = ChainTagger(features)
+    # Windows with marks are drawn from clean texts as well, where they teach how far a mark can be trusted.
     windows: dict[bool, list] = {True: [], False: []}
-    for ws, t in zip(words, tags):
-        for at in range(0, len(ws) - WINDOW + 1, WINDOW):
-            windows[bool(t[at:at + WINDOW].any())].append((ws[at:at + WINDOW], t[at:at + WINDOW]))
+    for ws, m, is_toxic in zip(words, marked, toxic):
+        for at in range(0, len(ws), WINDOW):
+            part = m[at:at + WINDOW]
+            windows[bool(part.any())].append((ws[at:at + WINDOW], part * is_toxic))
     choose = np.random.default_rng(seed)
     chosen = [part[i] for part in windows.values()
               for i in choose.permutation(len(part))[:TRAINING_WINDOWS // 2]]
@@ -76,14 +90,49 @@ def fit_tagger(texts: list[str], toxic: list[bool], seed: int = 7) -> ChainTagge
             for j, word in enumerate(ws):
                 for k, feature in enumerate(ChainTagger.features_of(word)):
                     numbers[i, j, k] = features.get(feature, -1)
-        tagger.fit(numbers, np.array([t for _, t in chosen]))
+        sizes = np.array([len(ws) for ws, _ in chosen])
+        tags = np.zeros((len(chosen), WINDOW), np.int8)
+        tags[np.arange(WINDOW) < sizes[:, None]] = np.concatenate([t for _, t in chosen])
+        tagger.fit(numbers, tags, sizes)
     else:
         tagger._freeze()
     return tagger
 
 
-def learn_tagger(docs: DataFrame, labels: DataFrame) -> ChainTagger:
-    """Fit on a bounded sample of labelled documents outside the test fold, chosen by hash of their ids."""
+def document_score(chances: np.ndarray, trust: np.ndarray = PLAIN_TRUST) -> float:
+    """Probability that a text is toxic, from those of its words; 0 if none of them has a known feature.
+
+    ``trust`` weighs a constant, the log odds of the likeliest word and the number of further toxic words.
+    """
+    return float(1 / (1 + np.exp(-_evidence(chances) @ trust))) if len(chances) else 0.0
+
+
+def _evidence(chances: np.ndarray) -> np.ndarray:
+    top = np.clip(chances.max(), 0.001, 0.999)
+    return np.array([1.0, np.log(top / (1 - top)), np.log1p(max(chances.sum() - top, 0.0))])
+
+
+def fit_trust(found: list[np.ndarray], toxic: list[bool], steps: int = 20) -> np.ndarray:
+    """Logistic regression of document labels on the evidence of their words.
+
+    Without examples, the likeliest word alone decides; each example moves the weights away from that.
+    """
+    known = [(_evidence(chances), is_toxic) for chances, is_toxic in zip(found, toxic) if len(chances)]
+    trust = PLAIN_TRUST.copy()
+    if known:
+        seen, truth = np.array([x for x, _ in known]), np.array([t for _, t in known], float)
+        for _ in range(steps):
+            guess = 1 / (1 + np.exp(-np.clip(seen @ trust, -30, 30)))
+            slope = seen.T @ (truth - guess) - (trust - PLAIN_TRUST)
+            trust = trust + np.linalg.solve((seen.T * (guess * (1 - guess) + 1e-3)) @ seen + np.eye(3), slope)
+    return trust
+
+
+def learn_tagger(docs: DataFrame, labels: DataFrame) -> tuple[ChainTagger, np.ndarray]:
+    """A tagger and the trust in its findings (see ``document_score``).
+
+    Fitted on a bounded sample of labelled documents outside the test fold, chosen by hash of their ids.
+    """
     usable = labels.where("toxic is not null and doc_id is not null").where(training_fold())
     order = F.xxhash64("doc_id")
     pick = lambda value, n: usable.where(F.col("toxic") == value).orderBy(order, "doc_id").limit(n)
@@ -91,7 +140,10 @@ def learn_tagger(docs: DataFrame, labels: DataFrame) -> ChainTagger:
     rows = (docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
             .join(F.broadcast(sample), "doc_id").collect())
     rows.sort(key=lambda r: (r.doc_id, r.text))
-    return fit_tagger([r.text for r in rows], [r.toxic == 1 for r in rows])
+    texts, toxic = [r.text for r in rows], [r.toxic == 1 for r in rows]
+    tagger = fit_tagger(texts, toxic)
+    measure = _marginals(tagger)
+    return tagger, fit_trust([measure(text)[2] for text in texts], toxic)
 
 
 def _marginals(tagger: ChainTagger) -> Callable:
@@ -121,18 +173,19 @@ def _marginals(tagger: ChainTagger) -> Callable:
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, held_out, score, predicted, toxic_words``.
 
-    ``score`` is the highest probability of any word being toxic and ``toxic_words`` lists the positions
+    ``score`` follows from the probabilities of the words being toxic, and ``toxic_words`` lists the positions
     of words above one half (the first word is 0).  Null, empty and word-free texts score 0, as does
     everything when no labels exist.  Only texts enter a score; labels of the test fold are never read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn_tagger(docs, labels))
 
     def build() -> Callable:
-        measure = _marginals(shared.value)
+        tagger, trust = shared.value
+        measure = _marginals(tagger)
 
         def rate(text: str | None) -> tuple:
             _, places, chances = measure(text)
-            score = min(1.0, float(chances.max())) if len(chances) else 0.0
+            score = document_score(chances, trust)
             return score, int(score >= THRESHOLD), places[chances > 0.5].tolist()
 
         return lambda texts: map(rate, texts)
@@ -142,11 +195,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Documents whose toxicity score stays below ``threshold``, unchanged."""
+    """Documents whose toxicity score stays below ``threshold``, unchanged.
+
+    Null, empty and word-free texts stay, repeated rows are judged alike, and without labels all rows stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(learn_tagger(docs, labels))
 
     def build() -> Callable:
-        measure = _marginals(shared.value)
-        return lambda text: measure(text)[2].max(initial=0.0) < threshold
+        tagger, trust = shared.value
+        measure = _marginals(tagger)
+        return lambda text: document_score(measure(text)[2], trust) < threshold
 
     return filter_texts(docs, build)

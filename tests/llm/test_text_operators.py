@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -16,6 +17,7 @@ import xxhash
 
 from mention_analytics.llm import (bpe, decontaminate, exact_dedup, language_id, lexicon, packing, repeats,
                                    secrets, sharding, simhash, toxicity)
+from mention_analytics.llm.crf import ChainTagger
 
 SCHEMA = "doc_id long, text string, lang string, key string, score double"
 ODD = [None, "", " \t\n", "one", "two words", "Ünï ©ödé 文字 🎉", "same text here", "same text here", "x" * 3000]
@@ -304,8 +306,8 @@ def test_held_out_languages_and_toxicity(spark, data_dir):
     langs = language_id.identify_languages(docs).where("held_out").join(docs, "doc_id").select("lang", "lang_pred").collect()
     assert np.mean([r.lang == r.lang_pred for r in langs]) > 0.97
     rated = toxicity.score_toxicity(docs, labels).where("held_out").join(labels, "doc_id").collect()
-    assert np.mean([r.predicted for r in rated if r.toxic == 1]) > 0.75
-    assert np.mean([r.predicted for r in rated if r.toxic == 0]) < 0.02
+    assert np.mean([r.predicted for r in rated if r.toxic == 1]) > 0.9
+    assert np.mean([r.predicted for r in rated if r.toxic == 0]) < 0.01
 
 
 def made_up_toxicity():
@@ -326,6 +328,38 @@ def test_toxic_word_that_begins_a_harmless_one_is_scored():
     assert not len(measure("bado celi zorkable dimu foka")[1])
 
 
+def test_word_probabilities_equal_full_enumeration():
+    rand, tagger = np.random.default_rng(4), ChainTagger({b"=zork": 0, b"=mukk": 1})
+    tagger.weights, tagger.turns = rand.normal(size=3), rand.normal(size=(2, 2))
+    tagger._freeze()
+    words = b"bado zork celi dimu mukk zork foka".split()
+    scores = [tagger.weights[-1] + sum(tagger.weights[i] for f, i in tagger.features.items() if f == b"=" + w) for w in words]
+    total, tagged = 0.0, np.zeros(len(words))
+    for tags in itertools.product((0, 1), repeat=len(words)):
+        weight = math.exp(sum(s * t for s, t in zip(scores, tags)) + sum(tagger.turns[a, b] for a, b in zip(tags, tags[1:])))
+        total, tagged = total + weight, tagged + weight * np.array(tags)
+    _, places, chances = toxicity._marginals(tagger)(b" ".join(words).decode())
+    assert places.tolist() == [1, 4, 5] and chances == pytest.approx((tagged / total)[places])
+
+
+def test_short_toxic_texts_teach_the_tagger():
+    """The invented toxic word "zork" stands only in texts shorter than a training window."""
+    rand, words = random.Random(6), [a + b for a in "bcdfghklmn" for b in ("ado", "eli", "imu", "oka", "uro")]
+    texts = [rand.choices(words, k=6 if i % 4 == 0 else 60) for i in range(240)]
+    for text in texts[::4]:
+        text[3] = "zork"
+    tagger = toxicity.fit_tagger([" ".join(t) for t in texts], [i % 4 == 0 for i in range(len(texts))])
+    assert toxicity._marginals(tagger)("bado celi zork dimu")[2][0] > 0.5
+
+
+def test_document_score_follows_labels():
+    """One doubtful word is harmless in these examples, several are not; without examples it decides alone."""
+    one, several = np.array([0.7]), np.array([0.7, 0.7, 0.8])
+    trust = toxicity.fit_trust([one, several] * 50 + [np.zeros(0)], [False, True] * 50 + [True])
+    assert toxicity.document_score(one, trust) < 0.3 < 0.7 < toxicity.document_score(several, trust)
+    assert toxicity.document_score(one) == pytest.approx(0.7) and toxicity.document_score(np.zeros(0), trust) == 0
+
+
 def test_forgetting_words_keeps_those_of_the_text_at_hand(monkeypatch):
     monkeypatch.setattr(toxicity, "REMEMBERED", 3)
     measure = toxicity._marginals(made_up_toxicity())
