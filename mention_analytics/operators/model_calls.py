@@ -7,7 +7,7 @@ per row and stored with the reply, and requests already answered are
 skipped, so a rerun never calls twice for the same post and task.
 
 A service that answers whole tables, such as a batch interface, takes the place of ``calls`` as an ``ask``
-function from requests to the same rows with ``reply`` or ``error``.
+function from requests to the same rows with ``reply`` or ``error``; it may leave out the prompts.
 """
 
 from __future__ import annotations
@@ -70,8 +70,9 @@ REPLY_SCHEMA = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()), T.StructField("reply", T.StringType()),
     T.StructField("error", T.StringType())])
 
-STORED_REPLIES = T.StructType([T.StructField("reply_id", T.LongType()),
-                               *[f for f in REPLY_SCHEMA if f.name != "prompt"]])
+# Requests as they come back: prompts are long and not stored, so they stay behind.
+ANSWER_SCHEMA = T.StructType([f for f in REPLY_SCHEMA if f.name != "prompt"])
+STORED_REPLIES = T.StructType([T.StructField("reply_id", T.LongType()), *ANSWER_SCHEMA])
 
 
 def post_prompts(staged: DataFrame, tasks=("sentiment", "brands", "insights"),
@@ -107,28 +108,95 @@ def pending_requests(prompts: DataFrame, stored: DataFrame | None, attempts: int
 LONGEST_PAUSE = 10.0
 
 
-def _answer(model: Callable[[str], str], prompts: list[str], limit: float) -> list[tuple]:
-    """``(time, reply, error)`` of every prompt, asked side by side; calls past the time limit are given up."""
-    out = [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), None, f"TimeoutError: no reply within {limit:g} s")
-           for _ in prompts]
-    given_up = threading.Event()
+class _Calls:
+    """Calls to a model for a list of prompts, several side by side.
 
-    def ask(i: int, prompt: str) -> None:
-        try:
-            result = str(model(prompt)), None
-        except Exception as exc:
-            result = None, f"{type(exc).__name__}: {exc}"
-        if not given_up.is_set():
-            out[i] = (out[i][0], *result)
+    A worker thread makes one call after the other.  When a call exceeds the time limit, it is given up with its
+    thread and another worker goes on.  ``pauses`` says how long to wait when all calls of a round failed.
+    """
 
-    threads = [threading.Thread(target=ask, args=call, daemon=True) for call in enumerate(prompts)]
-    for thread in threads:
+    def __init__(self, model: Callable[[str], str], prompts: list[str], limit: float, together: int, pauses: _Pauses | None):
+        self.model, self.prompts, self.limit, self.together, self.pauses = model, prompts, limit, together, pauses
+        self.answers: list = [None] * len(prompts)
+        self.done = self.failed = 0
+        self.lock, self.next, self.resume = threading.Lock(), 0, 0.0
+        self.running: dict[threading.Thread, tuple[int, float, dt.datetime]] = {}
+
+    def _work(self) -> None:
+        me, result = threading.current_thread(), None
+        while True:
+            with self.lock:
+                if me not in self.running:
+                    return
+                if result is not None:
+                    self._file(self.running[me], *result)
+                i, wait = self.next, max(0.0, self.resume - time.monotonic())
+                if i == len(self.prompts):
+                    del self.running[me]
+                    return
+                self.next = i + 1
+                asked = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                self.running[me] = i, time.monotonic() + wait, asked + dt.timedelta(seconds=wait) if wait else asked
+            if wait:
+                time.sleep(wait)
+            try:
+                result = str(self.model(self.prompts[i])), None
+            except Exception as exc:
+                result = None, f"{type(exc).__name__}: {exc}"
+
+    def _file(self, call: tuple[int, float, dt.datetime], reply: str | None, error: str | None) -> None:
+        i, _, asked = call
+        self.answers[i] = asked, reply, error
+        self.done += 1
+        self.failed += error is not None
+        if self.pauses is not None and error is None:
+            self.pauses.succeeded()
+        if self.done % self.together == 0:
+            if self.pauses is not None and self.failed == self.together and self.done < len(self.prompts):
+                self.resume = time.monotonic() + self.pauses.next()
+            self.failed = 0
+
+    def _start(self) -> None:
+        thread = threading.Thread(target=self._work, daemon=True)
+        self.running[thread] = len(self.prompts), float("inf"), dt.datetime.min
         thread.start()
-    end = time.monotonic() + limit
-    for thread in threads:
-        thread.join(max(0.0, end - time.monotonic()))
-    given_up.set()
-    return list(out)
+
+    def run(self) -> list[tuple]:
+        with self.lock:
+            for _ in range(min(self.together, len(self.prompts))):
+                self._start()
+        while True:
+            with self.lock:
+                for thread, call in list(self.running.items()):
+                    if time.monotonic() - call[1] >= self.limit:
+                        del self.running[thread]
+                        self._file(call, None, f"TimeoutError: no reply within {self.limit:g} s")
+                        if self.next < len(self.prompts):
+                            self._start()
+                if not self.running:
+                    return self.answers
+                thread, since = next(iter(self.running)), min(call[1] for call in self.running.values())
+            thread.join(min(1.0, max(0.001, since + self.limit - time.monotonic())))
+
+
+class _Pauses:
+    """Pauses of a task, twice as long each time in a row."""
+
+    def __init__(self, first: float):
+        self.first = self.wait = first
+
+    def succeeded(self) -> None:
+        self.wait = self.first
+
+    def next(self) -> float:
+        now, self.wait = self.wait, min(2 * self.wait, LONGEST_PAUSE)
+        return now
+
+
+def _answer(model: Callable[[str], str], prompts: list[str], limit: float, together: int | None = None,
+            pauses: _Pauses | None = None) -> list[tuple]:
+    """``(time, reply, error)`` of every prompt, ``together`` (default: all) asked side by side."""
+    return _Calls(model, prompts, limit, together or max(1, len(prompts)), pauses).run()
 
 
 def calls(model_factory: Callable[[], Callable[[str], str]], together: int = 8, limit: float = 120.0,
@@ -136,24 +204,17 @@ def calls(model_factory: Callable[[], Callable[[str], str]], together: int = 8,
     """An ``ask`` function that calls a model once per request.
 
     Each task has up to ``together`` calls under way, so the model must bear being called from several threads;
-    a call gets ``limit`` seconds.  When all of them fail, the service is taken to be down or overrun, and the task
-    waits ``pause`` seconds, twice as long each time in a row.
+    a call gets ``limit`` seconds.  When as many requests in a row all fail, the service is taken to be down or
+    overrun, and the task waits ``pause`` seconds, twice as long each time in a row.
     """
     def run(batches):
-        model, wait = model_factory(), pause
+        model, pauses = model_factory(), _Pauses(pause)
         for pdf in batches:
-            answers, prompts = [], pdf["prompt"].tolist()
-            for at in range(0, len(prompts), together):
-                answers += _answer(model, prompts[at:at + together], limit)
-                if any(error is None for _, _, error in answers[at:]):
-                    wait = pause
-                elif at + together < len(prompts):
-                    time.sleep(wait)
-                    wait = min(2 * wait, LONGEST_PAUSE)
+            answers = _answer(model, pdf["prompt"].tolist(), limit, together, pauses)
             stamps, replies, errors = zip(*answers) if answers else ((), (), ())
-            yield pdf.assign(requested_at=list(stamps), reply=list(replies), error=list(errors))[REPLY_SCHEMA.names]
+            yield pdf.assign(requested_at=list(stamps), reply=list(replies), error=list(errors))[ANSWER_SCHEMA.names]
 
-    return lambda requests: requests.mapInPandas(run, REPLY_SCHEMA)
+    return lambda requests: requests.mapInPandas(run, ANSWER_SCHEMA)
 
 
 def request_model_replies(prompts: DataFrame, ask: Callable[[DataFrame], DataFrame], stored: DataFrame | None = None,
@@ -178,9 +239,10 @@ def collect_model_replies(prompts: DataFrame, model_factory, store: str, slices:
     spark, ask = prompts.sparkSession, ask or calls(model_factory)
     for _ in range(attempts or 1):
         for part in range(slices):
-            mine = prompts.where(F.pmod(F.xxhash64("post_id"), F.lit(slices)) == part)
+            mine = F.pmod(F.xxhash64("post_id"), F.lit(slices)) == part
             stored = sinks.read_or_none(spark, store, STORED_REPLIES)
-            sinks.append(request_model_replies(mine, ask, stored, attempts), store)
+            stored = None if stored is None else stored.where(mine)
+            sinks.append(request_model_replies(prompts.where(mine), ask, stored, attempts), store)
     return sinks.read(spark, store, STORED_REPLIES)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 from pathlib import Path
 
@@ -40,6 +41,29 @@ def test_calls_that_hang_or_fail_are_errors():
         ("fine", None), (None, "TimeoutError"), (None, "ValueError")]
 
 
+def test_few_threads_make_many_calls():
+    threads = set()
+
+    def model(prompt):
+        threads.add(threading.current_thread())
+        if prompt == "p7":
+            time.sleep(1)
+        return prompt
+
+    answers = model_calls._answer(model, [f"p{i}" for i in range(2000)], limit=0.3, together=4)
+    assert [reply for _, reply, _ in answers] == [f"p{i}" if i != 7 else None for i in range(2000)]
+    assert len(threads) <= 5
+
+
+def test_waits_after_a_round_of_failures():
+    def model(prompt):
+        raise ValueError("made-up fault")
+
+    start = time.monotonic()
+    model_calls._answer(model, ["p"] * 12, limit=5, together=4, pauses=model_calls._Pauses(0.1))
+    assert 0.3 <= time.monotonic() - start < 1.0
+
+
 def test_briefing_asks_once_and_describes_the_day(spark, scratch):
     # Invented posts and replies: one good reply, one good at the second attempt, one that always fails.
     posts = [(f"p{i}", f"Nova number{i} is great", "NOVA", dt.datetime(2025, 7, 15, 9), "u", 5, "reddit", None, "en", False, 1, 0.2, 0.1,
