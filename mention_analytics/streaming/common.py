@@ -9,6 +9,13 @@ from pyspark.sql.types import StructType
 from ..config import shared_root
 
 
+# Keyed state lies on local disk with a bounded cache, so memory does not grow with the posts seen; a batch
+# uploads its changes only.
+STATE = "spark.sql.streaming.stateStore"
+STATE_CONF = {f"{STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+              f"{STATE}.rocksdb.changelogCheckpointing.enabled": "true", f"{STATE}.rocksdb.boundedMemoryUsage": "true"}
+
+
 def file_stream(spark: SparkSession, source_dir: str | DataFrame, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the files arriving in a folder; any other stream with these columns is taken as it is."""
@@ -29,6 +36,8 @@ def start(stream: DataFrame, handler, checkpoint: str, trigger: str | None = Non
     ``"5 minutes"``, which skips intervals without new data.
     """
     shared_root(stream.sparkSession)
+    for key, value in STATE_CONF.items():
+        stream.sparkSession.conf.set(key, value)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     if name:
@@ -38,7 +47,11 @@ def start(stream: DataFrame, handler, checkpoint: str, trigger: str | None = Non
     return writer.start()
 
 
-def store_batch(rows: DataFrame, path: str, batch_id: int, *folders: str) -> None:
-    """Write rows as the batch's own folder, in place of an earlier try of the same batch."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders)
-     .parquet(f"{path}/batch_id={batch_id}"))
+def store_batch(rows: DataFrame, path: str, batch_id: int, *order: str) -> None:
+    """Write rows as the batch's own folder, in place of an earlier try of the same batch.
+
+    Each task writes one file, sorted by the columns ``order``, so that readers skip the parts that a filter on them
+    rules out.
+    """
+    rows = rows.sortWithinPartitions(*order) if order else rows
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

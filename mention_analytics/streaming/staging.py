@@ -11,7 +11,8 @@ repeats after a failure overwrites its own folder and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import staging as S
@@ -30,17 +31,34 @@ def post_states(raw: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
     """
     more = [c for c in (*ties, "content") if c in raw.columns]
     cleaned = S.clean_posts(raw, more).withColumns({"faults": S.own_faults(), "at": F.current_timestamp()})
-    cleaned = cleaned.withColumn("place", F.struct(S.first_copy_key(*ties).alias("key"), "at"))
     content = F.col("content") if "content" in more else F.lit(None).cast("string")
-    copy = F.struct("place", content.alias("content"), "processing_timestamp", "processing_date", "faults")
-    return cleaned.groupBy("post_id").agg(
-        F.min_by(F.struct(*STAGING_POSTS.names[1:], "faults"), "place").alias("first"),
-        F.array_sort(F.collect_list(copy)).alias("copies"), F.min("at").alias("began"), F.max("at").alias("last"))
+    # The key holds most columns of a post already; only the others are kept beside it.
+    ordered = [*S.ARRIVAL, *ties, *S.OTHERWISE]
+    others = [c for c in STAGING_POSTS.names[1:] if c not in ordered]
+    copy = F.struct(S.first_copy_key(*ties).alias("key"), "at", content.alias("content"), *others, "faults")
+
+    def held(one: Column, name: str) -> Column:
+        return (one["key"][f"value_{ordered.index(name)}"] if name in ordered else one[name]).alias(name)
+
+    posts = cleaned.groupBy("post_id").agg(F.array_sort(F.collect_list(copy)).alias("copies"))
+    first, times = F.col("copies")[0], F.col("copies.at")
+    return posts.select(
+        "post_id", F.struct(*[held(first, c) for c in [*STAGING_POSTS.names[1:], "faults"]]).alias("first"),
+        F.transform("copies", lambda c: F.struct(
+            c["content"].alias("content"), *[held(c, name) for name in ("processing_timestamp", "processing_date", "faults")])).alias("copies"),
+        F.array_min(times).alias("began"), F.array_max(times).alias("last"))
 
 
 def stage_batch(spark: SparkSession, states: DataFrame, batch_id: int, root: str) -> list:
     """Store the staged and rejected rows of the posts in ``states``; returns the dates of all their copies."""
-    states = states.checkpoint()
+    states = states.persist(StorageLevel.DISK_ONLY)
+    try:
+        return _store_states(states, batch_id, root)
+    finally:
+        states.unpersist()
+
+
+def _store_states(states: DataFrame, batch_id: int, root: str) -> list:
     accepted = states.where(F.size("first.faults") == 0).select("post_id", "first.*").drop("faults")
     store_batch(accepted, f"{root}/staging", batch_id, "processing_date")
     messages = F.transform("copies", lambda c: c["content"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +61,15 @@ def test_rows_handled_per_batch_stay_level(spark, scratch):
     assert staging.read_staging(spark, root).count() == 600
 
 
+def test_a_batch_writes_few_files_for_many_days(spark, scratch):
+    rows = [post(f"{i}", 5, day=1 + i % 28) for i in range(600)]
+    spark.createDataFrame(rows, SOCIAL_POSTS).write.parquet(f"{scratch}/source")
+    staging.run_staging(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    staged = staging.read_staging(spark, f"{scratch}/out")
+    assert staged.count() == 600
+    assert len(list(Path(f"{scratch}/out/staging").rglob("*.parquet"))) <= 8
+
+
 def test_smallest_message_is_first_among_equal_arrivals(spark, scratch):
     # Payloads made up for this test: same post id, time and engagement, other text.
     at = dt.datetime(2025, 7, 1, 10)
