@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ..schemas import POST_MESSAGES, RAW_POSTS_WITH_SOURCE
@@ -16,6 +16,12 @@ QUARANTINE = StructType([StructField("message_id", LongType()), StructField("mes
                          StructField("reason", StringType())])
 
 
+def by_day(posts: DataFrame) -> DataFrame:
+    """Posts of one day together, but in several tasks, so that a batch adds few files to each day's folder."""
+    share = F.pmod(F.xxhash64("message_id"), F.lit(posts.sparkSession.sparkContext.defaultParallelism))
+    return posts.repartition("ingestion_date", share)
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, raw_path: str, quarantine_path: str) -> None:
     """Append the batch's new raw posts and quarantined messages.
 
@@ -23,9 +29,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, raw_path: str, quarantin
     ingested message) are skipped, so reruns and replays add nothing.
     """
     parsed, quarantine = M.ingest_post_messages(batch)
+    store_messages(spark, parsed, quarantine, raw_path, quarantine_path)
+
+
+def store_messages(spark: SparkSession, parsed: DataFrame, quarantine: DataFrame, raw_path: str, quarantine_path: str) -> None:
     stored = sinks.read_or_none(spark, raw_path, RAW_STORE)
     fresh = M.new_rows(parsed, stored)
-    sinks.append(fresh.select(*RAW_STORE.names), raw_path, ["ingestion_date"])
+    sinks.append(by_day(fresh.select(*RAW_STORE.names)), raw_path, ["ingestion_date"])
     known_q = sinks.read_or_none(spark, quarantine_path, QUARANTINE)
     if known_q is not None:
         quarantine = quarantine.join(known_q.select("message_id"), "message_id", "left_anti")
