@@ -7,20 +7,29 @@ overwrite or skip what an earlier try of a batch stored, so a replay changes not
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import POST_MESSAGES
 from ..sources import messages as M
 from .common import file_stream, start, store_batch
-from .ingest import ingest_batch
+from .ingest import store_messages
 from .marts import read_daily, refresh_days
 from .staging import post_states, read_staging, stage_batch
 
 
 def file_messages(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    ingest_batch(spark, batch, f"{root}/raw", f"{root}/quarantine")
-    posts, _ = M.ingest_post_messages(batch)
+    posts, quarantine = M.ingest_post_messages(batch)
+    posts = posts.persist(StorageLevel.DISK_ONLY)
+    try:
+        store_messages(spark, posts, quarantine, f"{root}/raw", f"{root}/quarantine")
+        _reject_nameless(posts, batch_id, root)
+    finally:
+        posts.unpersist()
+
+
+def _reject_nameless(posts: DataFrame, batch_id: int, root: str) -> None:
     nameless = posts.where(F.col("id").isNull()).select(
         "id", "processing_timestamp", F.array(F.lit("null_id")).alias("reasons"))
     store_batch(nameless, f"{root}/rejects_without_id", batch_id)
