@@ -67,8 +67,8 @@ def hourly_batch(spark: SparkSession, updated: DataFrame, root: str) -> None:
     if touched:
         stored = sinks.read_or_none(spark, mart_path, HOURLY_SENTIMENT_TRENDS)
         stored = None if stored is None else stored.where(F.col("date_key").isin(touched))
-        sinks.replace_partitions(with_updates(stored, updated, ["date_key", "hour_of_day", "brand_name"]), mart_path,
-                                 ["date_key"], touched)
+        merged = with_updates(stored, updated, ["date_key", "hour_of_day", "brand_name"])
+        sinks.replace_partitions(merged.repartition("date_key"), mart_path, ["date_key"], touched)
 
 
 def run_daily(spark: SparkSession, source_dir: str | DataFrame, root: str, checkpoint: str,
