@@ -47,7 +47,7 @@ def _store_days(base: DataFrame, existing: DataFrame | None, touched: list, mart
         affected |= {d for d in _dates(existing, "date_key") if d >= touched[0]}
     content = M.with_sentiment_trend(base).select(*M.DAILY_COLUMNS).where(
         F.col("date_key") >= F.lit(touched[0]))
-    sinks.replace_partitions(content, mart_path, ["date_key"], sorted(affected))
+    sinks.replace_partitions(content.repartition("date_key"), mart_path, ["date_key"], sorted(affected))
 
 
 def daily_batch(spark: SparkSession, updated: DataFrame, root: str) -> None:

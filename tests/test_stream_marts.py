@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from mention_analytics.operators import marts as M
 from mention_analytics.schemas import STAGING_POSTS
@@ -37,6 +38,15 @@ def test_late_and_repeated_posts_update_their_day(spark, scratch):
         assert rounded(marts.read_hourly(spark, f"{scratch}/hourly")) == rounded(M.hourly_sentiment_trends(staged))
 
 
+def test_each_day_of_a_mart_is_one_file(spark, scratch):
+    rows = [post(f"{i}", 1 + i % 7, brand=f"B{i % 40}") for i in range(600)]
+    spark.createDataFrame(rows, STAGING_POSTS).write.parquet(f"{scratch}/source")
+    marts.run_daily(spark, f"{scratch}/source", scratch, f"{scratch}/c1").awaitTermination()
+    marts.run_hourly(spark, f"{scratch}/source", scratch, f"{scratch}/c2").awaitTermination()
+    for name in ("daily_brand_sentiment", "hourly_sentiment_trends"):
+        assert len(list(Path(f"{scratch}/{name}").rglob("date_key=*/*.parquet"))) == 7
+
+
 def test_a_batch_reads_only_its_own_posts(spark, scratch):
     """Every batch updates the state of its own posts and brand-days, however many came before."""
     for i in range(8):
