@@ -163,21 +163,23 @@ INSIGHT_COLUMNS = ["sentiment", "brands", "topics", "user_intent", "urgency", "r
 
 
 def model_insights(staged: DataFrame, parsed: DataFrame, brands: DataFrame,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), of_reply: tuple[str, ...] = ()) -> DataFrame:
     """Insight per post: the latest usable insight reply, else the rule record.
 
     ``keep`` columns of the staged rows ride along, so callers need no
-    join back to the posts.
+    join back to the posts; so do columns ``of_reply`` of the latest reply, as ``reply_<name>``.
     """
-    joined = _with_latest(staged, parsed, "insights", INSIGHT_COLUMNS, keep)
-    carried = ("_use", *["_m_" + c for c in INSIGHT_COLUMNS], *keep)
+    joined = _with_latest(staged, parsed, "insights", [*INSIGHT_COLUMNS, *of_reply], keep)
+    told = ["_m_" + c for c in of_reply]
+    carried = ("_use", *["_m_" + c for c in INSIGHT_COLUMNS], *told, *keep)
     out = rule_insights(joined, brands, carried)
     use = F.col("_use")
     chosen = {c: F.when(use, F.col("_m_" + c)).otherwise(F.col(c)) for c in INSIGHT_COLUMNS}
     chosen["brands"] = F.when(use, F.coalesce(F.col("_m_brands"), F.array().cast(BRAND_MENTIONS))
                               ).otherwise(F.col("brands"))
     chosen["topics"] = F.when(use, F.coalesce(F.col("_m_topics"), empty_strings())).otherwise(F.col("topics"))
-    return out.select("post_id", *[chosen[c].alias(c) for c in INSIGHT_COLUMNS], _source(), *keep)
+    return out.select("post_id", *[chosen[c].alias(c) for c in INSIGHT_COLUMNS], _source(), *keep,
+                      *[F.col(c).alias(c.replace("_m_", "reply_", 1)) for c in told])
 
 
 def reply_quality_daily(parsed: DataFrame) -> DataFrame:

@@ -153,12 +153,10 @@ def model_analysis_run(spark: SparkSession, staged: DataFrame, brands: DataFrame
     insight; ``reply_reason`` says why.  Every request names the whole catalogue.
     """
     shared_root(spark)
-    posts = staged.checkpoint()
+    posts = staged.select("post_id", "post_text").checkpoint()
     stored = collect_model_replies(post_prompts(posts, ("insights",), catalogue_names(brands)), model_factory,
                                    f"{root}/model_replies", slices, attempts=1)
-    parsed = replies.parse_replies(stored)
-    reasons = replies.latest_replies(parsed, "insights", ["reason"]).select("post_id", F.col("reason").alias("reply_reason"))
-    found = replies.model_insights(posts.join(reasons, "post_id", "left"), parsed, brands, keep=("reply_reason",))
+    found = replies.model_insights(posts, replies.parse_replies(stored), brands, of_reply=("reason",))
     sinks.replace_table(found, f"{root}/insights")
     return sinks.read(spark, f"{root}/insights", found.schema).select(
         "post_id", "reply_reason", "source", "sentiment.sentiment_score", "sentiment.sentiment_label",
