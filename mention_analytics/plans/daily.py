@@ -212,13 +212,15 @@ def recluster_staging(spark: SparkSession, staged: DataFrame, path: str) -> Data
     return sinks.read(spark, path, STAGING_POSTS)
 
 
-def recluster_marts(spark: SparkSession, staged: DataFrame, daily_mart: DataFrame, viral: DataFrame,
-                    root: str) -> DataFrame:
+def recluster_marts(spark: SparkSession, staged: DataFrame, daily_mart: Callable[[DataFrame], DataFrame],
+                    viral: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
     """Lay out staging, the daily mart and the viral table by date and brand.
 
     Returns the rewritten staging table; the marts sit beside it under
     ``root`` with the same layout (date folders, brand-contiguous files).
+    The marts are made from the rewritten staging table, so posts are staged once.
     """
-    sinks.write_clustered(daily_mart, f"{root}/daily_brand_sentiment", "date_key", "brand_name")
-    sinks.write_clustered(viral, f"{root}/viral_content", "post_date", "brand_name")
-    return recluster_staging(spark, staged, f"{root}/staging_social_posts")
+    stored = recluster_staging(spark, staged, f"{root}/staging_social_posts")
+    sinks.write_clustered(daily_mart(stored), f"{root}/daily_brand_sentiment", "date_key", "brand_name")
+    sinks.write_clustered(viral(stored), f"{root}/viral_content", "post_date", "brand_name")
+    return stored

@@ -337,9 +337,8 @@ def recluster_marts(spark: SparkSession, base_dir: str, out_root: str | None = N
     """Rewrite staging, the daily mart and the viral table laid out by date and
     brand; returns the rewritten staging table."""
     root = out_root or config.new_work_dir(spark, "recluster")
-    staged = _staged(spark, base_dir)
-    return daily.recluster_marts(spark, staged, marts.daily_brand_sentiment(staged),
-                                 marts.viral_content(staged, as_of), root)
+    return daily.recluster_marts(spark, _staged(spark, base_dir), marts.daily_brand_sentiment,
+                                 lambda staged: marts.viral_content(staged, as_of), root)
 
 
 # -- ingestion -------------------------------------------------------------

@@ -145,3 +145,15 @@ def test_stopped_model_run_repeats_no_stored_call(spark, scratch):
     again = daily.model_analysis_run(spark, posts, brands, lambda: lambda prompt: "no answer", scratch, slices=2)
     assert sorted(r.reply_reason for r in again.collect()) == ["call_error"] * 25 + ["not_json"] * 15
     assert spark.read.parquet(f"{scratch}/model_replies").count() == 40
+
+
+def test_marts_are_laid_out_from_the_stored_posts(spark, sf001, scratch):
+    read = []
+
+    def seen(make):
+        return lambda staged: read.append(staged.inputFiles()) or make(staged)
+
+    daily.recluster_marts(spark, q.stage_posts(spark, sf001), seen(marts.daily_brand_sentiment),
+                          seen(lambda staged: staged.limit(3).withColumn("post_date", F.col("processing_date")).withColumn(
+                              "brand_name", F.col("brand_mentioned"))), scratch)
+    assert len(read) == 2 and all(f"{scratch}/staging_social_posts/" in name for files in read for name in files)
