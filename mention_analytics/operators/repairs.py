@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..config import shared_root
 from ..functions.columns import engagement_rate, total_engagement
 from ..functions.text import with_lexicon
+from .joins import dimension_side
 
 # Posts' worth of trust in the brand's mean when a tone group of the brand is small.
 BRAND_WEIGHT = 25
@@ -39,6 +41,9 @@ def fill_missing_scores(staged: DataFrame) -> DataFrame:
     own = F.when(score.between(-1, 1), score.cast("decimal(16,12)"))
     posts = with_lexicon(staged.select("post_id", "post_text", "brand_mentioned", "sentiment_score"), "post_text")
     posts = posts.select("post_id", "brand_mentioned", "sentiment_score", "lex_label", own.alias("own"))
+    # Read twice below: the means and the posts that they are compared with.
+    shared_root(staged.sparkSession)
+    posts = posts.checkpoint()
     tones = posts.groupBy("brand_mentioned", "lex_label").agg(F.sum("own").alias("tone_sum"),
                                                              F.count("own").alias("tone_n"))
     brands = tones.groupBy("brand_mentioned").agg(F.sum("tone_sum").alias("brand_sum"), F.sum("tone_n").alias("brand_n"))
@@ -52,7 +57,7 @@ def fill_missing_scores(staged: DataFrame) -> DataFrame:
     brand_mean = F.when(brand_n > 0, brand_sum / brand_n).otherwise(F.lit(0.0))
     estimate = (tone_sum + BRAND_WEIGHT * brand_mean) / (tone_n + BRAND_WEIGHT)
     usable = F.col("own").isNotNull()
-    out = posts.join(known, ["brand_mentioned", "lex_label"]).withColumn(
+    out = posts.join(dimension_side(known), ["brand_mentioned", "lex_label"]).withColumn(
         "estimated_score", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), estimate)))
     return out.select(
         "post_id", F.col("sentiment_score").alias("upstream_score"),

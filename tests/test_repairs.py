@@ -67,3 +67,8 @@ def test_hashtags_need_the_day_before(spark):
                                  ("b", None)], "id string, hashtags array<string>")
     got = [tuple(r)[2:] for r in marts.hashtag_trends(staged, raw).orderBy("date_key").collect()]
     assert got == [("sale", 1, 0, 1), ("sale", 1, 1, 0), ("sale", 1, 0, 1)]
+
+
+def test_posts_are_staged_once_for_means_and_estimates(spark, sf001):
+    plan = q.fill_missing_scores(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
