@@ -175,10 +175,12 @@ def refresh_post_engagement(spark: SparkSession, grown: DataFrame, staging_path:
     changed = F.lit(False)
     for c in counters:
         changed = changed | (F.col(f"new_{c}") > F.col(c))
-    dates = stored.where(changed).select("processing_date").distinct()
+    days = [r[0] for r in stored.where(changed).select("processing_date").distinct().collect()]
+    if not days:
+        return
     updated = stored.withColumns({c: F.greatest(c, f"new_{c}") for c in counters})
-    updated = updated.join(dates, "processing_date", "left_semi").select(*STAGING_POSTS.names)
-    sinks.replace_partitions(updated, staging_path, ["processing_date"], [r[0] for r in dates.collect()])
+    updated = updated.where(F.col("processing_date").isin(days)).select(*STAGING_POSTS.names)
+    sinks.replace_partitions(updated.hint("rebalance", F.col("processing_date")), staging_path, ["processing_date"], days)
 
 
 def purge_raw_posts(spark: SparkSession, raw_path: str, as_of: dt.date, days: int = 90) -> DataFrame:
@@ -216,9 +218,9 @@ def recluster_marts(spark: SparkSession, staged: DataFrame, daily_mart: Callable
                     viral: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
     """Lay out staging, the daily mart and the viral table by date and brand.
 
+    The marts are made from the rewritten staging table, so posts are staged once.
     Returns the rewritten staging table; the marts sit beside it under
     ``root`` with the same layout (date folders, brand-contiguous files).
-    The marts are made from the rewritten staging table, so posts are staged once.
     """
     stored = recluster_staging(spark, staged, f"{root}/staging_social_posts")
     sinks.write_clustered(daily_mart(stored), f"{root}/daily_brand_sentiment", "date_key", "brand_name")

@@ -389,7 +389,8 @@ def refresh_post_engagement(spark: SparkSession, base_dir: str, staging_path: st
     staged, raw = _staged(spark, base_dir), _raw(spark, base_dir)
     if staging_path is None:
         staging_path = config.new_work_dir(spark, "staging")
-        sinks.replace_table(staged, staging_path, ["processing_date"])
+        sinks.replace_table(staged.hint("rebalance", F.col("processing_date")), staging_path, ["processing_date"])
+        staged = sinks.read(spark, staging_path, staged.schema)
     grown = repairs.grown_engagement(staged, raw, ingest_post_messages(spark, base_dir))
     config.shared_root(spark)
     grown = grown.checkpoint()
