@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.columns import since
 from ..schemas import DAILY_BRAND_SENTIMENT
+from .joins import dimension_side
 from .positions import position_within
 from .staging import split_location
 
@@ -130,11 +131,20 @@ def viral_content(staged: DataFrame, as_of, days: int = 7, top: int | None = Non
                       virality.alias("virality_score"))
 
 
-def sentiment_anomalies(staged: DataFrame, z: float = 2.0) -> DataFrame:
-    """Posts whose score lies more than ``z`` deviations from their brand-day mean."""
+def sentiment_anomalies(staged: DataFrame, z: float = 2.0, daily: DataFrame | None = None) -> DataFrame:
+    """Posts whose score lies more than ``z`` deviations from their brand-day mean.
+
+    Means and deviations are taken from ``daily``, the stored daily mart of these posts, if it is given; posts are
+    then not shuffled unless that mart is large.
+    """
     keys = ["brand_mentioned", "processing_date"]
-    stats = staged.groupBy(*keys).agg(F.avg("sentiment_score").alias("_mean"),
-                                      F.stddev_samp("sentiment_score").alias("_sd"))
+    if daily is None:
+        stats = staged.groupBy(*keys).agg(F.avg("sentiment_score").alias("_mean"),
+                                          F.stddev_samp("sentiment_score").alias("_sd"))
+    else:
+        stats = dimension_side(daily.select(
+            F.col("brand_name").alias("brand_mentioned"), F.col("date_key").alias("processing_date"),
+            F.col("avg_sentiment_score").alias("_mean"), F.col("sentiment_volatility").alias("_sd")))
     stats = stats.where(F.col("_sd").isNotNull() & (F.col("_sd") != 0))
     joined = staged.where(F.col("sentiment_score").isNotNull()).join(stats, keys, "inner")
     zs = joined.withColumn("z_score", (F.col("sentiment_score") - F.col("_mean")) / F.col("_sd"))

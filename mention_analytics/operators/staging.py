@@ -12,10 +12,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..config import shared_root
 from ..functions.columns import (engagement_rate, sentiment_category, total_engagement,
                                  trim_spaces)
 from ..functions.text import with_lexicon
 from ..schemas import STAGING_POSTS
+from .joins import key_filter
 
 STAGING_COLUMNS = [f.name for f in STAGING_POSTS.fields]
 
@@ -136,6 +138,30 @@ def check_posts(cleaned: DataFrame) -> DataFrame:
     return check_table_rules(cleaned, "post_id", first_copy_order(), STAGING_NOT_NULL, LENGTH_LIMITS)
 
 
+def check_copies(cleaned: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Cleaned posts with ``reasons`` and ``accepted`` as ``check_posts`` gives them, in two parts.
+
+    The first part holds posts whose id occurs once; they are not shuffled.  The second holds the others, and with
+    them the ``stored`` first copies of their ids (column ``stored``), of which only the columns in ``ARRIVAL`` and
+    ``reasons`` are needed if no copy ties with them on these.
+    """
+    shared_root(cleaned.sparkSession)
+    ids = cleaned.select("post_id")
+    if stored is not None:
+        ids = ids.unionByName(stored.select("post_id"))
+    repeated = ids.groupBy("post_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("post_id")
+    split = key_filter(repeated.checkpoint())
+    copies, singles = split(cleaned.withColumns({"reasons": own_faults(), "stored": F.lit(False)}), "post_id")
+    if stored is not None:
+        known, _ = split(stored.withColumn("stored", F.lit(True)), "post_id")
+        copies = copies.unionByName(known, allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy("post_id").orderBy(*first_copy_order()))
+    repeat = F.when(place > 1, F.array(F.lit("duplicate_id"))).otherwise(F.array().cast("array<string>"))
+    copies = copies.withColumn("reasons", F.concat(repeat, "reasons")).checkpoint()
+    fine = F.size("reasons") == 0
+    return singles.withColumn("accepted", fine), copies.withColumn("accepted", fine)
+
+
 def stage_posts(raw: DataFrame) -> DataFrame:
     """Accepted staging rows: passed the NULL filter and every contract rule."""
     return accepted(validate_posts(raw))
