@@ -61,6 +61,13 @@ def test_quality_checks_of_other_tables_and_dates_stay(spark, scratch):
     assert stored == {(d, t): 2 if t == "posts" and d != days[0] else 1 for d in days for t in ("posts", "replies")}
 
 
+def test_no_date_can_be_the_only_one_wanted(spark):
+    day = dt.date(2025, 7, 1)
+    rows = spark.createDataFrame([(day,), (None,)], "day date")
+    for wanted in ([None], [day], [day, None], []):
+        assert {r.day for r in rows.where(warehouse.among("day", wanted)).collect()} == set(wanted)
+
+
 def test_published_views_need_no_raw_posts(spark, sf001, scratch):
     as_of = dt.date(2025, 8, 31)
     layers.build_layers(spark, sf001, scratch)
